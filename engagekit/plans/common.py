@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from engagekit.operators import engagement as eng
 from engagekit.operators import features as feat
-from engagekit.session import materialize, use_utc
+from engagekit.session import new_output_path, use_utc
 from engagekit.sources.tables import read_table
 
 
@@ -27,16 +27,49 @@ class Engagement:
     train_median: float | None
 
 
+# Written engagement tables of this process by (Spark application, data
+# folder).  The data folders are read-only inputs, so a table derived from one
+# stays valid; ``forget_derived_tables`` drops the memo (timing runs use it).
+_ENGAGEMENT: dict[tuple[str, str], tuple[str, float | None]] = {}
+
+
+_DERIVED: dict[tuple[str, str, str], object] = {}
+
+
+def forget_derived_tables() -> None:
+    _ENGAGEMENT.clear()
+    _DERIVED.clear()
+
+
+def remembered(kind: str, spark: SparkSession, data_dir: str, build):
+    """``build()`` once per (kind, Spark application, data folder); later calls reuse it.
+
+    Use only for results already written to storage (paths and small facts).
+    """
+    key = (kind, spark.sparkContext.applicationId, data_dir)
+    if key not in _DERIVED:
+        _DERIVED[key] = build()
+    return _DERIVED[key]
+
+
 def engagement(spark: SparkSession, data_dir: str) -> Engagement:
     """The engagement table with labels.
 
     The per-article aggregate is written to the shared folder before the median
     is taken, so the impression log is scanned and shuffled once, and later
-    stages read article-grain rows instead of replaying the log.
+    stages and jobs read article-grain rows instead of replaying the log.
     """
-    base = eng.engagement_base(table(spark, data_dir, "behaviors"), table(spark, data_dir, "news"))
-    base = materialize(base, "engagement")
-    median = eng.train_median_ctr(base)
+    key = (spark.sparkContext.applicationId, data_dir)
+    if key in _ENGAGEMENT:
+        path, median = _ENGAGEMENT[key]
+        base = spark.read.parquet(path)
+    else:
+        base = eng.engagement_base(table(spark, data_dir, "behaviors"), table(spark, data_dir, "news"))
+        path = new_output_path(spark, "engagement")
+        base.write.mode("overwrite").parquet(path)
+        base = spark.read.parquet(path)
+        median = eng.train_median_ctr(base)
+        _ENGAGEMENT[key] = (path, median)
     return Engagement(eng.with_labels(base, median), median)
 
 
