@@ -149,3 +149,47 @@ def sample_rows(spark: SparkSession, data_dir: str, n: int = 5000, seed: int = 4
     return picked.select(
         "news_id", "ctr", "total_impressions", F.log10(F.col("total_impressions").cast("double")).alias("log_impressions")
     )
+
+
+# ---------------------------------------------------------------- reference SQL
+# DuckDB restatements over the raw tables (registered as views by name), used
+# by the tests to check the jobs above.
+
+_LABELLED_TOKENS_SQL = r"""
+WITH b AS (
+  SELECT impression_id, any_value(split) AS split, any_value(time) AS time, any_value(impressions) AS impressions
+  FROM behaviors GROUP BY impression_id
+), t AS (
+  SELECT split, try_strptime(time, '%m/%d/%Y %I:%M:%S %p') AS ts,
+         unnest(regexp_extract_all(coalesce(impressions, ''), '\S+')) AS token
+  FROM b
+)"""
+
+ARTICLE_CTR_SQL = _LABELLED_TOKENS_SQL + r"""
+, v AS (
+  SELECT split, ts, regexp_extract(token, '^(.+)-([01])$', 1) AS news_id,
+         CAST(regexp_extract(token, '^(.+)-([01])$', 2) AS INTEGER) AS clicked
+  FROM t WHERE split IN ('train', 'val') AND regexp_full_match(token, '^(.+)-([01])$')
+)
+SELECT split, news_id, CAST(sum(clicked) AS BIGINT) AS total_clicks, CAST(count(*) AS BIGINT) AS total_impressions,
+       min(ts) AS first_seen, sum(clicked) / count(*) AS ctr
+FROM v GROUP BY split, news_id
+"""
+
+ARTICLE_EXPOSURE_SQL = _LABELLED_TOKENS_SQL + r"""
+SELECT split, token AS news_id, CAST(0 AS BIGINT) AS total_clicks, CAST(count(*) AS BIGINT) AS total_impressions,
+       min(ts) AS first_seen, CAST(NULL AS DOUBLE) AS ctr
+FROM t WHERE split = 'test' GROUP BY split, token
+"""
+
+HEADLINE_FLAGS_SQL = r"""
+SELECT split, news_id,
+  CAST(coalesce(contains(title, '?'), false) AS INTEGER) AS has_question,
+  CAST(coalesce(contains(title, '!'), false) AS INTEGER) AS has_exclamation,
+  CAST(coalesce(regexp_matches(title, '\p{Nd}'), false) AS INTEGER) AS has_number,
+  CAST(coalesce(contains(title, ':'), false) AS INTEGER) AS has_colon,
+  CAST(coalesce(regexp_matches(title, '["'']'), false) AS INTEGER) AS has_quotes,
+  CAST(coalesce(regexp_matches(title, '[-–—]'), false) AS INTEGER) AS has_dash
+FROM (SELECT split, news_id, any_value(title) AS title FROM news
+      WHERE split IN ('train', 'val', 'test') AND trim(news_id) <> '' GROUP BY split, news_id)
+"""

@@ -36,3 +36,20 @@ def malformed_line_count(spark: SparkSession, data_dir: str) -> int:
 def recent_events(spark: SparkSession, data_dir: str, n: int = 5) -> DataFrame:
     """The latest n good events with their clock time."""
     return usage.recent_events(usage_log.parse_usage_log(table(spark, data_dir, "usage_log")), n)
+
+
+# DuckDB restatement of ``usage_report`` over the raw ``usage_log`` table.
+USAGE_REPORT_SQL = r"""
+WITH p AS (
+  SELECT line, try_cast(line AS JSON) AS j FROM usage_log
+), good AS (
+  SELECT json_extract_string(j, '$.event') AS event FROM p
+  WHERE j IS NOT NULL AND json_type(j) = 'OBJECT'
+    AND json_type(j, '$.timestamp') = 'VARCHAR'
+    AND try_cast(json_extract_string(j, '$.timestamp') AS TIMESTAMP) IS NOT NULL
+    AND NOT starts_with(trim(line), '{''')
+)
+SELECT event, false AS is_total, CAST(count(*) AS BIGINT) AS n FROM good GROUP BY event
+UNION ALL
+SELECT 'ALL' AS event, true AS is_total, CAST(count(*) AS BIGINT) AS n FROM good
+"""
