@@ -150,3 +150,33 @@ def variance_filter(spark: SparkSession, data_dir: str, floor: float = 0.0) -> D
     wide = train.agg(*[F.var_samp(F.col(f).cast("double")).alias(f"{f}__variance") for f in CORRELATED_FEATURES])
     rows = ins._stack(wide, CORRELATED_FEATURES, ["variance"])
     return rows.select("feature", "variance", F.coalesce(F.col("variance") > F.lit(floor), F.lit(False)).alias("kept"))
+
+
+def _report(spark: SparkSession, data_dir: str) -> DataFrame:
+    from engagekit.plans.common import engagement
+    from engagekit.session import materialize
+
+    e = engagement(spark, data_dir)
+    # Every section reads the training feature rows; they are written once so
+    # the text features are computed once, not once per section.
+    train = materialize(train_features(spark, data_dir), "train_features")
+    return ins.insights_report(train, e.train_median)
+
+
+def generate_insights_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The nested insights report of the training articles, one row, checked for required sections."""
+    report = _report(spark, data_dir)
+    missing = ins.missing_sections(report)
+    if missing:
+        raise ValueError(f"insights report lacks {missing}")
+    return report
+
+
+def export_insights(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the report as one JSON document to the shared folder and read it back, as the rewriter does."""
+    from engagekit.session import new_output_path
+    from engagekit.sources.reports import read_insights, write_insights
+
+    path = new_output_path(spark, "insights")
+    schema = write_insights(_report(spark, data_dir), path)
+    return read_insights(spark, path, schema)
