@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 from engagekit.functions import vectors as V
 from engagekit.functions.scoring import estimated_ctr
 from engagekit.operators import features as feat
+from engagekit.operators.neighbours import nearest_instances
 from engagekit.operators.ordering import global_row_number
 from engagekit.session import materialize
 
@@ -34,9 +35,6 @@ TEXT_FEATURES = [f for f in feat.EDITORIAL_FEATURES if f != "category_enc"] + ["
 INTERACTIONS = ["question_x_number", "words_x_abstract", "ease_x_upper", "category_x_pca0", "wordlen_x_number"]
 PCA_COMPONENTS = 16
 NEIGHBOURS = 5
-# Largest minority class searched exhaustively for neighbours; above it the
-# search is restricted to the nearest k-means cells of each row.
-EXACT_NEIGHBOUR_LIMIT = 5000
 SEED = 42
 
 
@@ -69,38 +67,6 @@ def _uniform(*cols: Column) -> Column:
     return (F.pmod(h, F.lit(1 << 30)).cast("double")) / float(1 << 30)
 
 
-def minority_neighbours(minority: DataFrame, k: int = NEIGHBOURS, seed: int = SEED) -> DataFrame:
-    """Per minority row ``_id``, its k nearest other minority rows: (_id, nbrs array<array<double>>).
-
-    Up to ``EXACT_NEIGHBOUR_LIMIT`` rows every pair is scored; the top-k per
-    row is a ``row_number() <= k`` filter, which runs a partial limit in every
-    map task before the shuffle.  Larger classes are cut into k-means cells and
-    each row searches its own and its nearest cells only.
-    """
-    left = minority.select(F.col("_id"), F.col("features").alias("x"))
-    right = minority.select(F.col("_id").alias("_nid"), F.col("features").alias("y"))
-    n = minority.count()
-    if n <= EXACT_NEIGHBOUR_LIMIT:
-        pairs = left.crossJoin(right)
-    else:
-        from engagekit.operators.search import fit_cells
-
-        cells = fit_cells(minority.select(F.col("features").alias("vector")), seed)
-        probes = 3
-        table = cells.table(minority.sparkSession)
-        lc = left.crossJoin(F.broadcast(table)).withColumn("_d", V.squared_distance(F.col("x"), F.col("centroid")))
-        near = Window.partitionBy("_id").orderBy("_d", "cell")
-        lc = lc.withColumn("_r", F.row_number().over(near)).where(F.col("_r") <= probes).select("_id", "x", "cell")
-        rc = right.withColumn("cell", cells.nearest(F.col("y")))
-        pairs = lc.join(rc, "cell").drop("cell")
-    pairs = pairs.where(F.col("_id") != F.col("_nid")).withColumn("_d", V.squared_distance(F.col("x"), F.col("y")))
-    order = Window.partitionBy("_id").orderBy("_d", "_nid")
-    top = pairs.withColumn("_r", F.row_number().over(order)).where(F.col("_r") <= k)
-    return top.groupBy("_id").agg(F.array_sort(F.collect_list(F.struct("_r", "y"))).alias("_n")).select(
-        "_id", F.transform("_n", lambda s: s["y"]).alias("nbrs")
-    )
-
-
 def oversample(rows: DataFrame, label: str = LABEL, seed: int = SEED, k: int = NEIGHBOURS) -> DataFrame:
     """All rows plus synthetic minority rows until both classes have the majority count.
 
@@ -120,19 +86,29 @@ def oversample(rows: DataFrame, label: str = LABEL, seed: int = SEED, k: int = N
     need = majority - m
     if need == 0:
         return originals
-    minority = base.where(F.col("label") == minority_label).withColumn("_h", F.xxhash64(F.lit(seed), F.col("features").cast("string")))
-    minority = global_row_number(minority, ["_h", "features"]).withColumnRenamed("row_idx", "_id")
-    nbrs = minority_neighbours(minority, k, seed)
+    minority = base.where(F.col("label") == minority_label)
+    # Distinct minority vectors with their counts: the neighbour search works on these.
+    distinct = minority.groupBy("features").agg(F.count(F.lit(1)).alias("cnt"))
+    distinct = distinct.withColumn("_h", F.xxhash64(F.lit(seed), F.col("features").cast("string")))
+    distinct = global_row_number(distinct, ["_h", "features"]).select(
+        F.col("row_idx").alias("_vid"), F.col("features").alias("x"), "cnt"
+    )
+    distinct = materialize(distinct, "minority_vectors")
+    nbrs = nearest_instances(distinct, k, seed).join(distinct.select("_vid", F.col("x").alias("features")), "_vid")
+    rows = minority.withColumn("_h", F.xxhash64(F.lit(seed), F.col("features").cast("string")))
+    rows = global_row_number(rows, ["_h", "features"]).withColumnRenamed("row_idx", "_id")
     per_row, extra = divmod(need, m)
-    makers = minority.join(nbrs, "_id", "inner").withColumn(
+    makers = rows.join(nbrs.select("features", "nbrs"), "features", "left").withColumn(
         "_copies", F.lit(per_row) + F.when(F.col("_id") < extra, 1).otherwise(0)
     )
     draws = makers.where(F.col("_copies") > 0).select(
         "_id", "features", "nbrs", F.explode(F.sequence(F.lit(1), F.col("_copies"))).alias("_j")
     )
-    pick = F.pmod(F.xxhash64(F.lit(seed), F.col("_id"), F.col("_j"), F.lit(1)), F.size("nbrs")).cast("int")
+    size = F.size(F.coalesce(F.col("nbrs"), F.array().cast("array<array<double>>")))
+    pick = F.when(size > 0, F.pmod(F.xxhash64(F.lit(seed), F.col("_id"), F.col("_j"), F.lit(1)), size).cast("int"))
     u = _uniform(F.lit(seed), F.col("_id"), F.col("_j"), F.lit(2))
-    y = F.element_at(F.col("nbrs"), pick + 1)
+    # A class of one row has no partner: its synthetic rows are copies of it.
+    y = F.coalesce(F.element_at(F.col("nbrs"), pick + 1), F.col("features"))
     synth = draws.select(
         F.zip_with(F.col("features"), y, lambda a, b: a + u * (b - a)).alias("features"),
         F.lit(minority_label).cast("int").alias("label"),

@@ -17,10 +17,15 @@ from pyspark.sql import DataFrame, SparkSession
 _LOCAL_SCRATCH: dict[int, str] = {}
 
 
-def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: str = "engagekit") -> SparkSession:
-    """A session with the settings the jobs assume: UTC, AQE, no UI."""
+def build_session(
+    master: str = "local[*]", shuffle_partitions: int = 8, app: str = "engagekit", conf: dict[str, str] | None = None
+) -> SparkSession:
+    """A session with the settings the jobs assume: UTC, AQE, no UI; ``conf`` adds settings."""
+    builder = SparkSession.builder
+    for key, value in (conf or {}).items():
+        builder = builder.config(key, value)
     spark = (
-        SparkSession.builder.master(master)
+        builder.master(master)
         .appName(app)
         .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
         .config("spark.sql.adaptive.enabled", "true")
