@@ -18,7 +18,8 @@ def test_flags_and_counts(spark):
     )
     a = rows[0]
     assert (a.has_question, a.has_colon, a.has_number, a.has_quotes, a.has_dash) == (1, 1, 1, 1, 0)
-    assert a.title_word_count == 6 and a.title_caps_words == 2  # NASA and U (U.S. splits at dots? no: S too)
+    # Runs of letters, digits and underscore: Why NASA s U S plan 5 steps; only NASA is 2+ capitals.
+    assert a.title_word_count == 6 and a.title_caps_words == 1
     assert rows[1].title_word_count == 2 and rows[1].title_length == 17
     assert rows[2].title_length == 0 and rows[2].has_question == 0 and rows[2].title_reading_ease == 0.0
     assert rows[3].avg_word_length == 0.0 and rows[3].title_upper_ratio == 0.0
@@ -28,12 +29,20 @@ def test_flags_and_counts(spark):
     assert rows[0].abstract_word_count == 4
 
 
+def test_caps_words_counts_whole_runs(spark):
+    r = _features(spark, ["U.S. backs NATO-EU plan for NASA's moon", "ÉTÉ OK A"])
+    assert r[0].title_caps_words == 3
+    # Accented capitals are not A-Z, and a single capital is too short.
+    assert r[1].title_caps_words == 1
+
+
 def test_reading_ease_follows_the_formula(spark):
     # "The cat sat." : 3 words, 1 sentence, 3 syllables.
-    r = _features(spark, ["The cat sat.", "Beautiful education everywhere"])
+    r = _features(spark, ["The cat sat.", "Beautiful education everywhere", "The cat sat on the mat."])
     assert r[0].title_reading_ease == pytest.approx(206.835 - 1.015 * 3 - 84.6 * 1.0)
-    # beau-ti-ful (3) e-du-ca-tion: vowel groups e,u,a,io = 4; ev-ery-where: e,e,y,e -> 4 less silent e = 3
-    assert r[1].title_reading_ease == pytest.approx(206.835 - 1.015 * 3 - 84.6 * 10 / 3)
+    # Vowel groups: b(eau)t(i)f(u)l 3; (e)d(u)c(a)t(io)n 4; (e)v(e)r(y)wh(e)r(e) 5 less the final e = 4.
+    assert r[1].title_reading_ease == pytest.approx(206.835 - 1.015 * 3 - 84.6 * 11 / 3)
+    assert r[2].title_reading_ease == pytest.approx(116.145)
 
 
 def test_editorial_flags_and_scores(spark):
