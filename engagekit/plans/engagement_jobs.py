@@ -193,3 +193,139 @@ SELECT split, news_id,
 FROM (SELECT split, news_id, any_value(title) AS title FROM news
       WHERE split IN ('train', 'val', 'test') AND trim(news_id) <> '' GROUP BY split, news_id)
 """
+
+
+# ---------------------------------------------------------------- SQL restatements (DuckDB)
+#
+# The same results written as plain SQL over the raw tables, used by the tests
+# to check the Spark plans.  They share two CTE chains: the catalogue with its
+# text features, and the labelled engagement table.
+
+# Unicode White_Space as an RE2 character-class body.
+_WS_SQL = r"\x{09}-\x{0D}\x{20}\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}"
+
+
+def _ease_sql(text: str) -> str:
+    """Flesch reading ease of a non-null text expression, with list lambdas."""
+    words = f"list_filter(regexp_extract_all({text}, '[^{_WS_SQL}]+'), lambda w: regexp_matches(w, '[\\p{{L}}\\p{{Nd}}]'))"
+    sentences = (
+        f"greatest(len(list_filter(regexp_split_to_array({text}, '[.!?]+'), "
+        f"lambda p: regexp_matches(p, '[\\p{{L}}\\p{{Nd}}]'))), 1)"
+    )
+    syllables = (
+        f"list_sum(list_transform({words}, lambda w: greatest(len(regexp_extract_all(w, '[aeiouyAEIOUY]+')) - "
+        f"CASE WHEN regexp_matches(w, '[eE][^\\p{{L}}]*$') AND len(regexp_extract_all(w, '[aeiouyAEIOUY]+')) >= 2 "
+        f"THEN 1 ELSE 0 END, 1)))"
+    )
+    return (
+        f"CASE WHEN len({words}) > 0 THEN 206.835 - 1.015 * len({words}) / {sentences} "
+        f"- 84.6 * {syllables} / len({words}) ELSE 0.0 END"
+    )
+
+
+# One clean row per (split, news_id) with the text features of title and abstract.
+CATALOGUE_FEATURES_SQL = rf"""
+cat AS (
+  SELECT split, news_id, any_value(category) AS category,
+         any_value(nullif(title, '')) AS title, any_value(nullif(abstract, '')) AS abstract
+  FROM news WHERE split IN ('train', 'val', 'test') AND trim(news_id) <> '' GROUP BY split, news_id
+), txt AS (
+  SELECT *, coalesce(title, '') AS t, coalesce(abstract, '') AS a FROM cat
+), feats AS (
+  SELECT split, news_id, category, title, abstract,
+    CAST(length(t) AS INTEGER) AS title_length,
+    CAST(len(regexp_extract_all(t, '[^{_WS_SQL}]+')) AS INTEGER) AS title_word_count,
+    CAST(length(a) AS INTEGER) AS abstract_length,
+    CAST(len(regexp_extract_all(a, '[^{_WS_SQL}]+')) AS INTEGER) AS abstract_word_count,
+    CAST(length(a) > 0 AS INTEGER) AS has_abstract,
+    length(t) / (length(a) + 1) AS title_abstract_ratio,
+    CAST(contains(t, '?') AS INTEGER) AS has_question,
+    CAST(contains(t, '!') AS INTEGER) AS has_exclamation,
+    CAST(regexp_matches(t, '\p{{Nd}}') AS INTEGER) AS has_number,
+    CAST(contains(t, ':') AS INTEGER) AS has_colon,
+    CAST(regexp_matches(t, '["'']') AS INTEGER) AS has_quotes,
+    CAST(regexp_matches(t, '[-–—]') AS INTEGER) AS has_dash,
+    {_ease_sql("t")} AS title_reading_ease,
+    {_ease_sql("a")} AS abstract_reading_ease
+  FROM txt
+), feats2 AS (
+  SELECT *,
+    CAST(title_reading_ease < 60 AS INTEGER) AS needs_readability_improvement,
+    CAST(title_word_count < 8 OR title_word_count > 12 AS INTEGER) AS suboptimal_word_count,
+    CAST(title_length > 75 AS INTEGER) AS too_long_title,
+    least(1.0, greatest(0.0, title_reading_ease / 100)) * 0.3 AS editorial_readability_score,
+    (has_question + has_number + has_colon) / 3 * 0.2 AS editorial_headline_score
+  FROM feats
+)"""
+
+# The labelled engagement table ``eng`` (one row per shown catalogue article and split).
+ENGAGEMENT_SQL = rf"""
+b AS (
+  SELECT impression_id, any_value(split) AS split, any_value(time) AS time, any_value(impressions) AS impressions
+  FROM behaviors GROUP BY impression_id
+), tok AS (
+  SELECT split, try_strptime(time, '%m/%d/%Y %I:%M:%S %p') AS ts,
+         unnest(regexp_extract_all(coalesce(impressions, ''), '\S+')) AS token
+  FROM b
+), shown AS (
+  SELECT split, ts, regexp_extract(token, '^(.+)-([01])$', 1) AS news_id,
+         CAST(regexp_extract(token, '^(.+)-([01])$', 2) AS INTEGER) AS clicked
+  FROM tok WHERE split IN ('train', 'val') AND regexp_full_match(token, '^(.+)-([01])$')
+  UNION ALL
+  SELECT split, ts, token AS news_id, CAST(NULL AS INTEGER) AS clicked FROM tok WHERE split = 'test'
+), per_article AS (
+  SELECT split, news_id, CAST(coalesce(sum(clicked), 0) AS BIGINT) AS total_clicks,
+         CAST(count(*) AS BIGINT) AS total_impressions, min(ts) AS first_seen,
+         CASE WHEN split IN ('train', 'val') THEN coalesce(sum(clicked), 0) / count(*) END AS ctr
+  FROM shown GROUP BY split, news_id
+), {CATALOGUE_FEATURES_SQL.strip()},
+eng0 AS (
+  SELECT f.split, f.news_id, CASE WHEN f.category IS NULL OR f.category = 'nan' THEN 'unknown' ELSE f.category END AS category,
+         f.title, f.abstract, p.total_clicks, p.total_impressions, p.first_seen, p.ctr,
+         f.* EXCLUDE (split, news_id, category, title, abstract)
+  FROM per_article p JOIN feats2 f USING (split, news_id)
+), med AS (
+  SELECT median(ctr) AS train_median FROM eng0 WHERE split = 'train'
+), eng AS (
+  SELECT eng0.*, med.train_median,
+         CASE WHEN ctr IS NOT NULL THEN CAST(ctr >= 0.05 AS INTEGER) END AS high_engagement,
+         CASE WHEN ctr IS NOT NULL THEN CAST(ctr < med.train_median AS INTEGER) END AS needs_rewrite
+  FROM eng0 CROSS JOIN med
+)"""
+
+BUILD_ENGAGEMENT_TABLE_SQL = f"""WITH {ENGAGEMENT_SQL.strip()}
+SELECT split, news_id, category, title, abstract, total_clicks, total_impressions, first_seen, ctr,
+       high_engagement, needs_rewrite
+FROM eng
+"""
+
+ENGAGEMENT_LABELS_SQL = f"""WITH {ENGAGEMENT_SQL.strip()}
+SELECT split, news_id, ctr, train_median, high_engagement, needs_rewrite FROM eng
+"""
+
+CTR_GAP_SQL = f"""WITH {ENGAGEMENT_SQL.strip()}
+SELECT split, news_id,
+       CASE WHEN ctr IS NULL THEN 0.05 ELSE greatest(0.0, 0.05 - (ctr - train_median)) END AS ctr_gain_potential,
+       CASE WHEN ctr IS NULL THEN 0 ELSE CAST(ctr < train_median AS INTEGER) END AS below_median_ctr
+FROM eng
+"""
+
+TEXT_LENGTHS_SQL = f"""WITH {CATALOGUE_FEATURES_SQL.strip()}
+SELECT split, news_id, title_length, title_word_count, abstract_length, abstract_word_count, has_abstract,
+       title_abstract_ratio
+FROM feats2
+"""
+
+READING_EASE_SQL = f"""WITH {CATALOGUE_FEATURES_SQL.strip()}
+SELECT split, news_id, title_reading_ease, abstract_reading_ease FROM feats2
+"""
+
+EDITORIAL_FLAGS_SQL = f"""WITH {CATALOGUE_FEATURES_SQL.strip()}
+SELECT split, news_id, needs_readability_improvement, suboptimal_word_count, too_long_title FROM feats2
+"""
+
+EDITORIAL_SCORES_SQL = f"""WITH {CATALOGUE_FEATURES_SQL.strip()}
+SELECT split, news_id, editorial_readability_score, editorial_headline_score,
+       editorial_readability_score + editorial_headline_score AS editorial_total_score
+FROM feats2
+"""

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from engagekit.operators import insights as ins
 from engagekit.plans.common import article_features, train_features
+from engagekit.plans.engagement_jobs import ENGAGEMENT_SQL
 
 
 def feature_lift(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -180,3 +181,54 @@ def export_insights(spark: SparkSession, data_dir: str) -> DataFrame:
     path = new_output_path(spark, "insights")
     schema = write_insights(_report(spark, data_dir), path)
     return read_insights(spark, path, schema)
+
+
+# ---------------------------------------------------------------- SQL restatements (DuckDB)
+
+_LIFT_FLAGS = ", ".join(ins.LIFT_FEATURES)
+
+FEATURE_LIFT_SQL = f"""WITH {ENGAGEMENT_SQL.strip()},
+flags AS (
+  UNPIVOT (SELECT news_id, ctr, {_LIFT_FLAGS} FROM eng WHERE split = 'train')
+  ON {_LIFT_FLAGS} INTO NAME feature VALUE flag
+), lift AS (
+  SELECT feature, avg(ctr) FILTER (WHERE flag = 1) AS w, avg(ctr) FILTER (WHERE flag = 0) AS wo,
+         CAST(count(*) FILTER (WHERE flag = 1) AS BIGINT) AS nw, CAST(count(*) FILTER (WHERE flag = 0) AS BIGINT) AS nwo
+  FROM flags GROUP BY feature
+)
+SELECT feature, w AS with_feature_ctr, wo AS without_feature_ctr,
+       CASE WHEN w IS NOT NULL AND wo IS NOT NULL AND wo > 0 THEN (w - wo) / wo * 100 ELSE 0.0 END AS improvement_percent,
+       nw AS sample_size_with, nwo AS sample_size_without
+FROM lift
+"""
+
+BASELINE_METRICS_SQL = f"""WITH {ENGAGEMENT_SQL.strip()}
+SELECT CAST(count(*) AS BIGINT) AS n_articles, avg(ctr) AS mean_ctr, median(ctr) AS median_ctr,
+       stddev_samp(ctr) AS std_ctr, min(ctr) AS min_ctr, max(ctr) AS max_ctr,
+       avg(ctr) FILTER (WHERE high_engagement = 1) AS mean_ctr_high,
+       CAST(count(*) FILTER (WHERE high_engagement = 1) AS BIGINT) AS n_high,
+       avg(ctr) FILTER (WHERE high_engagement = 0) AS mean_ctr_low,
+       CAST(count(*) FILTER (WHERE high_engagement = 0) AS BIGINT) AS n_low,
+       count(*) FILTER (WHERE high_engagement = 1) / count(*) AS positive_rate
+FROM eng WHERE split = 'train'
+"""
+
+CLASS_BALANCE_SQL = f"""WITH {ENGAGEMENT_SQL.strip()}
+SELECT split, high_engagement, CAST(count(*) AS BIGINT) AS count,
+       count(*) / sum(count(*)) OVER (PARTITION BY split) AS share
+FROM eng WHERE split IN ('train', 'val') GROUP BY split, high_engagement
+"""
+
+READABILITY_BANDS_SQL = f"""WITH {ENGAGEMENT_SQL.strip()},
+banded AS (
+  SELECT high_engagement,
+         CASE WHEN title_reading_ease > 0 AND title_reading_ease <= 30 THEN 'Very Hard'
+              WHEN title_reading_ease > 30 AND title_reading_ease <= 50 THEN 'Hard'
+              WHEN title_reading_ease > 50 AND title_reading_ease <= 70 THEN 'Medium'
+              WHEN title_reading_ease > 70 AND title_reading_ease <= 90 THEN 'Easy'
+              WHEN title_reading_ease > 90 AND title_reading_ease <= 100 THEN 'Very Easy' END AS band
+  FROM eng WHERE split = 'train'
+)
+SELECT band, CAST(count(*) AS BIGINT) AS count, avg(CAST(high_engagement = 1 AS DOUBLE)) AS positive_rate
+FROM banded WHERE band IS NOT NULL GROUP BY band
+"""
