@@ -27,7 +27,7 @@ from engagekit.functions import vectors as V
 from engagekit.functions.scoring import estimated_ctr
 from engagekit.operators import features as feat
 from engagekit.operators.neighbours import nearest_instances
-from engagekit.operators.ordering import global_row_number
+from engagekit.operators.ordering import global_row_number, running_totals
 from engagekit.session import materialize
 
 LABEL = "high_engagement"
@@ -35,6 +35,8 @@ TEXT_FEATURES = [f for f in feat.EDITORIAL_FEATURES if f != "category_enc"] + ["
 INTERACTIONS = ["question_x_number", "words_x_abstract", "ease_x_upper", "category_x_pca0", "wordlen_x_number"]
 PCA_COMPONENTS = 16
 NEIGHBOURS = 5
+# Most synthetic rows one task generates for one minority vector.
+DRAW_CHUNK = 10000
 SEED = 42
 
 
@@ -73,7 +75,8 @@ def oversample(rows: DataFrame, label: str = LABEL, seed: int = SEED, k: int = N
     ``rows`` has ``features`` (array<double>) and the 0/1 ``label``.  Each
     minority row x makes ``need // m`` or one more synthetic rows; each is
     ``x + u * (y - x)`` with y one of x's k nearest minority neighbours and u in
-    [0, 1], both drawn from a hash of (seed, row, draw).  Output: features,
+    [0, 1], both drawn from a hash of (seed, vector, draw), so a retried task
+    draws the same rows.  Output: features,
     label, is_synthetic.
     """
     base = rows.select("features", F.col(label).cast("int").alias("label"))
@@ -87,26 +90,37 @@ def oversample(rows: DataFrame, label: str = LABEL, seed: int = SEED, k: int = N
     if need == 0:
         return originals
     minority = base.where(F.col("label") == minority_label)
-    # Distinct minority vectors with their counts: the neighbour search works on these.
+    # Distinct minority vectors with their counts: copies of a vector are
+    # interchangeable, so neighbours and synthetic rows are made per vector.
     distinct = minority.groupBy("features").agg(F.count(F.lit(1)).alias("cnt"))
     distinct = distinct.withColumn("_h", F.xxhash64(F.lit(seed), F.col("features").cast("string")))
     distinct = global_row_number(distinct, ["_h", "features"]).select(
         F.col("row_idx").alias("_vid"), F.col("features").alias("x"), "cnt"
     )
     distinct = materialize(distinct, "minority_vectors")
-    nbrs = nearest_instances(distinct, k, seed).join(distinct.select("_vid", F.col("x").alias("features")), "_vid")
-    rows = minority.withColumn("_h", F.xxhash64(F.lit(seed), F.col("features").cast("string")))
-    rows = global_row_number(rows, ["_h", "features"]).withColumnRenamed("row_idx", "_id")
+    nbrs = nearest_instances(distinct, k, seed)
+    # Row i of the minority (rows in _vid order) makes per_row draws, plus one
+    # when i < extra: a vector holding rows off .. off + cnt - 1 makes
+    # cnt * per_row + clamp(extra - off, 0, cnt) draws.
     per_row, extra = divmod(need, m)
-    makers = rows.join(nbrs.select("features", "nbrs"), "features", "left").withColumn(
-        "_copies", F.lit(per_row) + F.when(F.col("_id") < extra, 1).otherwise(0)
-    )
-    draws = makers.where(F.col("_copies") > 0).select(
-        "_id", "features", "nbrs", F.explode(F.sequence(F.lit(1), F.col("_copies"))).alias("_j")
-    )
-    size = F.size(F.coalesce(F.col("nbrs"), F.array().cast("array<array<double>>")))
-    pick = F.when(size > 0, F.pmod(F.xxhash64(F.lit(seed), F.col("_id"), F.col("_j"), F.lit(1)), size).cast("int"))
-    u = _uniform(F.lit(seed), F.col("_id"), F.col("_j"), F.lit(2))
+    totals = running_totals(distinct.select("_vid", "cnt"), "_vid", ["cnt"])
+    off = F.col("cum_cnt") - F.col("cnt")
+    n_draws = F.col("cnt") * per_row + F.least(F.greatest(F.lit(extra) - off, F.lit(0)), F.col("cnt"))
+    makers = totals.select("_vid", n_draws.alias("_n")).where(F.col("_n") > 0)
+    # Draws are cut into chunks of DRAW_CHUNK before they are generated, so a
+    # vector shared by a third of the rows is spread over many tasks.
+    chunks = makers.select(
+        "_vid", "_n", F.explode(F.sequence(F.lit(0), F.floor((F.col("_n") - 1) / DRAW_CHUNK))).alias("_c")
+    ).repartition("_vid", "_c")
+    draws = chunks.select(
+        "_vid",
+        F.explode(
+            F.sequence(F.col("_c") * DRAW_CHUNK + 1, F.least(F.col("_n"), (F.col("_c") + 1) * DRAW_CHUNK))
+        ).alias("_j"),
+    ).join(distinct.select("_vid", F.col("x").alias("features")).join(nbrs, "_vid"), "_vid")
+    size = F.size(F.col("nbrs"))
+    pick = F.when(size > 0, F.pmod(F.xxhash64(F.lit(seed), F.col("_vid"), F.col("_j"), F.lit(1)), size).cast("int"))
+    u = _uniform(F.lit(seed), F.col("_vid"), F.col("_j"), F.lit(2))
     # A class of one row has no partner: its synthetic rows are copies of it.
     y = F.coalesce(F.element_at(F.col("nbrs"), pick + 1), F.col("features"))
     synth = draws.select(
