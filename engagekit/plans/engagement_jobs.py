@@ -11,6 +11,7 @@ from engagekit.operators import features as feat
 from engagekit.operators import impressions as imp
 from engagekit.plans.common import engagement, table
 from engagekit.session import new_output_path
+from engagekit.functions.text import WS
 from engagekit.sources import catalog
 
 
@@ -201,8 +202,8 @@ FROM (SELECT split, news_id, any_value(title) AS title FROM news
 # to check the Spark plans.  They share two CTE chains: the catalogue with its
 # text features, and the labelled engagement table.
 
-# Unicode White_Space as an RE2 character-class body.
-_WS_SQL = r"\x{09}-\x{0D}\x{20}\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}"
+# Unicode White_Space as a character-class body (the same text in RE2 and Java syntax).
+_WS_SQL = WS
 
 
 def _ease_sql(text: str) -> str:
@@ -329,3 +330,61 @@ SELECT split, news_id, editorial_readability_score, editorial_headline_score,
        editorial_readability_score + editorial_headline_score AS editorial_total_score
 FROM feats2
 """
+
+INGEST_NEWS_SQL = r"""
+SELECT news_id, split, any_value(nullif(category, '')) AS category, any_value(nullif(subcategory, '')) AS subcategory,
+       any_value(nullif(title, '')) AS title, any_value(nullif(abstract, '')) AS abstract, any_value(nullif(url, '')) AS url,
+       any_value(nullif(title_entities, '')) AS title_entities, any_value(nullif(abstract_entities, '')) AS abstract_entities
+FROM news WHERE split IN ('train', 'val', 'test') AND news_id IS NOT NULL AND trim(news_id) <> ''
+GROUP BY split, news_id
+"""
+
+EXPLODE_IMPRESSIONS_SQL = rf"""
+WITH b AS (
+  SELECT impression_id, any_value(split) AS split, any_value(time) AS time, any_value(impressions) AS impressions
+  FROM behaviors GROUP BY impression_id
+), toks AS (
+  SELECT impression_id, split, try_strptime(time, '%m/%d/%Y %I:%M:%S %p') AS ts,
+         regexp_extract_all(coalesce(impressions, ''), '[^{_WS_SQL}]+') AS l
+  FROM b
+), tok AS (
+  SELECT impression_id, split, ts, unnest(l) AS token, unnest(generate_series(0, len(l) - 1)) AS pos FROM toks
+)
+SELECT impression_id, CAST(pos AS INTEGER) AS pos, split,
+       CASE WHEN split IN ('train', 'val') THEN regexp_extract(token, '^(.+)-([01])$', 1) ELSE token END AS news_id,
+       CASE WHEN split IN ('train', 'val') THEN CAST(regexp_extract(token, '^(.+)-([01])$', 2) AS INTEGER) END AS clicked,
+       ts
+FROM tok WHERE split NOT IN ('train', 'val') OR regexp_full_match(token, '^(.+)-([01])$')
+"""
+
+TEMPORAL_FEATURES_SQL = f"""WITH {ENGAGEMENT_SQL.strip()}
+SELECT split, news_id, CAST(hour(first_seen) AS INTEGER) AS hour, CAST(isodow(first_seen) - 1 AS INTEGER) AS day_of_week,
+       CAST(month(first_seen) AS INTEGER) AS month, CAST(day(first_seen) AS INTEGER) AS day_of_month,
+       CAST(isodow(first_seen) >= 6 AS INTEGER) AS is_weekend, CAST(floor(hour(first_seen) / 6) AS INTEGER) AS time_of_day
+FROM eng
+"""
+
+# Category codes: place among the sorted distinct cleaned training categories.
+_CATEGORY_CODES_SQL = """
+clean AS (
+  SELECT f.*, CASE WHEN category IS NULL OR category = 'nan' THEN 'unknown' ELSE category END AS cat_clean FROM feats2 f
+), codes AS (
+  SELECT cat_clean, CAST(row_number() OVER (ORDER BY cat_clean) - 1 AS INTEGER) AS code
+  FROM (SELECT DISTINCT cat_clean FROM clean WHERE split = 'train')
+), coded AS (
+  SELECT clean.*, coalesce(codes.code, (SELECT code FROM codes WHERE cat_clean = 'unknown'), 0) AS category_code
+  FROM clean LEFT JOIN codes USING (cat_clean)
+)"""
+
+ENCODE_CATEGORY_SQL = f"""WITH {CATALOGUE_FEATURES_SQL.strip()}, {_CATEGORY_CODES_SQL.strip()}
+SELECT split, news_id, cat_clean AS category, category_code FROM coded
+"""
+
+CATEGORY_CROSSES_SQL = f"""WITH {CATALOGUE_FEATURES_SQL.strip()}, {_CATEGORY_CODES_SQL.strip()}
+SELECT split, news_id, CAST(title_length * category_code AS BIGINT) AS length_x_category,
+       CAST(has_colon * category_code AS BIGINT) AS colon_x_category,
+       CAST(title_word_count * category_code AS BIGINT) AS words_x_category,
+       CAST(has_quotes * category_code AS BIGINT) AS quotes_x_category,
+       CAST(has_question + has_exclamation + has_number + has_colon + has_quotes AS INTEGER) AS title_features_combined
+FROM coded
+"""

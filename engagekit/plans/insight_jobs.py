@@ -232,3 +232,146 @@ banded AS (
 SELECT band, CAST(count(*) AS BIGINT) AS count, avg(CAST(high_engagement = 1 AS DOUBLE)) AS positive_rate
 FROM banded WHERE band IS NOT NULL GROUP BY band
 """
+
+CATEGORY_ENGAGEMENT_SQL = f"""WITH {ENGAGEMENT_SQL.strip()},
+stats AS (
+  SELECT category, avg(CAST(high_engagement AS DOUBLE)) AS positive_rate, avg(ctr) AS mean_ctr,
+         CAST(count(*) AS BIGINT) AS count
+  FROM eng WHERE split = 'train' GROUP BY category HAVING count(*) >= 50
+)
+SELECT category, positive_rate, mean_ctr, count,
+       row_number() OVER (ORDER BY positive_rate DESC, category ASC) <= 3 AS is_top3
+FROM stats
+"""
+
+CATEGORY_PERFORMANCE_SQL = f"""WITH {ENGAGEMENT_SQL.strip()}
+SELECT category, CAST(count(*) AS BIGINT) AS count, avg(ctr) AS mean_ctr, quantile_cont(ctr, 0.5) AS median_ctr,
+       stddev_samp(ctr) AS std_ctr, quantile_cont(ctr, 0.9) AS p90_ctr,
+       avg(CAST(high_engagement AS DOUBLE)) AS high_rate, avg(CAST(needs_rewrite AS DOUBLE)) AS rewrite_rate
+FROM eng WHERE split = 'train' GROUP BY category HAVING count(*) >= 20
+"""
+
+DATASET_MANIFEST_SQL = f"""WITH {ENGAGEMENT_SQL.strip()}
+SELECT split, CAST(count(*) AS BIGINT) AS n_articles, avg(CAST(high_engagement AS DOUBLE)) AS positive_rate,
+       avg(CAST(needs_rewrite AS DOUBLE)) AS rewrite_rate, avg(ctr) AS mean_ctr, quantile_cont(ctr, 0.5) AS median_ctr,
+       CAST(count(DISTINCT category) AS BIGINT) AS n_categories
+FROM eng GROUP BY split
+"""
+
+NULL_PROFILE_SQL = r"""
+WITH counts AS (
+  UNPIVOT (
+    SELECT count(*) - count(news_id) AS news_id, count(*) - count(split) AS split,
+           count(*) - count(category) AS category, count(*) - count(subcategory) AS subcategory,
+           count(*) - count(title) AS title, count(*) - count(abstract) AS abstract, count(*) - count(url) AS url,
+           count(*) - count(title_entities) AS title_entities, count(*) - count(abstract_entities) AS abstract_entities
+    FROM news
+  ) ON COLUMNS(*) INTO NAME "column" VALUE nulls
+)
+SELECT "column", CAST(nulls AS BIGINT) AS nulls FROM counts ORDER BY nulls DESC, "column" ASC LIMIT 10
+"""
+
+_STRATEGY_FLAGS = ", ".join(ins.STRATEGY_FEATURES)
+
+EDITORIAL_STRATEGIES_SQL = f"""WITH {ENGAGEMENT_SQL.strip()},
+flags AS (
+  UNPIVOT (SELECT news_id, ctr, high_engagement, {_STRATEGY_FLAGS} FROM eng WHERE split = 'train')
+  ON {_STRATEGY_FLAGS} INTO NAME feature VALUE flag
+), s AS (
+  SELECT feature, avg(ctr) FILTER (WHERE flag = 1) AS w, avg(ctr) FILTER (WHERE flag = 0) AS wo,
+         avg(CAST(high_engagement AS DOUBLE)) FILTER (WHERE flag = 1) AS success_rate,
+         CAST(count(*) FILTER (WHERE flag = 1) AS BIGINT) AS sample_size
+  FROM flags GROUP BY feature
+)
+SELECT feature, (w - wo) / wo AS lift, success_rate, sample_size, w AS with_ctr, wo AS without_ctr
+FROM s WHERE w IS NOT NULL AND wo IS NOT NULL AND wo > 0 AND (w - wo) / wo > 0
+"""
+
+FLAG_RATES_BY_CLASS_SQL = f"""WITH {ENGAGEMENT_SQL.strip()}
+SELECT high_engagement, avg(has_question) AS question_rate, avg(has_number) AS number_rate,
+       avg(has_exclamation) AS exclamation_rate, avg(has_colon) AS colon_rate, avg(has_quotes) AS quotes_rate
+FROM eng WHERE split = 'train' AND high_engagement IS NOT NULL GROUP BY high_engagement
+"""
+
+
+def _pearson_sql(a: str, b: str) -> str:
+    """Pearson correlation over rows where both are non-null; null when undefined."""
+    both = f"{a} IS NOT NULL AND {b} IS NOT NULL"
+    return (
+        f"CASE WHEN count(*) FILTER (WHERE {both}) >= 2 AND stddev_samp({a}) FILTER (WHERE {both}) > 0 "
+        f"AND stddev_samp({b}) FILTER (WHERE {both}) > 0 THEN corr({a}, {b}) FILTER (WHERE {both}) END"
+    )
+
+
+EDITORIAL_EFFECTIVENESS_SQL = f"""WITH {ENGAGEMENT_SQL.strip()},
+t AS (
+  SELECT ctr, editorial_readability_score, editorial_headline_score,
+         editorial_readability_score + editorial_headline_score AS editorial_total_score
+  FROM eng WHERE split = 'train'
+)
+SELECT 'editorial_readability_score' AS score, {_pearson_sql("editorial_readability_score", "ctr")} AS correlation FROM t
+UNION ALL
+SELECT 'editorial_headline_score', {_pearson_sql("editorial_headline_score", "ctr")} FROM t
+UNION ALL
+SELECT 'editorial_total_score', {_pearson_sql("editorial_total_score", "ctr")} FROM t
+"""
+
+CORRELATION_MATRIX_SQL = f"""WITH {ENGAGEMENT_SQL.strip()},
+t AS (SELECT {", ".join(ins.CORRELATION_COLUMNS)} FROM eng WHERE split = 'train')
+""" + "UNION ALL\n".join(
+    f"SELECT '{a}' AS a, '{b}' AS b, {_pearson_sql(a, b)} AS correlation FROM t\n"
+    for a in ins.CORRELATION_COLUMNS
+    for b in ins.CORRELATION_COLUMNS
+)
+
+TOP_FEATURES_SQL = f"""WITH lift AS ({FEATURE_LIFT_SQL.strip()})
+SELECT CAST(row_number() OVER (ORDER BY improvement_percent DESC, feature ASC) AS INTEGER) AS rank,
+       feature, improvement_percent, sample_size_with
+FROM lift WHERE improvement_percent > 0 AND sample_size_with >= 100
+ORDER BY rank LIMIT 8
+"""
+
+LOW_PERFORMERS_SQL = f"""WITH {ENGAGEMENT_SQL.strip()}
+SELECT news_id, title, category, ctr FROM eng
+WHERE split = 'train' AND ctr < train_median ORDER BY ctr ASC, news_id ASC LIMIT 2
+"""
+
+
+def _range_bins_sql() -> str:
+    parts = []
+    for dim, (col, edges, least) in ins.RANGE_BINS.items():
+        for lo, hi in zip(edges[:-1], edges[1:]):
+            parts.append(
+                f"SELECT '{dim}' AS dimension, '{lo}-{hi}' AS bin, CAST({lo} AS DOUBLE) AS lo, CAST({hi} AS DOUBLE) AS hi, "
+                f"ctr, high_engagement, {least} AS least FROM eng WHERE split = 'train' AND {col} >= {lo} AND {col} < {hi}"
+            )
+    return "\nUNION ALL\n".join(parts)
+
+
+RANGE_PERFORMANCE_SQL = f"""WITH {ENGAGEMENT_SQL.strip()},
+binned AS ({_range_bins_sql()})
+SELECT dimension, bin, lo, hi, avg(ctr) AS mean_ctr, quantile_cont(ctr, 0.5) AS median_ctr,
+       CAST(count(*) AS BIGINT) AS count, avg(CAST(high_engagement = 1 AS DOUBLE)) AS positive_rate
+FROM binned GROUP BY dimension, bin, lo, hi, least HAVING count(*) > least
+"""
+
+CTR_HISTOGRAM_SQL = f"""WITH {ENGAGEMENT_SQL.strip()},
+v AS (SELECT ctr AS x FROM eng WHERE split = 'train' AND ctr IS NOT NULL),
+edges AS (SELECT min(x) AS mn, max(x) AS mx, (max(x) - min(x)) / 50 AS w FROM v),
+counts AS (
+  SELECT CAST(least(floor((x - mn) / w), 49) AS INTEGER) AS bin, count(*) AS n FROM v, edges WHERE mx > mn GROUP BY 1
+)
+SELECT CAST(i AS INTEGER) AS bin, mn + i * w AS lo, CASE WHEN i = 49 THEN mx ELSE mn + (i + 1) * w END AS hi,
+       CAST(coalesce(n, 0) AS BIGINT) AS count
+FROM edges, range(50) r(i) LEFT JOIN counts ON counts.bin = r.i WHERE mx > mn
+UNION ALL
+SELECT 0, mn, mx, CAST((SELECT count(*) FROM v) AS BIGINT) FROM edges WHERE mx = mn
+"""
+
+CLASS_WEIGHTS_SQL = f"""WITH {ENGAGEMENT_SQL.strip()}
+SELECT CAST(count(*) FILTER (WHERE high_engagement = 0) AS BIGINT) AS negatives,
+       CAST(count(*) FILTER (WHERE high_engagement = 1) AS BIGINT) AS positives,
+       CASE WHEN count(*) FILTER (WHERE high_engagement = 1) > 0
+            THEN count(*) FILTER (WHERE high_engagement = 0) / count(*) FILTER (WHERE high_engagement = 1) END AS pos_weight
+FROM eng WHERE split = 'train'
+"""

@@ -17,6 +17,7 @@ from engagekit.operators import model as M
 from engagekit.operators import vectors as vec
 from engagekit.operators.ordering import global_row_number, rank_sum_auc
 from engagekit.plans.common import engagement, remembered, table
+from engagekit.plans.engagement_jobs import ENGAGEMENT_SQL
 from engagekit.session import materialize, new_output_path
 from engagekit.sources import catalog
 
@@ -364,3 +365,19 @@ def ab_winner(spark: SparkSession, data_dir: str, min_impressions: int = 100) ->
         F.when(ready, F.col("leader")).alias("winner"),
         F.when(ready, F.col("best_p")).alias("winner_p"),
     )
+
+
+# ---------------------------------------------------------------- SQL restatements (DuckDB)
+
+CHRONOLOGICAL_SPLIT_SQL = f"""WITH {ENGAGEMENT_SQL.strip()},
+dated AS (
+  SELECT split, news_id, first_seen, row_number() OVER (ORDER BY first_seen, split, news_id) - 1 AS i,
+         count(*) OVER () AS n
+  FROM eng WHERE first_seen IS NOT NULL
+)
+SELECT split, news_id, first_seen,
+       CASE WHEN i < floor(n * CAST(0.7 AS DOUBLE)) THEN 'train'
+            WHEN i < floor(n * (CAST(0.7 AS DOUBLE) + CAST(0.15 AS DOUBLE))) THEN 'val'
+            ELSE 'test' END AS time_split
+FROM dated
+"""

@@ -7,6 +7,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from engagekit.functions import text as X
+
 from engagekit.functions.scoring import stand_in_ctr
 from engagekit.operators import insights as ins
 from engagekit.operators import rewrite as rw
@@ -341,3 +343,88 @@ def audit_headlines(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+
+
+# ---------------------------------------------------------------- SQL restatements (DuckDB)
+
+MAP_CATEGORY_SQL = r"""
+SELECT upload_id, line_no, category,
+       CASE WHEN category IN ('news', 'sports', 'health', 'lifestyle', 'entertainment', 'travel') THEN category
+            WHEN category = 'business' THEN 'finance'
+            WHEN category = 'food' THEN 'foodanddrink'
+            WHEN category = 'culture' THEN 'entertainment'
+            ELSE 'news' END AS model_category
+FROM headline_batch
+"""
+
+def _trim_sql(x: str) -> str:
+    """SQL trim of Unicode whitespace at both ends of the expression ``x``."""
+    return "regexp_replace(" + x + ", '^[" + X.WS + "]+|[" + X.WS + "]+$', '', 'g')"
+
+
+READ_HEADLINE_BATCH_SQL = f"""
+SELECT upload_id, line_no, headline, coalesce(category, 'news') AS category_in,
+       headline IS NOT NULL AND {_trim_sql("headline")} <> '' AS usable
+FROM headline_batch
+"""
+
+# One response line cleaned: trim, drop leading numbering, trim, drop edge quotes, trim.
+_CLEAN_LINE_SQL = _trim_sql(
+    "regexp_replace("
+    + _trim_sql("regexp_replace(" + _trim_sql("l") + ", '^[0-9]+[.)][" + X.WS + "]*', '')")
+    + r""", '^["“”'']+|["“”'']+$', '', 'g')"""
+)
+
+CLEANED_SQL = f"""
+cleaned AS (
+  SELECT request_id, news_id,
+         list_slice(list_filter(list_transform(regexp_split_to_array(coalesce(response, ''), '\\r\\n|\\n|\\r'),
+                                               lambda l: {_CLEAN_LINE_SQL}), lambda c: c <> ''), 1, 4) AS l
+  FROM candidate_responses
+), cands AS (
+  SELECT request_id, news_id, unnest(l) AS candidate, unnest(generate_series(1, len(l))) AS pos FROM cleaned
+)"""
+
+CLEAN_CANDIDATES_SQL = f"""WITH {CLEANED_SQL.strip()}
+SELECT request_id, CAST(pos AS INTEGER) AS pos, candidate FROM cands
+"""
+
+ASSIGN_STRATEGIES_SQL = f"""WITH {CLEANED_SQL.strip()},
+originals AS (
+  SELECT news_id, arg_min(nullif(title, ''), CASE split WHEN 'train' THEN 0 WHEN 'val' THEN 1 ELSE 2 END) AS original
+  FROM news WHERE split IN ('train', 'val', 'test') AND trim(news_id) <> '' GROUP BY news_id
+)
+SELECT request_id, CAST(pos AS INTEGER) AS pos, candidate,
+       ['comprehensive', 'engagement', 'readability', 'structure'][pos] AS strategy
+FROM cands
+UNION ALL
+SELECT c.request_id, 0, o.original, 'comprehensive'
+FROM cleaned c LEFT JOIN originals o USING (news_id) WHERE len(c.l) = 0
+"""
+
+ASSIGN_PERSONA_SQL = r"""
+WITH cat AS (
+  SELECT split, news_id, lower(concat_ws(' ', coalesce(any_value(nullif(category, '')), ''),
+                                         coalesce(any_value(nullif(title, '')), ''),
+                                         coalesce(any_value(nullif(abstract, '')), ''))) AS t
+  FROM news WHERE split IN ('train', 'val', 'test') AND trim(news_id) <> '' GROUP BY split, news_id
+), s AS (
+  SELECT split, news_id,
+    CAST(contains(t, 'sport') AS INT) + CAST(contains(t, 'game') AS INT) + CAST(contains(t, 'team') AS INT)
+      + CAST(contains(t, 'player') AS INT) + CAST(contains(t, 'match') AS INT) AS s1,
+    CAST(contains(t, 'business') AS INT) + CAST(contains(t, 'market') AS INT) + CAST(contains(t, 'company') AS INT)
+      + CAST(contains(t, 'economy') AS INT) + CAST(contains(t, 'finance') AS INT) AS s2,
+    CAST(contains(t, 'news') AS INT) + CAST(contains(t, 'politics') AS INT) + CAST(contains(t, 'world') AS INT)
+      + CAST(contains(t, 'society') AS INT) AS s3,
+    CAST(contains(t, 'health') AS INT) + CAST(contains(t, 'lifestyle') AS INT) + CAST(contains(t, 'food') AS INT)
+      + CAST(contains(t, 'travel') AS INT) + CAST(contains(t, 'entertainment') AS INT) AS s4
+  FROM cat
+)
+SELECT split, news_id,
+       CASE WHEN greatest(s1, s2, s3, s4) = 0 THEN 'general_news'
+            WHEN s1 = greatest(s1, s2, s3, s4) THEN 'sports_fans'
+            WHEN s2 = greatest(s1, s2, s3, s4) THEN 'business_readers'
+            WHEN s3 = greatest(s1, s2, s3, s4) THEN 'general_news'
+            ELSE 'lifestyle' END AS persona
+FROM s
+"""

@@ -53,3 +53,18 @@ SELECT event, false AS is_total, CAST(count(*) AS BIGINT) AS n FROM good GROUP B
 UNION ALL
 SELECT 'ALL' AS event, true AS is_total, CAST(count(*) AS BIGINT) AS n FROM good
 """
+
+RECENT_EVENTS_SQL = r"""
+WITH p AS (
+  SELECT line_no, line, try_cast(line AS JSON) AS j FROM usage_log
+), good AS (
+  SELECT line_no, try_cast(json_extract_string(j, '$.timestamp') AS TIMESTAMP) AS ts,
+         json_extract_string(j, '$.event') AS event
+  FROM p
+  WHERE j IS NOT NULL AND json_type(j) = 'OBJECT'
+    AND json_type(j, '$.timestamp') = 'VARCHAR'
+    AND try_cast(json_extract_string(j, '$.timestamp') AS TIMESTAMP) IS NOT NULL
+    AND NOT starts_with(trim(line), '{''')
+)
+SELECT line_no, ts, event, strftime(ts, '%H:%M') AS hhmm FROM good ORDER BY ts DESC, line_no DESC LIMIT 5
+"""
