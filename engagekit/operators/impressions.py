@@ -164,3 +164,31 @@ def article_engagement(shown: DataFrame) -> DataFrame:
         "first_seen",
         F.when(labelled, F.col("total_clicks") / F.col("total_impressions")).alias("ctr"),
     )
+
+
+def bad_token_kind(token: Column) -> Column:
+    """Why a labelled-split token was set aside.
+
+    ``missing_id`` (nothing before the last hyphen, as in ``-1``),
+    ``missing_label`` (ends in a hyphen, ``N5-``), ``bare_id`` (no hyphen,
+    ``N5``) or ``bad_label`` (a label other than 0 or 1, ``N5-2``, ``N5-x``).
+    """
+    return (
+        F.when(token.rlike("^-[^-]*$"), F.lit("missing_id"))
+        .when(token.endswith("-"), F.lit("missing_label"))
+        .when(~token.contains("-"), F.lit("bare_id"))
+        .otherwise(F.lit("bad_label"))
+    )
+
+
+def bad_token_counts(behaviors: DataFrame) -> DataFrame:
+    """Set-aside tokens per (split, kind): tokens and distinct impressions affected.
+
+    One aggregate over the narrow filter of bad tokens; the distinct count is
+    per (split, kind), a handful of groups, after map-side de-duplication.
+    """
+    bad = bad_tokens(behaviors).withColumn("kind", bad_token_kind(F.col("token")))
+    return bad.groupBy("split", "kind").agg(
+        F.count(F.lit(1)).cast("long").alias("tokens"),
+        F.countDistinct("impression_id").cast("long").alias("impressions"),
+    )

@@ -388,3 +388,27 @@ SELECT split, news_id, CAST(title_length * category_code AS BIGINT) AS length_x_
        CAST(has_question + has_exclamation + has_number + has_colon + has_quotes AS INTEGER) AS title_features_combined
 FROM coded
 """
+
+
+def bad_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Shown-list tokens set aside by ingestion, counted per split and kind of defect."""
+    return imp.bad_token_counts(table(spark, data_dir, "behaviors"))
+
+
+BAD_TOKEN_COUNTS_SQL = rf"""
+WITH b AS (
+  SELECT impression_id, any_value(split) AS split, any_value(impressions) AS impressions
+  FROM behaviors GROUP BY impression_id
+), tok AS (
+  SELECT impression_id, split, unnest(regexp_extract_all(coalesce(impressions, ''), '[^{_WS_SQL}]+')) AS token FROM b
+), bad AS (
+  SELECT impression_id, split,
+         CASE WHEN regexp_full_match(token, '-[^-]*') THEN 'missing_id'
+              WHEN ends_with(token, '-') THEN 'missing_label'
+              WHEN NOT contains(token, '-') THEN 'bare_id'
+              ELSE 'bad_label' END AS kind
+  FROM tok WHERE split IN ('train', 'val') AND NOT regexp_full_match(token, '(.+)-([01])')
+)
+SELECT split, kind, CAST(count(*) AS BIGINT) AS tokens, CAST(count(DISTINCT impression_id) AS BIGINT) AS impressions
+FROM bad GROUP BY split, kind
+"""

@@ -46,3 +46,24 @@ def test_impressions_are_conserved_and_partition_independent(spark, sf001):
     a = sorted(per_article.collect())
     b = sorted(imp.article_engagement(imp.explode_impressions(log.repartition(13))).collect())
     assert a == b
+
+
+def test_bad_token_counts_by_kind(spark):
+    from engagekit.operators.impressions import bad_token_counts
+    from engagekit.schemas import BEHAVIORS
+
+    # Made-up shown-lists with one token of each defect, and a repeated row.
+    rows = [
+        (1, "U1", None, None, "N1-1 -1 N5- N5 N5-2 N5-x a-b-0", "train"),
+        (1, "U1", None, None, "N1-1 -1 N5- N5 N5-2 N5-x a-b-0", "train"),
+        (2, "U2", None, None, "N5 N6", "test"),
+        (3, "U3", None, None, "N7-x", "val"),
+    ]
+    got = {(r.split, r.kind): (r.tokens, r.impressions) for r in bad_token_counts(spark.createDataFrame(rows, BEHAVIORS)).collect()}
+    assert got == {
+        ("train", "missing_id"): (1, 1),
+        ("train", "missing_label"): (1, 1),
+        ("train", "bare_id"): (1, 1),
+        ("train", "bad_label"): (2, 1),
+        ("val", "bad_label"): (1, 1),
+    }
