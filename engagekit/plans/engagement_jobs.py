@@ -16,11 +16,17 @@ from engagekit.sources import catalog
 
 
 def ingest_news(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Validate the catalogue and store one clean row per (split, news_id), partitioned by split."""
-    clean = catalog.ingest_news(table(spark, data_dir, "news"))
+    """Validate the catalogue and store one clean row per (split, news_id), partitioned by split.
+
+    Rows with an unknown split or a null or blank id are stored aside in
+    ``<path>/rejected``.
+    """
+    news = table(spark, data_dir, "news")
+    clean = catalog.ingest_news(news)
     path = new_output_path(spark, "news")
-    clean.write.mode("overwrite").partitionBy("split").parquet(path)
-    stored = spark.read.parquet(path)
+    clean.write.mode("overwrite").partitionBy("split").parquet(f"{path}/catalogue")
+    catalog.rejected_news(news).write.mode("overwrite").parquet(f"{path}/rejected")
+    stored = spark.read.parquet(f"{path}/catalogue")
     return stored.select(*[c for c in clean.columns])
 
 
@@ -41,8 +47,13 @@ def ingest_behaviors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def explode_impressions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One row per valid shown article with its click flag and parsed time."""
-    return imp.explode_impressions(table(spark, data_dir, "behaviors"))
+    """One row per valid shown article with its click flag and parsed time.
+
+    The invalid tokens are stored aside with their impression_id and pos.
+    """
+    behaviors = table(spark, data_dir, "behaviors")
+    imp.bad_tokens(behaviors).write.mode("overwrite").parquet(new_output_path(spark, "bad_tokens"))
+    return imp.explode_impressions(behaviors)
 
 
 def article_ctr(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -60,7 +71,8 @@ def article_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
 def build_engagement_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """The labelled per-article engagement table, written partitioned by split.
 
-    Each run writes a fresh table (a rerun replaces, never appends).
+    Each run writes a fresh table (a rerun replaces, never appends), with the
+    set-aside bad tokens and their counts beside it.
     """
     e = engagement(spark, data_dir)
     cols = [
@@ -68,8 +80,14 @@ def build_engagement_table(spark: SparkSession, data_dir: str) -> DataFrame:
         "total_impressions", "first_seen", "ctr", "high_engagement", "needs_rewrite",
     ]
     path = new_output_path(spark, "engagement_table")
-    e.table.select(*cols).write.mode("overwrite").partitionBy("split").parquet(path)
-    return spark.read.parquet(path).select(*cols)
+    e.table.select(*cols).write.mode("overwrite").partitionBy("split").parquet(f"{path}/table")
+    # Tokens that could not be read are stored aside with their counts per kind.
+    behaviors = table(spark, data_dir, "behaviors")
+    imp.bad_tokens(behaviors).write.mode("overwrite").parquet(f"{path}/bad_tokens")
+    spark.read.parquet(f"{path}/bad_tokens").withColumn("kind", imp.bad_token_kind(F.col("token"))).groupBy(
+        "split", "kind"
+    ).agg(F.count(F.lit(1)).alias("tokens")).write.mode("overwrite").json(f"{path}/bad_token_counts")
+    return spark.read.parquet(f"{path}/table").select(*cols)
 
 
 def engagement_labels(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from engagekit.operators import usage
 from engagekit.plans.common import table
@@ -20,11 +21,13 @@ def parse_usage_log(spark: SparkSession, data_dir: str) -> DataFrame:
 def usage_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Event counts by name and in total over the good lines of the log.
 
-    Malformed lines are stored aside (``<path>/quarantine``) and counted by
-    ``malformed_line_count``.
+    Malformed lines are stored aside (``<path>/quarantine``) with their count
+    (``<path>/quarantine_count``).
     """
     path = new_output_path(spark, "usage_report")
     usage_log.store_usage_log(table(spark, data_dir, "usage_log"), path)
+    quarantined = spark.read.parquet(f"{path}/quarantine")
+    quarantined.agg(F.count(F.lit(1)).alias("quarantined_lines")).write.mode("overwrite").json(f"{path}/quarantine_count")
     return usage.usage_counts(spark.read.parquet(f"{path}/events"))
 
 
