@@ -56,6 +56,42 @@ def with_model_features(rows: DataFrame, k: int = PCA_COMPONENTS) -> DataFrame:
     return out.withColumns(feat.interaction_columns(F.col("title_pca_0")))
 
 
+# Columns that carry the outcome (CTR and everything derived from it). They
+# are never model features: they are unknown when a headline is published.
+OUTCOME_COLUMNS = [
+    "ctr", "total_clicks", "total_impressions", "first_seen", "high_engagement", "needs_rewrite",
+    "ctr_gain_potential", "below_median_ctr",
+]
+
+
+def sanitize_features(df: DataFrame, cols: Sequence[str]) -> DataFrame:
+    """Feature columns as doubles: text that is not a number, NaN and null become 0; booleans 0/1."""
+    out = {}
+    for c in cols:
+        kind = df.schema[c].dataType.typeName()
+        if kind == "boolean":
+            value = F.col(c).cast("int").cast("double")
+        elif kind == "string":
+            value = F.expr(f"try_cast(`{c}` AS DOUBLE)")
+        else:
+            value = F.col(c).cast("double")
+        out[c] = F.coalesce(F.nanvl(value, F.lit(None).cast("double")), F.lit(0.0))
+    return df.withColumns(out)
+
+
+def select_features(df: DataFrame, wanted: Sequence[str]) -> tuple[list[str], list[str]]:
+    """(usable, absent): the wanted features present in ``df`` and not outcome columns, in order; and the absent ones."""
+    usable = [c for c in wanted if c in df.columns and c not in OUTCOME_COLUMNS]
+    absent = [c for c in wanted if c not in df.columns]
+    return usable, absent
+
+
+def align_features(df: DataFrame, order: Sequence[str]) -> DataFrame:
+    """Add each model feature missing from ``df`` as 0.0, so rows can be scored in the model's order."""
+    missing = {c: F.lit(0.0) for c in order if c not in df.columns}
+    return df.withColumns(missing) if missing else df
+
+
 # ---------------------------------------------------------------- rebalancing
 
 
@@ -172,7 +208,8 @@ class EngagementModel:
 
     def score(self, rows: DataFrame) -> DataFrame:
         """Add p, predicted, confidence and estimated_ctr to feature rows."""
-        with_arr = rows.withColumn("features", array_to_vector(_features_array(self.features)))
+        aligned = align_features(rows, self.features)
+        with_arr = aligned.withColumn("features", array_to_vector(_features_array(self.features)))
         scored = self.model.transform(with_arr)
         p = vector_to_array(F.col("probability")).getItem(1)
         out = scored.withColumn("p", p)
