@@ -265,7 +265,13 @@ cat AS (
     CAST(regexp_matches(t, '["'']') AS INTEGER) AS has_quotes,
     CAST(regexp_matches(t, '[-–—]') AS INTEGER) AS has_dash,
     {_ease_sql("t")} AS title_reading_ease,
-    {_ease_sql("a")} AS abstract_reading_ease
+    {_ease_sql("a")} AS abstract_reading_ease,
+    CASE WHEN length(t) > 0 THEN len(regexp_extract_all(t, '\p{{Lu}}')) / length(t) ELSE 0.0 END AS title_upper_ratio,
+    CAST(len(list_filter(regexp_extract_all(t, '[\p{{L}}\p{{N}}_]+'), lambda w: regexp_full_match(w, '[A-Z]{{2,}}')))
+         AS INTEGER) AS title_caps_words,
+    CASE WHEN len(regexp_extract_all(t, '[^{_WS_SQL}]+')) > 0
+         THEN (length(t) - len(regexp_extract_all(t, '[{_WS_SQL}]'))) / len(regexp_extract_all(t, '[^{_WS_SQL}]+'))
+         ELSE 0.0 END AS avg_word_length
   FROM txt
 ), feats2 AS (
   SELECT *,
@@ -430,3 +436,7 @@ WITH b AS (
 SELECT split, kind, CAST(count(*) AS BIGINT) AS tokens, CAST(count(DISTINCT impression_id) AS BIGINT) AS impressions
 FROM bad GROUP BY split, kind
 """
+
+WORD_SHAPE_SQL = f"""WITH {CATALOGUE_FEATURES_SQL.strip()}
+SELECT split, news_id, title_upper_ratio, title_caps_words, avg_word_length FROM feats2
+"""

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from engagekit.operators import insights as ins
 from engagekit.plans.common import article_features, train_features
+from engagekit.functions.text import WS
 from engagekit.plans.engagement_jobs import ENGAGEMENT_SQL
 
 
@@ -375,3 +376,67 @@ SELECT CAST(count(*) FILTER (WHERE high_engagement = 0) AS BIGINT) AS negatives,
             THEN count(*) FILTER (WHERE high_engagement = 0) / count(*) FILTER (WHERE high_engagement = 1) END AS pos_weight
 FROM eng WHERE split = 'train'
 """
+
+TOP_CORRELATIONS_SQL = f"""WITH {ENGAGEMENT_SQL.strip()},
+t AS (
+  SELECT *, editorial_readability_score + editorial_headline_score AS editorial_total_score
+  FROM eng WHERE split = 'train'
+), c AS (
+""" + "UNION ALL\n".join(
+    f"  SELECT '{f}' AS feature, {_pearson_sql(f, 'high_engagement')} AS correlation FROM t\n" for f in CORRELATED_FEATURES
+) + """)
+SELECT CAST(row_number() OVER (ORDER BY abs(correlation) DESC, feature ASC) AS INTEGER) AS rank, feature, correlation
+FROM c WHERE correlation IS NOT NULL ORDER BY rank LIMIT 10
+"""
+
+OPTIMAL_SPECS_SQL = f"""WITH ranges AS ({RANGE_PERFORMANCE_SQL.strip()}),
+best AS (
+  SELECT dimension, bin, mean_ctr, row_number() OVER (PARTITION BY dimension ORDER BY mean_ctr DESC, lo ASC) AS r
+  FROM ranges
+), defaults(dimension, default_bin) AS (VALUES ('words', '8-12'), ('length', '50-70'), ('ease', '50-70'))
+SELECT d.dimension, coalesce(b.bin, d.default_bin) AS bin, coalesce(b.mean_ctr, 0.04) AS mean_ctr,
+       b.bin IS NULL AS is_default
+FROM defaults d LEFT JOIN (SELECT * FROM best WHERE r = 1) b USING (dimension)
+"""
+
+CTR_BOX_STATS_SQL = f"""WITH {ENGAGEMENT_SQL.strip()},
+rows AS (
+  SELECT ctr, CASE WHEN title_word_count > 0 AND title_word_count <= 10 THEN '(0, 10]'
+                   WHEN title_word_count > 10 AND title_word_count <= 20 THEN '(10, 20]'
+                   WHEN title_word_count > 20 AND title_word_count <= 30 THEN '(20, 30]'
+                   WHEN title_word_count > 30 AND title_word_count <= 40 THEN '(30, 40]'
+                   WHEN title_word_count > 40 AND title_word_count <= 50 THEN '(40, 50]' END AS bin
+  FROM eng WHERE split = 'train' AND ctr IS NOT NULL
+), q AS (
+  SELECT bin, quantile_cont(ctr, 0.25) AS q1, quantile_cont(ctr, 0.5) AS median, quantile_cont(ctr, 0.75) AS q3
+  FROM rows WHERE bin IS NOT NULL GROUP BY bin
+), f AS (SELECT *, q1 - 1.5 * (q3 - q1) AS lo, q3 + 1.5 * (q3 - q1) AS hi FROM q)
+SELECT bin, q1, median, q3, min(ctr) FILTER (WHERE ctr >= lo) AS whisker_low,
+       max(ctr) FILTER (WHERE ctr <= hi) AS whisker_high,
+       CAST(count(*) FILTER (WHERE ctr < lo OR ctr > hi) AS BIGINT) AS outliers, CAST(count(*) AS BIGINT) AS count
+FROM rows JOIN f USING (bin) GROUP BY bin, q1, median, q3
+"""
+
+_HIGH_ROWS_SQL = f"""{ENGAGEMENT_SQL.strip()},
+train AS (SELECT * FROM eng WHERE split = 'train'),
+cut AS (SELECT quantile_cont(ctr, 0.9) AS cutoff FROM train),
+high AS (SELECT train.* FROM train, cut WHERE ctr >= cutoff),
+best AS (SELECT list(title ORDER BY ctr DESC, news_id ASC)[1:10] AS top_titles FROM high)"""
+
+HIGH_PERFORMERS_SQL = f"""WITH {_HIGH_ROWS_SQL}
+SELECT any_value(cutoff) AS cutoff, CAST(count(*) AS BIGINT) AS count, avg(ctr) AS mean_ctr,
+       quantile_cont(title_word_count, 0.5) AS median_words, quantile_cont(title_length, 0.5) AS median_length,
+       avg(title_reading_ease) AS mean_ease, avg(has_question) AS question_rate, avg(has_number) AS number_rate,
+       avg(has_colon) AS colon_rate, any_value(top_titles) AS top_titles
+FROM high, cut, best
+"""
+
+PROVEN_STARTERS_SQL = f"""WITH {_HIGH_ROWS_SQL},
+firsts AS (
+  SELECT regexp_replace(lower(regexp_extract(coalesce(title, ''), '^[{WS}]*([^{WS}]+)', 1)),
+                        '^[.,!?";]+|[.,!?";]+$', '', 'g') AS starter
+  FROM (SELECT unnest(top_titles) AS title FROM best)
+)
+SELECT starter, CAST(count(*) AS BIGINT) AS n FROM firsts
+WHERE regexp_full_match(starter, '\\p{{L}}+') AND length(starter) > 2 GROUP BY starter
+"""
