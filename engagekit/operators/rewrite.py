@@ -10,11 +10,12 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from engagekit.functions import text as X
 from engagekit.functions.scoring import stand_in_ctr
+from engagekit.operators.ordering import running_totals
 
 # User-facing categories mapped to the model's categories; anything else is news.
 CATEGORY_MAP = {
@@ -107,17 +108,26 @@ def optimize_headlines(batch: DataFrame, scorer: Scorer = stand_in_ctr) -> DataF
 
 
 def rank_headlines(batch: DataFrame, scorer: Scorer = stand_in_ctr) -> DataFrame:
-    """Rank usable headlines within each upload of 2+ of them; winner and runner-up."""
+    """Rank usable headlines within each upload of 2+ of them; winner and runner-up.
+
+    rank = (rows of the upload with a higher score) + (place among the rows
+    with the same score, by line_no).  Both terms are bucketed running totals
+    (``operators.ordering``), so an upload, or one score within it, holding a
+    third of all rows is still ranked by many tasks.
+    """
     usable = batch.where(F.col("usable")).select(
         "upload_id", "line_no", scorer(X.trim_ws(F.col("headline"))).alias("est_ctr")
     )
-    per_upload = Window.partitionBy("upload_id")
-    ordered = per_upload.orderBy(F.desc("est_ctr"), F.asc("line_no"))
-    ranked = usable.withColumn("_n", F.count(F.lit(1)).over(per_upload)).withColumn(
-        "rank", F.row_number().over(ordered).cast("int")
+    per_score = usable.groupBy("upload_id", "est_ctr").agg(F.count(F.lit(1)).alias("_n"))
+    above = running_totals(per_score, "est_ctr", ["_n"], ["upload_id"], descending=True).select(
+        "upload_id", "est_ctr", (F.col("cum__n") - F.col("_n")).alias("_above"), F.col("tot__n").alias("_size")
+    )
+    within = running_totals(usable.withColumn("_one", F.lit(1)), "line_no", ["_one"], ["upload_id", "est_ctr"])
+    ranked = within.join(above, ["upload_id", "est_ctr"]).withColumn(
+        "rank", (F.col("_above") + F.col("cum__one")).cast("int")
     )
     role = F.when(F.col("rank") == 1, "winner").when(F.col("rank") == 2, "runner_up")
-    return ranked.where(F.col("_n") >= 2).select("upload_id", "line_no", "est_ctr", "rank", role.alias("role"))
+    return ranked.where(F.col("_size") >= 2).select("upload_id", "line_no", "est_ctr", "rank", role.alias("role"))
 
 
 def change_verdict(results: DataFrame) -> DataFrame:

@@ -428,3 +428,88 @@ SELECT split, news_id,
             ELSE 'lifestyle' END AS persona
 FROM s
 """
+
+
+def _score_sql(x: str) -> str:
+    """The stand-in scorer's estimated CTR of the SQL text expression ``x``."""
+    words = "len(regexp_extract_all(" + x + ", '[^" + X.WS + "]+'))"
+    points = (
+        f"(100 + 400 * CAST(contains({x}, ':') AS INTEGER) + 100 * CAST(regexp_matches({x}, '\\p{{Nd}}') AS INTEGER)"
+        f" + 50 * CAST(contains({x}, '?') AS INTEGER) + 10 * least({words}, 20))"
+    )
+    return f"greatest(0.01, 0.1 * (CAST({points} AS DOUBLE) / 1000.0))"
+
+
+def _first_words_sql(x: str, n: int) -> str:
+    return "array_to_string(list_slice(regexp_extract_all(" + x + ", '[^" + X.WS + "]+'), 1, " + str(n) + "), ' ')"
+
+
+# The optimised batch ``opt``: one row per usable uploaded headline.
+OPTIMIZED_BATCH_SQL = f"""
+usable AS (
+  SELECT upload_id, line_no, {_trim_sql("headline")} AS h, coalesce(category, 'news') AS category_in
+  FROM headline_batch WHERE headline IS NOT NULL AND {_trim_sql("headline")} <> ''
+), cands AS (
+  SELECT upload_id, line_no, h, category_in, c.pos, c.text
+  FROM usable, LATERAL (
+    SELECT * FROM (VALUES (0, h), (1, 'Update: ' || h), (2, h || '?'), (3, {_first_words_sql("h", 8)}),
+                          (4, '5 facts: ' || {_first_words_sql("h", 6)})) v(pos, text)
+  ) c
+  WHERE c.pos = 0 OR c.text <> h
+), scored AS (
+  SELECT *, {_score_sql("text")} AS s FROM cands
+), best AS (
+  SELECT upload_id, line_no, arg_max(text, s * 10 - pos * 0.0000001) AS best_headline, max(s) AS best_ctr
+  FROM scored GROUP BY upload_id, line_no
+), opt AS (
+  SELECT u.upload_id, u.line_no, u.h AS headline,
+         CASE WHEN category_in IN ('news', 'sports', 'health', 'lifestyle', 'entertainment', 'travel') THEN category_in
+              WHEN category_in = 'business' THEN 'finance' WHEN category_in = 'food' THEN 'foodanddrink'
+              WHEN category_in = 'culture' THEN 'entertainment' ELSE 'news' END AS category,
+         b.best_headline, {_score_sql("u.h")} AS original_ctr, b.best_ctr,
+         (b.best_ctr - {_score_sql("u.h")}) / {_score_sql("u.h")} * 100.0 AS change_percent
+  FROM usable u JOIN best b USING (upload_id, line_no)
+)"""
+
+OPTIMIZE_HEADLINE_BATCH_SQL = f"""WITH {OPTIMIZED_BATCH_SQL.strip()}
+SELECT upload_id, line_no, headline, category, best_headline, original_ctr, best_ctr, change_percent FROM opt
+"""
+
+BATCH_SUMMARY_SQL = f"""WITH {OPTIMIZED_BATCH_SQL.strip()}
+SELECT upload_id, CAST(count(*) AS BIGINT) AS n, CAST(count(*) FILTER (WHERE change_percent > 0) AS BIGINT) AS improved,
+       avg(change_percent) AS mean_change, max(change_percent) AS best_change
+FROM opt GROUP BY upload_id
+"""
+
+_WORD_SET_SQL = "list_distinct(regexp_extract_all(lower({x}), '[^" + X.WS + "]+'))"
+
+CHANGE_VERDICT_SQL = f"""WITH {OPTIMIZED_BATCH_SQL.strip()},
+j AS (
+  SELECT *, {_WORD_SET_SQL.replace("{x}", "headline")} AS a, {_WORD_SET_SQL.replace("{x}", "best_headline")} AS b FROM opt
+), v AS (
+  SELECT *, best_headline <> headline AS changed,
+         coalesce(CASE WHEN len(list_distinct(list_concat(a, b))) > 0
+                       THEN len(list_intersect(a, b)) / len(list_distinct(list_concat(a, b))) END, 1.0) AS sim
+  FROM j
+)
+SELECT upload_id, line_no,
+       CASE WHEN changed AND change_percent > 1 AND sim < 0.8 THEN 'optimized' WHEN changed THEN 'alternative'
+            ELSE 'current' END AS verdict,
+       CASE WHEN change_percent > 5 THEN 'excellent' WHEN change_percent > 2 THEN 'good'
+            WHEN change_percent > 0.5 THEN 'modest' WHEN change_percent > -0.5 THEN 'neutral' ELSE 'worse' END AS tier
+FROM v
+"""
+
+RANK_HEADLINES_SQL = f"""
+WITH usable AS (
+  SELECT upload_id, line_no, {_score_sql(_trim_sql("headline"))} AS est_ctr
+  FROM headline_batch WHERE headline IS NOT NULL AND {_trim_sql("headline")} <> ''
+), r AS (
+  SELECT *, count(*) OVER (PARTITION BY upload_id) AS n,
+         CAST(row_number() OVER (PARTITION BY upload_id ORDER BY est_ctr DESC, line_no ASC) AS INTEGER) AS rank
+  FROM usable
+)
+SELECT upload_id, line_no, est_ctr, rank,
+       CASE WHEN rank = 1 THEN 'winner' WHEN rank = 2 THEN 'runner_up' END AS role
+FROM r WHERE n >= 2
+"""

@@ -49,3 +49,23 @@ def test_rewrite_quality_formula(spark):
 
     assert row.quality == pytest.approx(0.4 * 0.6 + 0.3 * clip(d_ease / 20) + 0.3 * clip(gain * 100))
     assert empty.sim == 0.5 and empty.quality == 0.5
+
+
+def test_rank_headlines_with_a_hot_upload(spark):
+    from engagekit.sources.uploads import read_headline_batch
+
+    # Made-up uploads: upload 1 holds most lines, many with equal scores; upload 3 has one line.
+    rows = [(1, i, ["Short one", "A: colon", "Nine 9 digits here", "  "][i % 4], None) for i in range(1, 200)]
+    rows += [(2, 1, "Why?", "news"), (2, 2, "Plain", "news"), (3, 1, "Alone", None)]
+    batch = read_headline_batch(spark.createDataFrame(rows, "upload_id long, line_no int, headline string, category string"))
+    got = {(r.upload_id, r.line_no): (r.rank, r.role) for r in rw.rank_headlines(batch).collect()}
+    scored = {(r.upload_id, r.line_no): r.s for r in batch.where("usable").select(
+        "upload_id", "line_no", rw.stand_in_ctr(X.trim_ws(F.col("headline"))).alias("s")).collect()}
+    want = {}
+    for upload in {u for u, _ in scored}:
+        lines = sorted(((-s, ln) for (u, ln), s in scored.items() if u == upload))
+        if len(lines) < 2:
+            continue
+        for rank, (_, ln) in enumerate(lines, start=1):
+            want[(upload, ln)] = (rank, {1: "winner", 2: "runner_up"}.get(rank))
+    assert got == want
