@@ -224,7 +224,7 @@ FROM (SELECT split, news_id, any_value(title) AS title FROM news
 _WS_SQL = WS
 
 
-def _ease_sql(text: str) -> str:
+def ease_sql(text: str) -> str:
     """Flesch reading ease of a non-null text expression, with list lambdas."""
     words = f"list_filter(regexp_extract_all({text}, '[^{_WS_SQL}]+'), lambda w: regexp_matches(w, '[\\p{{L}}\\p{{Nd}}]'))"
     sentences = (
@@ -264,8 +264,8 @@ cat AS (
     CAST(contains(t, ':') AS INTEGER) AS has_colon,
     CAST(regexp_matches(t, '["'']') AS INTEGER) AS has_quotes,
     CAST(regexp_matches(t, '[-–—]') AS INTEGER) AS has_dash,
-    {_ease_sql("t")} AS title_reading_ease,
-    {_ease_sql("a")} AS abstract_reading_ease,
+    {ease_sql("t")} AS title_reading_ease,
+    {ease_sql("a")} AS abstract_reading_ease,
     CASE WHEN length(t) > 0 THEN len(regexp_extract_all(t, '\p{{Lu}}')) / length(t) ELSE 0.0 END AS title_upper_ratio,
     CAST(len(list_filter(regexp_extract_all(t, '[\p{{L}}\p{{N}}_]+'), lambda w: regexp_full_match(w, '[A-Z]{{2,}}')))
          AS INTEGER) AS title_caps_words,

@@ -13,6 +13,7 @@ from engagekit.functions.scoring import stand_in_ctr
 from engagekit.operators import insights as ins
 from engagekit.operators import rewrite as rw
 from engagekit.plans.common import engagement, table, train_features
+from engagekit.plans.engagement_jobs import ease_sql
 from engagekit.session import new_output_path
 from engagekit.sources import catalog
 from engagekit.sources.uploads import read_headline_batch as _read_batch
@@ -513,3 +514,70 @@ SELECT upload_id, line_no, est_ctr, rank,
        CASE WHEN rank = 1 THEN 'winner' WHEN rank = 2 THEN 'runner_up' END AS role
 FROM r WHERE n >= 2
 """
+
+_ORIGINALS_SQL = """
+originals AS (
+  SELECT news_id, arg_min(nullif(title, ''), CASE split WHEN 'train' THEN 0 WHEN 'val' THEN 1 ELSE 2 END) AS original
+  FROM news WHERE split IN ('train', 'val', 'test') AND trim(news_id) <> '' GROUP BY news_id
+)"""
+
+BEST_CANDIDATE_SQL = f"""WITH {CLEANED_SQL.strip()}, {_ORIGINALS_SQL.strip()},
+req AS (
+  SELECT c.request_id, coalesce(o.original, '') AS original FROM cleaned c LEFT JOIN originals o USING (news_id)
+), options AS (
+  SELECT request_id, 0 AS pos, original AS text FROM req
+  UNION ALL
+  SELECT k.request_id, k.pos, k.candidate FROM cands k JOIN req r USING (request_id) WHERE k.candidate <> r.original
+), scored AS (
+  SELECT *, {_score_sql("text")} AS s, row_number() OVER (PARTITION BY request_id ORDER BY {_score_sql("text")} DESC, pos) AS r
+  FROM options
+)
+SELECT b.request_id, CAST(b.pos AS INTEGER) AS best_pos, b.text AS best, {_score_sql("q.original")} AS original_ctr,
+       b.s AS best_ctr, b.s - {_score_sql("q.original")} AS gain,
+       (b.s - {_score_sql("q.original")}) / {_score_sql("q.original")} * 100.0 AS gain_percent
+FROM scored b JOIN req q USING (request_id) WHERE b.r = 1
+"""
+
+
+def _words_sql(x: str) -> str:
+    return "regexp_extract_all(" + x + ", '[^" + X.WS + "]+')"
+
+
+REWRITE_QUALITY_SQL = f"""WITH {CLEANED_SQL.strip()}, {_ORIGINALS_SQL.strip()},
+pairs AS (
+  SELECT k.request_id, k.pos, coalesce(o.original, '') AS o, k.candidate AS c
+  FROM cands k JOIN cleaned USING (request_id) LEFT JOIN originals o ON o.news_id = cleaned.news_id
+  UNION ALL
+  SELECT c.request_id, 0, coalesce(o.original, ''), o.original
+  FROM cleaned c LEFT JOIN originals o USING (news_id) WHERE len(c.l) = 0
+), m AS (
+  SELECT request_id, pos, len({_words_sql("o")}) AS ow, len({_words_sql("coalesce(c, '')")}) AS cw,
+         len(list_intersect(list_distinct({_words_sql("lower(o)")}), list_distinct({_words_sql("lower(coalesce(c, ''))")})))
+           AS shared,
+         {ease_sql("coalesce(c, '')")} - {ease_sql("o")} AS d_ease
+  FROM pairs
+), g AS (
+  SELECT *, CASE WHEN ow = 0 AND cw = 0 THEN 0.5 ELSE shared / greatest(ow, cw) END AS sim,
+         greatest(0.0, d_ease / 100.0 * 0.01 - abs(cw - ow) * 0.002) AS gain
+  FROM m
+)
+SELECT request_id, CAST(pos AS INTEGER) AS pos, CAST(sim AS DOUBLE) AS sim, d_ease, gain,
+       CASE WHEN ow = 0 AND cw = 0 THEN 0.5
+            ELSE 0.4 * least(1.0, sim) + 0.3 * least(1.0, greatest(0.0, d_ease / 20.0))
+                 + 0.3 * least(1.0, greatest(0.0, gain * 100.0)) END AS quality
+FROM g
+"""
+
+HEADLINE_TIPS_SQL = f"""WITH {OPTIMIZED_BATCH_SQL.strip()}
+SELECT upload_id, line_no,
+       CASE WHEN change_percent >= 2 THEN CAST([] AS VARCHAR[])
+            ELSE list_slice(list_filter([
+              CASE WHEN NOT regexp_matches(headline, '\\p{{Nd}}') THEN 'add_number' END,
+              CASE WHEN NOT contains(headline, '?') THEN 'add_question' END,
+              CASE WHEN length(headline) > 75 THEN 'shorten' END,
+              CASE WHEN len({_words_sql("headline")}) < 6 OR len({_words_sql("headline")}) > 15 THEN 'word_count' END,
+              CASE WHEN {ease_sql("headline")} < 50 THEN 'simplify' END,
+              CASE WHEN original_ctr < 0.03 THEN 'hook' END,
+              CASE WHEN original_ctr < 0.03 THEN 'emotion' END], lambda t: t IS NOT NULL), 1, 3) END AS tips
+FROM opt
+"""
