@@ -13,7 +13,7 @@ from engagekit.functions.scoring import stand_in_ctr
 from engagekit.operators import insights as ins
 from engagekit.operators import rewrite as rw
 from engagekit.plans.common import engagement, table, train_features
-from engagekit.plans.engagement_jobs import ease_sql
+from engagekit.plans.engagement_jobs import ENGAGEMENT_SQL, ease_sql
 from engagekit.session import new_output_path
 from engagekit.sources import catalog
 from engagekit.sources.uploads import read_headline_batch as _read_batch
@@ -581,3 +581,25 @@ SELECT upload_id, line_no,
               CASE WHEN original_ctr < 0.03 THEN 'emotion' END], lambda t: t IS NOT NULL), 1, 3) END AS tips
 FROM opt
 """
+
+MEANINGFUL_REWRITES_SQL = f"""WITH {ENGAGEMENT_SQL.strip()},
+base AS (SELECT avg(ctr) AS baseline FROM eng WHERE split = 'train'),
+{CLEANED_SQL.strip()}, {_ORIGINALS_SQL.strip()},
+req AS (
+  SELECT c.request_id, coalesce(o.original, '') AS original FROM cleaned c LEFT JOIN originals o USING (news_id)
+), sets AS (
+  SELECT k.request_id, k.pos, k.candidate, r.original, {_score_sql("k.candidate")} AS s,
+         {_WORD_SET_SQL.replace("{x}", "r.original")} AS a, {_WORD_SET_SQL.replace("{x}", "k.candidate")} AS b
+  FROM cands k JOIN req r USING (request_id)
+), kept AS (
+  SELECT request_id, pos, candidate, s,
+         row_number() OVER (PARTITION BY request_id ORDER BY s DESC, pos) AS r
+  FROM sets, base
+  WHERE candidate <> original AND s >= baseline + 0.02
+    AND coalesce(CASE WHEN len(list_distinct(list_concat(a, b))) > 0
+                      THEN len(list_intersect(a, b)) / len(list_distinct(list_concat(a, b))) END, 1.0) <= 0.7
+)
+SELECT q.request_id, CAST(coalesce(k.pos, 0) AS INTEGER) AS pos, coalesce(k.candidate, q.original) AS chosen,
+       coalesce(k.s, {_score_sql("q.original")}) AS est_ctr
+FROM req q LEFT JOIN kept k ON k.request_id = q.request_id AND k.r = 1
+"""
