@@ -392,7 +392,7 @@ SELECT request_id, CAST(pos AS INTEGER) AS pos, candidate FROM cands
 
 ASSIGN_STRATEGIES_SQL = f"""WITH {CLEANED_SQL.strip()},
 originals AS (
-  SELECT news_id, arg_min(nullif(title, ''), CASE split WHEN 'train' THEN 0 WHEN 'val' THEN 1 ELSE 2 END) AS original
+  SELECT news_id, arg_min_null(nullif(title, ''), CASE split WHEN 'train' THEN 0 WHEN 'val' THEN 1 ELSE 2 END) AS original
   FROM news WHERE split IN ('train', 'val', 'test') AND trim(news_id) <> '' GROUP BY news_id
 )
 SELECT request_id, CAST(pos AS INTEGER) AS pos, candidate,
@@ -517,7 +517,7 @@ FROM r WHERE n >= 2
 
 _ORIGINALS_SQL = """
 originals AS (
-  SELECT news_id, arg_min(nullif(title, ''), CASE split WHEN 'train' THEN 0 WHEN 'val' THEN 1 ELSE 2 END) AS original
+  SELECT news_id, arg_min_null(nullif(title, ''), CASE split WHEN 'train' THEN 0 WHEN 'val' THEN 1 ELSE 2 END) AS original
   FROM news WHERE split IN ('train', 'val', 'test') AND trim(news_id) <> '' GROUP BY news_id
 )"""
 
@@ -603,3 +603,84 @@ SELECT q.request_id, CAST(coalesce(k.pos, 0) AS INTEGER) AS pos, coalesce(k.cand
        coalesce(k.s, {_score_sql("q.original")}) AS est_ctr
 FROM req q LEFT JOIN kept k ON k.request_id = q.request_id AND k.r = 1
 """
+
+# Changed candidates (pos >= 1, differing from the original) with quality and model gain.
+REWRITE_ROWS_SQL = f"""
+{CLEANED_SQL.strip()}, {_ORIGINALS_SQL.strip()},
+pairs1 AS (
+  SELECT k.request_id, cleaned.news_id, k.pos, o.original, coalesce(o.original, '') AS o, k.candidate AS c,
+         ['comprehensive', 'engagement', 'readability', 'structure'][k.pos] AS strategy
+  FROM cands k JOIN cleaned USING (request_id) LEFT JOIN originals o ON o.news_id = cleaned.news_id
+  WHERE k.candidate IS DISTINCT FROM o.original
+), m1 AS (
+  SELECT *, len({_words_sql("o")}) AS ow, len({_words_sql("c")}) AS cw,
+         len(list_intersect(list_distinct({_words_sql("lower(o)")}), list_distinct({_words_sql("lower(c)")}))) AS shared,
+         {ease_sql("c")} - {ease_sql("o")} AS d_ease,
+         {_score_sql("c")} - {_score_sql("o")} AS model_gain
+  FROM pairs1
+), g1 AS (
+  SELECT *, CASE WHEN ow = 0 AND cw = 0 THEN 0.5 ELSE shared / greatest(ow, cw) END AS sim,
+         greatest(0.0, d_ease / 100.0 * 0.01 - abs(cw - ow) * 0.002) AS gain
+  FROM m1
+), rewrites AS (
+  SELECT *, CASE WHEN ow = 0 AND cw = 0 THEN 0.5
+                 ELSE 0.4 * least(1.0, sim) + 0.3 * least(1.0, greatest(0.0, d_ease / 20.0))
+                      + 0.3 * least(1.0, greatest(0.0, gain * 100.0)) END AS quality
+  FROM g1
+)"""
+
+REWRITE_SUMMARY_SQL = f"""WITH {REWRITE_ROWS_SQL.strip()},
+top AS (SELECT strategy FROM rewrites ORDER BY model_gain DESC, request_id ASC, pos ASC LIMIT 1)
+SELECT CAST(count(*) AS BIGINT) AS n, CAST(count(DISTINCT request_id) AS BIGINT) AS originals,
+       CAST(count(DISTINCT strategy) AS BIGINT) AS strategies, avg(quality) AS mean_quality, avg(d_ease) AS mean_d_ease,
+       avg(gain) AS mean_gain, avg(model_gain) AS mean_model_gain, avg(CAST(sim >= 0.85 AS DOUBLE)) AS similar_share,
+       CAST(count(*) FILTER (WHERE model_gain > 0) AS BIGINT) AS gains,
+       CAST(count(*) FILTER (WHERE model_gain < 0) AS BIGINT) AS losses, max(model_gain) AS best_gain,
+       (SELECT strategy FROM top) AS best_strategy
+FROM rewrites
+"""
+
+STRATEGY_PERFORMANCE_SQL = f"""WITH {REWRITE_ROWS_SQL.strip()}
+SELECT strategy, CAST(count(*) AS BIGINT) AS n, avg(quality) AS mean_quality, avg(d_ease) AS mean_d_ease,
+       avg(model_gain) AS mean_model_gain
+FROM rewrites GROUP BY strategy
+"""
+
+TOP_REWRITES_SQL = f"""WITH {REWRITE_ROWS_SQL.strip()},
+top AS (SELECT * FROM rewrites ORDER BY model_gain DESC, request_id ASC, pos ASC LIMIT 2)
+SELECT CAST(row_number() OVER (ORDER BY model_gain DESC, request_id ASC, pos ASC) AS INTEGER) AS rank, request_id,
+       strategy, coalesce(original, 'Unknown') AS original, c AS candidate, model_gain
+FROM top
+"""
+
+VARIANT_ROWS_SQL = f"""WITH {ENGAGEMENT_SQL.strip()}, {REWRITE_ROWS_SQL.strip()},
+latest AS (SELECT news_id, strategy, arg_max(c, request_id) AS title FROM rewrites GROUP BY news_id, strategy),
+inherited AS (
+  SELECT news_id, arg_min_null(abstract, CASE split WHEN 'train' THEN 0 WHEN 'val' THEN 1 ELSE 2 END) AS abstract,
+         arg_min_null(ctr, CASE split WHEN 'train' THEN 0 WHEN 'val' THEN 1 ELSE 2 END) AS ctr,
+         arg_min_null(high_engagement, CASE split WHEN 'train' THEN 0 WHEN 'val' THEN 1 ELSE 2 END) AS high_engagement
+  FROM eng GROUP BY news_id
+)
+SELECT l.news_id || '_rewrite_' || l.strategy AS news_id, 'rewrite_variant' AS dataset, l.title, i.abstract, i.ctr,
+       i.high_engagement
+FROM latest l LEFT JOIN inherited i USING (news_id)
+"""
+
+OPTIMIZE_WORST_SQL = f"""WITH {ENGAGEMENT_SQL.strip()},
+worst AS (SELECT news_id FROM eng WHERE split = 'train' ORDER BY ctr ASC, news_id ASC LIMIT 10),
+{CLEANED_SQL.strip()}, {_ORIGINALS_SQL.strip()},
+req AS (
+  SELECT c.request_id, c.news_id, coalesce(o.original, '') AS original
+  FROM cleaned c JOIN candidate_responses r USING (request_id) LEFT JOIN originals o ON o.news_id = c.news_id
+  WHERE r.layer = 1 AND c.news_id IN (SELECT news_id FROM worst)
+), options AS (
+  SELECT request_id, 0 AS pos, original AS text FROM req
+  UNION ALL
+  SELECT k.request_id, k.pos, k.candidate FROM cands k JOIN req r USING (request_id) WHERE k.candidate <> r.original
+), scored AS (
+  SELECT *, {_score_sql("text")} AS s, row_number() OVER (PARTITION BY request_id ORDER BY {_score_sql("text")} DESC, pos) AS r
+  FROM options
+)
+SELECT q.news_id, b.request_id, b.text AS best, {_score_sql("q.original")} AS original_ctr, b.s AS best_ctr
+FROM scored b JOIN req q USING (request_id) WHERE b.r = 1
+"""
