@@ -103,7 +103,7 @@ def lexical_encoder(dim: int = 64) -> Encoder:
 
     The vectors are lexical, not semantic: titles sharing words are close.
     Input has a ``title`` column; output adds ``vector`` (array<float>).  A
-    model-backed encoder with the same contract can be plugged in instead
+    model-backed encoder with the same interface can be plugged in instead
     (for example a ``predict_batch_udf`` over a sentence encoder).
     """
 
