@@ -214,8 +214,6 @@ FROM (SELECT split, news_id, any_value(title) AS title FROM news
 """
 
 
-# ---------------------------------------------------------------- SQL restatements (DuckDB)
-#
 # The same results written as plain SQL over the raw tables, used by the tests
 # to check the Spark plans.  They share two CTE chains: the catalogue with its
 # text features, and the labelled engagement table.
