@@ -16,6 +16,7 @@ from engagekit.plans.common import engagement, table, train_features
 from engagekit.plans.engagement_jobs import ENGAGEMENT_SQL, ease_sql
 from engagekit.session import new_output_path
 from engagekit.sources import catalog
+from engagekit.sources.csv_files import read_csv, write_csv
 from engagekit.sources.uploads import read_headline_batch as _read_batch
 
 
@@ -42,7 +43,7 @@ def optimize_headline_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     results = _batch_results(spark, data_dir)
     base = new_output_path(spark, "batch_results")
-    rw.format_results(results).write.mode("overwrite").option("header", True).csv(f"{base}/csv")
+    write_csv(rw.format_results(results), f"{base}/csv")
     events = rw.batch_summary(results).select(
         F.to_json(
             F.struct(
@@ -62,9 +63,9 @@ def export_results_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Batch results formatted for export, written as CSV with a header and read back."""
     formatted = rw.format_results(_batch_results(spark, data_dir))
     path = new_output_path(spark, "results_csv")
-    formatted.write.mode("overwrite").option("header", True).csv(path)
+    write_csv(formatted, path)
     schema = "upload_id bigint, line_no int, headline string, best_headline string, original_pct string, best_pct string, change string"
-    return spark.read.schema(schema).option("header", True).option("multiLine", True).option("escape", '"').csv(path)
+    return read_csv(spark, path, schema)
 
 
 def rank_headlines(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -69,3 +69,19 @@ def test_rank_headlines_with_a_hot_upload(spark):
         for rank, (_, ln) in enumerate(lines, start=1):
             want[(upload, ln)] = (rank, {1: "winner", 2: "runner_up"}.get(rank))
     assert got == want
+
+
+def test_results_csv_round_trip_keeps_quotes_commas_and_line_breaks(spark, tmp_path):
+    from engagekit.sources.csv_files import read_csv, write_csv
+    from engagekit.sources.uploads import read_headline_batch
+
+    # Made-up uploaded headlines with a quote, a comma, a line break and a backslash.
+    rows = [(1, 1, 'He said "no", then left', "news"), (1, 2, "Line one\nline two, with comma", None),
+            (1, 3, "Back\\slash 'quote'", "sports")]
+    batch = read_headline_batch(spark.createDataFrame(rows, "upload_id long, line_no int, headline string, category string"))
+    formatted = rw.format_results(rw.optimize_headlines(batch))
+    path = str(tmp_path / "results")
+    write_csv(formatted, path)
+    schema = "upload_id bigint, line_no int, headline string, best_headline string, original_pct string, best_pct string, change string"
+    back = read_csv(spark, path, schema)
+    assert sorted(map(tuple, back.collect())) == sorted(map(tuple, formatted.collect()))
