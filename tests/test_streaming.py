@@ -53,3 +53,21 @@ def test_usage_stream_resumes_from_its_checkpoint(spark, tmp_path):
     want = usage_counts(parse_usage_log(spark.read.schema(USAGE_LOG).parquet(source)))
     ok, diff = same_rows(got.select("event", "is_total", "n").collect(), want.select("event", "is_total", "n").collect())
     assert ok, diff
+
+
+def test_article_ctr_stream_restart_counts_nothing_twice(spark, tmp_path):
+    source = str(tmp_path / "behaviors")
+    sink, ckpt = str(tmp_path / "sink"), str(tmp_path / "ckpt")
+    for rows in BEHAVIOR_FILES[:2]:
+        spark.createDataFrame(rows, BEHAVIORS).coalesce(1).write.mode("append").parquet(source)
+    run_article_ctr_stream(spark, source, sink, ckpt)
+    # After the stop, the third file arrives; it re-delivers impression 2 from the first file.
+    spark.createDataFrame(BEHAVIOR_FILES[2], BEHAVIORS).coalesce(1).write.mode("append").parquet(source)
+    got = run_article_ctr_stream(spark, source, sink, ckpt)
+    everything = spark.read.schema(BEHAVIORS).parquet(source)
+    want = imp.article_engagement(imp.explode_impressions(everything))
+    cols = ["split", "news_id", "total_clicks", "total_impressions", "first_seen", "ctr"]
+    ok, diff = same_rows(got.select(*cols).collect(), want.select(*cols).collect())
+    assert ok, diff
+    n2 = [r for r in got.collect() if r.split == "train" and r.news_id == "N2"][0]
+    assert n2.total_impressions == 2 and n2.total_clicks == 1
