@@ -71,3 +71,17 @@ WITH p AS (
 )
 SELECT line_no, ts, event, strftime(ts, '%H:%M') AS hhmm FROM good ORDER BY ts DESC, line_no DESC LIMIT 5
 """
+
+PARSE_USAGE_LOG_SQL = r"""
+WITH p AS (
+  SELECT line_no, line, try_cast(line AS JSON) AS j FROM usage_log
+)
+SELECT line_no, try_cast(json_extract_string(j, '$.timestamp') AS TIMESTAMP) AS ts,
+       json_extract_string(j, '$.event') AS event,
+       CASE WHEN json_type(j, '$.data') = 'OBJECT' THEN CAST(json_extract(j, '$.data') AS MAP(VARCHAR, VARCHAR)) END AS data
+FROM p
+WHERE j IS NOT NULL AND json_type(j) = 'OBJECT'
+  AND json_type(j, '$.timestamp') = 'VARCHAR'
+  AND try_cast(json_extract_string(j, '$.timestamp') AS TIMESTAMP) IS NOT NULL
+  AND NOT starts_with(trim(line), '{''')
+"""
