@@ -15,20 +15,20 @@ def parse_usage_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """Parse the log, store good events and quarantined lines (append), return the events."""
     path = new_output_path(spark, "usage_log")
     usage_log.store_usage_log(table(spark, data_dir, "usage_log"), path)
-    return spark.read.parquet(f"{path}/events").select("line_no", "ts", "event", "data")
+    return usage_log.stored_events(spark, path)
 
 
 def usage_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Event counts by name and in total over the good lines of the log.
 
-    Malformed lines are stored aside (``<path>/quarantine``) with their count
-    (``<path>/quarantine_count``).
+    Malformed lines are stored aside (quarantined in ``<path>/lines``) with
+    their count (``<path>/quarantine_count``).
     """
     path = new_output_path(spark, "usage_report")
     usage_log.store_usage_log(table(spark, data_dir, "usage_log"), path)
-    quarantined = spark.read.parquet(f"{path}/quarantine")
+    quarantined = usage_log.stored_quarantine(spark, path)
     quarantined.agg(F.count(F.lit(1)).alias("quarantined_lines")).write.mode("overwrite").json(f"{path}/quarantine_count")
-    return usage.usage_counts(spark.read.parquet(f"{path}/events"))
+    return usage.usage_counts(usage_log.stored_events(spark, path))
 
 
 def malformed_line_count(spark: SparkSession, data_dir: str) -> int:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from engagekit.operators import vectors as vec
 from engagekit.schemas import NEWS, USAGE_LOG
-from engagekit.sources.usage_log import store_usage_log
+from engagekit.sources.usage_log import store_usage_log, stored_events, stored_quarantine
 
 
 def test_usage_log_store_appends(spark, tmp_path):
@@ -19,8 +19,8 @@ def test_usage_log_store_appends(spark, tmp_path):
     path = str(tmp_path / "usage")
     store_usage_log(lines, path)
     store_usage_log(lines, path)
-    assert spark.read.parquet(f"{path}/events").count() == 2
-    assert spark.read.parquet(f"{path}/quarantine").count() == 2
+    assert stored_events(spark, path).count() == 2
+    assert [r.line for r in stored_quarantine(spark, path).collect()] == ["[]", "[]"]
 
 
 def test_refresh_then_rerun_changes_nothing(spark):
