@@ -16,6 +16,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 _LOCAL_SCRATCH: dict[int, str] = {}
 
+#: Folders of intermediate tables that this process named and may delete again.
+_INTERMEDIATE: set[str] = set()
+
 
 def build_session(
     master: str = "local[*]", shuffle_partitions: int = 8, app: str = "engagekit", conf: dict[str, str] | None = None
@@ -82,9 +85,24 @@ def materialize(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` as Parquet to the shared folder and read it back.
 
     Cuts the lineage: later stages read the written files, so a lost executor
-    costs a re-read instead of a replay of the whole plan.
+    costs a re-read instead of a replay of the whole plan.  Their size is also
+    known then, so Spark broadcasts the table only if it is small.  Pass the
+    result to ``discard`` once nothing reads it any more.
     """
     spark = df.sparkSession
     path = new_output_path(spark, name)
     df.write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+    _INTERMEDIATE.add(path)
+    written = spark.read.schema(df.schema).parquet(path)
+    written._intermediate_path = path
+    return written
+
+
+def discard(*tables: DataFrame) -> None:
+    """Delete the files behind tables that ``materialize`` wrote in this process."""
+    for table in tables:
+        path = getattr(table, "_intermediate_path", None)
+        if path in _INTERMEDIATE:
+            _INTERMEDIATE.discard(path)
+            jvm_path = table.sparkSession._jvm.org.apache.hadoop.fs.Path(path)
+            jvm_path.getFileSystem(table.sparkSession._jsc.hadoopConfiguration()).delete(jvm_path, True)
