@@ -6,10 +6,12 @@ return one row per document, or per piece of one.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from engagekit.llm import language_id, line_dedup, simhash
+from engagekit.llm import language_id, line_dedup, packing, simhash
 
 FOLDS = 5
 
@@ -42,3 +44,13 @@ def remove_shared_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document without the blocks of lines that it shares with an earlier one."""
     cleaned = line_dedup.remove_shared_lines(_table(spark, data_dir, "documents"))
     return cleaned.select("document.doc_id", "n_removed_lines", "document.text")
+
+
+def tokenizer_ranks() -> str:
+    """The rank file of the 50k byte-level BPE vocabulary in the folder that TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
+
+
+def pack_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All documents packed into 2048-token sequences that mirror the corpus's mix of sources."""
+    return packing.pack(_table(spark, data_dir, "documents"), tokenizer_ranks())
