@@ -115,6 +115,8 @@ def remove_shared_lines(
     whole becomes empty.
     """
     edits = shared_lines(docs, id_col, text_col, link_chars, block_chars)
+    # The texts move once, to their edits, at every size; the edits of a partition fit in its hash table.
+    edits = edits.hint("shuffle_hash")
     packed = docs.select(F.struct("*").alias("document"))
     id_, text = F.col("document").getField(id_col), F.col("document").getField(text_col)
     joined = packed.join(edits, (id_ == edits["id"]) & (F.xxhash64(text) == edits["copy"]), "left")
