@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from engagekit.llm import language_id, line_dedup, packing, simhash
+from engagekit.llm import decontamination, language_id, line_dedup, packing, simhash
 
 FOLDS = 5
 
@@ -54,3 +54,8 @@ def tokenizer_ranks() -> str:
 def pack_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """All documents packed into 2048-token sequences that mirror the corpus's mix of sources."""
     return packing.pack(_table(spark, data_dir, "documents"), tokenizer_ranks())
+
+
+def find_benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The benchmark items that documents hold, verbatim or with other numbers and names."""
+    return decontamination.find_leaks(_table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"))
