@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from engagekit.session import discard, materialize
+from engagekit.session import materialize
 
 #: Words in a template window.
 WINDOW_WORDS = 8
@@ -53,7 +53,11 @@ def template_word(word: Column) -> Column:
 
 
 def _windows(template: Column, size: int) -> Column:
-    """Hash of every window of ``size`` template words; null for a shorter text."""
+    """Hash of every window of ``size`` template words; null for a shorter text.
+
+    ``template`` must be a column of the table: an expression would be worked
+    out again for every window.
+    """
     last = F.size(template) - size + 1
     return F.when(last > 0, F.transform(F.sequence(F.lit(1), last), lambda i: F.xxhash64(F.slice(template, i, size))))
 
@@ -102,9 +106,12 @@ def find_leaks(
 
     # The words behind the windows are only looked at in documents that match somewhere.
     own = docs.select(F.col(id_col).alias("id"), words(F.col(text_col)).alias("words")).join(suspects, "id")
+    own = own.withColumn("template", F.transform("words", template_word)).withColumn("windows", _windows(F.col("template"), window_words))
     own_windows = own.select(
-        "id", "words", F.posexplode(_windows(F.transform("words", template_word), window_words)).alias("at", "window")
-    ).select("id", "at", "window", F.slice("words", F.col("at") + 1, window_words).alias("own"))
+        "id", F.explode(F.transform("windows", lambda w, i: F.struct(
+            w.alias("window"), i.alias("at"), F.slice("words", i + 1, window_words).alias("own"),
+        ))).alias("w"),
+    ).select("id", "w.*")
     slots = F.filter(
         F.zip_with("filled", "own", lambda a, b: F.struct(a.alias("item_word"), b.alias("own_word"))),
         lambda p: template_word(p["item_word"]).isin("<number>", "<name>"),
