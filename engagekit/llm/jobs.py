@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from engagekit.llm import decontamination, language_id, line_dedup, packing, simhash
+from engagekit.llm import decontamination, language_id, line_dedup, packing, quality, simhash
 
 FOLDS = 5
 
@@ -59,3 +59,8 @@ def pack_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def find_benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The benchmark items that documents hold, verbatim or with other numbers and names."""
     return decontamination.find_leaks(_table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"))
+
+
+def judge_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Counts of every document, and whether it passes the fences of its language and source."""
+    return quality.judge_quality(_table(spark, data_dir, "documents"))
