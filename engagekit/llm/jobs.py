@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from engagekit.llm import decontamination, language_id, line_dedup, packing, quality, simhash
+from engagekit.llm import decontamination, language_id, license_scan, line_dedup, packing, quality, simhash, toxicity
 
 FOLDS = 5
 
@@ -64,3 +64,16 @@ def find_benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
 def judge_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Counts of every document, and whether it passes the fences of its language and source."""
     return quality.judge_quality(_table(spark, data_dir, "documents"))
+
+
+def score_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The chance that each document is toxic, by trees fitted on labelled documents of the training folds."""
+    docs, labels = _table(spark, data_dir, "documents"), _table(spark, data_dir, "labels")
+    model = toxicity.train(docs, labels.where(~is_held_out(F.col("doc_id"))))
+    keep = {"doc_id": F.col("doc_id"), "held_out": is_held_out(F.col("doc_id"))}
+    return toxicity.score(model, docs, keep).withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
+
+
+def find_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The licence texts and notices that documents hold."""
+    return license_scan.find_licenses(_table(spark, data_dir, "documents"), license_scan.known_licenses(spark))

@@ -23,7 +23,7 @@ LEAST_GROUP = 200
 FENCE_SPREADS = 5.0
 
 #: Measures that are bad when high, each with the least distance from the median that is unusual.
-MEASURES = {"symbol_share": 0.05, "dup_line_share": 0.25, "chars_per_word": 4.0}
+MEASURES = {"symbol_share": 0.05, "dup_line_share": 0.4, "chars_per_word": 4.0}
 
 _SPACE = r"[\x20\x09-\x0D]+"
 _SKETCH_SIZE = 200
