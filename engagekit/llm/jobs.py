@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from engagekit.llm import decontamination, language_id, license_scan, line_dedup, packing, quality, simhash, toxicity
+from engagekit.llm import decontamination, language_id, license_scan, line_dedup, packing, quality, repeated_text, simhash, toxicity
 
 FOLDS = 5
 
@@ -77,3 +77,9 @@ def score_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
 def find_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
     """The licence texts and notices that documents hold."""
     return license_scan.find_licenses(_table(spark, data_dir, "documents"), license_scan.known_licenses(spark))
+
+
+def remove_repeated_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What every document loses when 100-byte strings that occur earlier go, and a digest of the rest."""
+    cut = repeated_text.remove_repeated_text(_table(spark, data_dir, "documents"))
+    return cut.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
