@@ -16,6 +16,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 _LOCAL_SCRATCH: dict[int, str] = {}
 
+#: Lets Spark delete the shuffle files of a query as soon as it ends.
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 #: Folders of intermediate tables that this process named and may delete again.
 _INTERMEDIATE: set[str] = set()
 
@@ -86,12 +89,18 @@ def materialize(df: DataFrame, name: str) -> DataFrame:
 
     Cuts the lineage: later stages read the written files, so a lost executor
     costs a re-read instead of a replay of the whole plan.  Their size is also
-    known then, so Spark broadcasts the table only if it is small.  Pass the
-    result to ``discard`` once nothing reads it any more.
+    known then, so Spark broadcasts the table only if it is small.  The shuffle
+    files behind it go at once.  Pass the result to ``discard`` when nothing
+    reads it any more.
     """
     spark = df.sparkSession
     path = new_output_path(spark, name)
-    df.write.mode("overwrite").parquet(path)
+    before = spark.conf.get(_SHUFFLE_CLEANUP)
+    spark.conf.set(_SHUFFLE_CLEANUP, "true")
+    try:
+        df.write.mode("overwrite").parquet(path)
+    finally:
+        spark.conf.set(_SHUFFLE_CLEANUP, before)
     _INTERMEDIATE.add(path)
     written = spark.read.schema(df.schema).parquet(path)
     written._intermediate_path = path
