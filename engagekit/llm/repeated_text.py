@@ -23,6 +23,7 @@ Strings are told apart by two 64-bit hashes, not by their bytes.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -35,7 +36,7 @@ from engagekit.llm.buffers import utf8_bytes
 from engagekit.session import materialize
 
 LENGTH = 100
-TRIGGER_BYTES = 28
+TRIGGER_BYTES = 56
 
 _BASES = (0x9E3779B97F4A7C15, 0xD6E8FEB86659FD93)
 _CHUNK = 1 << 21
@@ -45,22 +46,25 @@ _VERSIONS = 1 << 15
 _PHRASE = "trigger long, phrase long, id long, version int, start int, width int"
 
 
+@lru_cache(maxsize=8)
+def _powers(base: int, size: int) -> np.ndarray:
+    """base ** 0 ... base ** size modulo 2 ** 64."""
+    powers = np.full(size + 1, base, np.uint64)
+    powers[0] = 1
+    return np.multiply.accumulate(powers)
+
+
 class RollingHash:
     """Hashes of all substrings of ``data`` from one pass over it."""
 
     def __init__(self, data: np.ndarray, base: int):
-        inverse = pow(base, -1, 1 << 64)
-        power = np.full(len(data) + 1, base, np.uint64)
-        power[0] = 1
-        self.scale = np.full(len(data) + 1, inverse, np.uint64)
-        self.scale[0] = 1
-        np.multiply.accumulate(power, out=power)
-        np.multiply.accumulate(self.scale, out=self.scale)
+        size = 1 << len(data).bit_length()
+        self.scale = _powers(pow(base, -1, 1 << 64), size)
         self.sums = np.zeros(len(data) + 1, np.uint64)
-        np.cumsum((data.astype(np.uint64) + np.uint64(1)) * power[:-1], out=self.sums[1:])
+        np.cumsum((data.astype(np.uint64) + np.uint64(1)) * _powers(base, size)[: len(data)], out=self.sums[1:])
 
     def of(self, start: np.ndarray | slice, end: np.ndarray | slice) -> np.ndarray:
-        value = (self.sums[end] - self.sums[start]) * self.scale[start]
+        value = (self.sums[end] - self.sums[start]) * self.scale[: len(self.sums)][start]
         value = (value ^ (value >> np.uint64(32))) * np.uint64(0xFF51AFD7ED558CCD)
         return value ^ (value >> np.uint64(29))
 
@@ -125,11 +129,19 @@ def _parse(texts: DataFrame) -> DataFrame:
 def _strings(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """Both hashes of every string of the entries listed with each text."""
     for batch in batches:
-        for id_, version, text, entries in batch.itertuples(index=False):
+        found = []
+        for text, entries in zip(batch["text"], batch["entries"]):
             data = np.frombuffer(text.encode(), np.uint8)
-            start = np.concatenate([np.arange(e["start"], e["start"] + e["width"] + 1) for e in entries])
-            one, two = (RollingHash(data, base).of(start, start + LENGTH).view(np.int64) for base in _BASES)
-            yield pd.DataFrame({"one": one, "two": two, "id": id_, "version": version, "start": start.astype(np.int32)})
+            first = np.array([e["start"] for e in entries])
+            width = np.array([e["width"] for e in entries]) + 1
+            start = np.repeat(first + width - np.cumsum(width), width) + np.arange(width.sum())
+            found.append((*(RollingHash(data, base).of(start, start + LENGTH).view(np.int64) for base in _BASES), start))
+        one, two, start = (np.concatenate(column) for column in zip(*found))
+        sizes = [len(f[2]) for f in found]
+        yield pd.DataFrame({
+            "one": one, "two": two, "id": np.repeat(batch["id"].to_numpy(), sizes),
+            "version": np.repeat(batch["version"].to_numpy(), sizes), "start": start.astype(np.int32),
+        })
 
 
 def _repeated_spans(texts: DataFrame) -> DataFrame:
