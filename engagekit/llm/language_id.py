@@ -111,6 +111,8 @@ def count_contexts(docs: DataFrame, text: str, lang: str, order: int = MAX_ORDER
 def build_trees(counts: pd.DataFrame, order: int = MAX_ORDER, min_count: int = MIN_CONTEXT_COUNT) -> ContextTrees:
     """Work out the code length of every (context, byte) of every language from the counts."""
     languages = sorted(counts["lang"].unique())
+    if not languages:
+        return ContextTrees([], 0, np.ones(256, np.uint8), np.zeros(1, np.int32), np.zeros((2, 0), np.float32))
     symbols = np.stack([counts["gram"].to_numpy() // 512 ** (order - k) % 512 for k in range(order + 1)], axis=1)
     seen = np.unique(symbols[symbols < 256])
     classes = np.ones(256, np.uint8 if len(seen) < 250 else np.uint16)
@@ -179,19 +181,21 @@ def identify(model: ContextTrees, text: Column) -> Column:
     is 'und' with score 0 and no bits_per_byte.
     """
 
+    result_type = pa.struct([("lang_pred", pa.string()), ("score", pa.float64()), ("bits_per_byte", pa.float64())])
+
     @arrow_udf(RESULT)
     def scored(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in batches:
-            bits, sizes = model.code_lengths(texts)
             if not model.languages:
-                bits = np.full((len(texts), 1), np.inf)
+                yield pa.array([{"lang_pred": UNDETERMINED, "score": 0.0}] * len(texts), result_type)
+                continue
+            bits, sizes = model.code_lengths(texts)
             best = bits.argmin(axis=1)
             ranked = np.sort(bits, axis=1)
             lead = ranked[:, 1] - ranked[:, 0] if len(model.languages) > 1 else 8.0 * sizes - ranked[:, 0]
             score = 1 / (1 + np.exp2(-np.clip(lead, -60, 60)))
             has_letter = np.fromiter((v is not None and any(map(str.isalpha, v)) for v in texts.to_pylist()), bool, len(texts))
-            has_letter &= bool(model.languages)
-            names = np.where(has_letter, np.array(model.languages or [UNDETERMINED], object)[best], UNDETERMINED)
+            names = np.where(has_letter, np.array(model.languages, object)[best], UNDETERMINED)
             density = pa.array(ranked[:, 0] / np.maximum(sizes, 1), mask=~has_letter)
             yield pa.StructArray.from_arrays(
                 [pa.array(names, pa.string()), pa.array(np.where(has_letter, score, 0.0)), density],

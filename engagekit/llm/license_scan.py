@@ -65,7 +65,7 @@ def canonical_lines(text: Column) -> Column:
     for variant, canonical in SPELLINGS:
         plain = F.replace(plain, F.lit(variant), F.lit(canonical))
     lines = F.split(F.regexp_replace(plain, r"[^\p{L}\p{M}\p{N}\n]+", " "), "\n")
-    return F.filter(F.transform(lines, F.btrim), lambda line: line != "")
+    return F.filter(F.transform(lines, lambda line: F.btrim(line)), lambda line: line != "")
 
 
 def digest(canonical: Column) -> Column:
