@@ -8,6 +8,7 @@ score or value before anything is ordered, so no single task sorts the table.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -178,14 +179,20 @@ def interpret_scores(scored: DataFrame, threshold: float = 0.15) -> DataFrame:
 # ---------------------------------------------------------------- drift
 
 
-def kolmogorov_sf(x: Column, terms: int = 100) -> Column:
-    """P(K > x) of the Kolmogorov distribution: 2 * sum_j (-1)^(j-1) exp(-2 j^2 x^2), clipped to [0, 1]."""
-    series = F.aggregate(
-        F.sequence(F.lit(1), F.lit(terms)),
-        F.lit(0.0),
-        lambda s, j: s + F.pow(F.lit(-1.0), j - 1) * F.exp(F.lit(-2.0) * j * j * x * x),
-    )
-    return F.when(x <= 0, F.lit(1.0)).otherwise(F.least(F.lit(1.0), F.greatest(F.lit(0.0), 2 * series)))
+def kolmogorov_sf(x: Column, terms: int = 20) -> Column:
+    """P(K > x) of the Kolmogorov distribution, clipped to [0, 1].
+
+    Two series give the same value.  The alternating one converges fast for
+    large ``x`` and hardly at all near 0, where the theta series takes over.
+    """
+    def total(term) -> Column:
+        return F.aggregate(F.sequence(F.lit(1), F.lit(terms)), F.lit(0.0), lambda s, j: s + term(j))
+
+    tail = 2 * total(lambda j: F.pow(F.lit(-1.0), j - 1) * F.exp(F.lit(-2.0) * j * j * x * x))
+    odd = total(lambda j: F.exp(-(2 * j - 1) * (2 * j - 1) * F.lit(math.pi**2 / 8) / (x * x)))
+    body = 1 - F.lit(math.sqrt(2 * math.pi)) / x * odd
+    p = F.when(x < 1.18, body).otherwise(tail)
+    return F.when(x <= 0, F.lit(1.0)).otherwise(F.least(F.lit(1.0), F.greatest(F.lit(0.0), p)))
 
 
 def feature_drift(

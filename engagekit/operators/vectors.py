@@ -19,6 +19,8 @@ from engagekit.functions import vectors as V
 from engagekit.functions.text import WS
 
 CURRENT_ENCODER = "lex-64-v2"
+# Name under which vectors of the built-in ``lexical_encoder`` are stored.
+LEXICAL_ENCODER = "hashed-words-64"
 # Priority of splits when an article's current title is needed: the latest split wins.
 LATEST_SPLIT_FIRST = {"test": 0, "val": 1, "train": 2}
 # Priority of splits when corpus rows are deduplicated: train first.

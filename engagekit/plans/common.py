@@ -27,13 +27,13 @@ class Engagement:
     train_median: float | None
 
 
-# Written engagement tables of this process by (Spark application, data
-# folder).  The data folders are read-only inputs, so a table derived from one
-# stays valid; ``forget_derived_tables`` drops the memo (timing runs use it).
-_ENGAGEMENT: dict[tuple[str, str], tuple[str, float | None]] = {}
+# Written engagement tables of this process by (Spark application, data folder,
+# state of its files), so a table is derived anew once an input has changed.
+# ``forget_derived_tables`` drops the memo (timing runs use it).
+_ENGAGEMENT: dict[tuple[str, str, int], tuple[str, float | None]] = {}
 
 
-_DERIVED: dict[tuple[str, str, str], object] = {}
+_DERIVED: dict[tuple[str, str, str, int], object] = {}
 
 
 def forget_derived_tables() -> None:
@@ -41,12 +41,23 @@ def forget_derived_tables() -> None:
     _DERIVED.clear()
 
 
+def input_state(spark: SparkSession, data_dir: str) -> int:
+    """A number that changes when a file below ``data_dir`` is added, removed or replaced."""
+    folder = spark._jvm.org.apache.hadoop.fs.Path(data_dir)
+    files = folder.getFileSystem(spark._jsc.hadoopConfiguration()).listFiles(folder, True)
+    found = []
+    while files.hasNext():
+        file = files.next()
+        found.append((file.getPath().toString(), file.getLen(), file.getModificationTime()))
+    return hash(tuple(sorted(found)))
+
+
 def remembered(kind: str, spark: SparkSession, data_dir: str, build):
-    """``build()`` once per (kind, Spark application, data folder); later calls reuse it.
+    """``build()`` once per (kind, Spark application, data folder) and state of its files; later calls reuse it.
 
     Use only for results already written to storage (paths and small facts).
     """
-    key = (kind, spark.sparkContext.applicationId, data_dir)
+    key = (kind, spark.sparkContext.applicationId, data_dir, input_state(spark, data_dir))
     if key not in _DERIVED:
         _DERIVED[key] = build()
     return _DERIVED[key]
@@ -59,7 +70,7 @@ def engagement(spark: SparkSession, data_dir: str) -> Engagement:
     is taken, so the impression log is scanned and shuffled once, and later
     stages and jobs read article-grain rows instead of replaying the log.
     """
-    key = (spark.sparkContext.applicationId, data_dir)
+    key = (spark.sparkContext.applicationId, data_dir, input_state(spark, data_dir))
     if key in _ENGAGEMENT:
         path, median = _ENGAGEMENT[key]
         base = spark.read.parquet(path)

@@ -20,18 +20,18 @@ def valid_news_rows(news: DataFrame):
     return F.col("split").isin(*SPLITS) & F.col("news_id").isNotNull() & (trim_ws(F.col("news_id")) != "")
 
 
-def ingest_news(news: DataFrame) -> DataFrame:
+def ingest_news(news: DataFrame, verbatim: tuple[str, ...] = ()) -> DataFrame:
     """One clean row per (split, news_id).
 
     Rows with an unknown split or a null or blank id are set aside (see
     ``rejected_news``).  Text is kept verbatim except that an empty string
-    becomes null.  Rows equal in (split, news_id) are copies, so keeping any one
+    becomes null, unless the column is one of ``verbatim``.  Rows equal in (split, news_id) are copies, so keeping any one
     of them is exact.
     """
     return (
         news.where(valid_news_rows(news))
         .dropDuplicates(["split", "news_id"])
-        .select("news_id", "split", *[_empty_to_null(c) for c in TEXT_COLUMNS])
+        .select("news_id", "split", *[c if c in verbatim else _empty_to_null(c) for c in TEXT_COLUMNS])
     )
 
 
