@@ -6,16 +6,16 @@ exact and its work grows with the data, not with its square:
 
 1. **Copies collapse.**  Identical vectors become one point with a count, so a
    vector repeated across a third of the rows is one row here.
-2. **Bounding radius.**  Points are ranked along one random unit direction and
-   cut into blocks of ``block`` consecutive points.  Each point is compared with
+2. **Bounding radius.**  Points are ranked along the direction in which they
+   spread most, their first principal component, and cut into blocks of ``block`` consecutive points.  Each point is compared with
    the points of its own and the two adjacent blocks only; the distance at
    which these candidates reach k instances bounds the true k-th distance ``r``
    from above.
-3. **Exact band.**  A projection on a unit direction never lengthens a
-   distance, so every point within ``r`` lies in the band ``|v_y - v_x| <= r``
-   of projections.  The band is an equi-join on fixed-width projection
-   buckets, and every point inside it is compared.  Points whose candidates in
-   step 2 already covered every point skip this step.
+3. **Exact box.**  A projection on a unit direction never lengthens a distance,
+   so every point within ``r`` differs by at most ``r`` along each of the
+   leading principal directions.  The first two are cut into buckets for an
+   equi-join, and every point inside the box is compared.  Points whose
+   candidates in step 2 already covered every point skip this step.
 
 The ranking of step 2 uses the distributed row numbering of
 ``operators.ordering`` (no single-task sort).
@@ -26,6 +26,8 @@ from __future__ import annotations
 import math
 import random
 
+from pyspark.ml.feature import PCA
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -36,13 +38,46 @@ from engagekit.session import materialize
 BLOCK = 16
 
 
-def _direction(dim: int, seed: int) -> list[float]:
+DIRECTIONS = 3
+
+
+def _random_direction(dim: int, seed: int) -> list[float]:
     rng = random.Random(seed)
     d = [rng.gauss(0.0, 1.0) for _ in range(dim)]
     n = math.sqrt(sum(x * x for x in d)) or 1.0
     return [x / n for x in d]
 
 
+def leading_directions(points: DataFrame, dim: int, seed: int = 42) -> list[list[float]]:
+    """Up to ``DIRECTIONS`` orthogonal unit directions of greatest spread; a random one for fewer than two points."""
+    if dim < 2 or len(points.select("_vid").head(2)) < 2:
+        return [_random_direction(dim, seed)]
+    fitted = PCA(k=min(DIRECTIONS, dim), inputCol="v", outputCol="p").fit(points.select(array_to_vector("x").alias("v")))
+    return [[float(value) for value in column] for column in fitted.pc.toArray().T]
+
+
+def within_box(queries: DataFrame, points: DataFrame, directions: int) -> DataFrame:
+    """Pairs of a query and a point that differ by at most the query's ``_r`` along every direction.
+
+    ``queries``: (``_vid``, ``x``, ``_p``, ``_r``), ``points``: (``_vid``, ``x``,
+    ``cnt``, ``_p``), where ``_p`` holds the projections.
+    """
+    width = queries.select(F.percentile_approx("_r", 0.75, 1000)).first()[0]
+    width = float(width) if width and width > 0 else 1.0
+    cells = [f"_g{i}" for i in range(min(2, directions))]
+    asked, held = queries.select("_vid", "x", "_p", "_r"), points.select(
+        F.col("_vid").alias("_nid"), F.col("x").alias("y"), F.col("cnt").alias("_ncnt"), F.col("_p").alias("_np")
+    )
+    for i, cell in enumerate(cells):
+        low, high = (F.floor((F.col("_p")[i] + side * F.col("_r")) / width) for side in (-1, 1))
+        asked = asked.withColumn(cell, F.explode(F.sequence(low, high)))
+        held = held.withColumn(cell, F.floor(F.col("_np")[i] / width))
+    inside = F.col("_vid") != F.col("_nid")
+    for i in range(directions):
+        inside &= F.abs(F.col("_np")[i] - F.col("_p")[i]) <= F.col("_r")
+    return asked.join(held, cells).where(inside).select("_vid", "x", "_nid", "y", "_ncnt")
+
+
 def nearest_instances(points: DataFrame, k: int, seed: int = 42, block: int = BLOCK) -> DataFrame:
     """For each distinct vector, its k nearest other instances.
 
@@ -57,14 +92,15 @@ def nearest_instances(points: DataFrame, k: int, seed: int = 42, block: int = BL
     # fewer than k other instances has seen every point of the table.
     block = max(block, k)
     dim = points.select(F.max(F.size("x"))).first()[0] or 0
-    direction = F.array(*[F.lit(v) for v in _direction(dim, seed)])
-    pts = points.withColumn("_v", V.dot(F.col("x"), direction))
+    directions = leading_directions(points, dim, seed)
+    projections = [V.dot(F.col("x"), F.array(*[F.lit(v) for v in d])) for d in directions]
+    pts = points.withColumn("_p", F.array(*projections)).withColumn("_v", F.col("_p")[0])
     ranked = materialize(
         global_row_number(pts, ["_v", "_vid"]).withColumn("_b", F.floor(F.col("row_idx") / block)), "ranked_points"
     )
 
     # Step 2: neighbours among the adjacent blocks give a bound on the k-th distance.
-    queries = ranked.select("_vid", "x", "cnt", "_v", "_b")
+    queries = ranked.select("_vid", "x", "cnt", "_p", "_b")
     others = ranked.select(
         F.col("_vid").alias("_nid"),
         F.col("x").alias("y"),
@@ -74,7 +110,7 @@ def nearest_instances(points: DataFrame, k: int, seed: int = 42, block: int = BL
     near = (
         queries.join(others, "_b")
         .where(F.col("_vid") != F.col("_nid"))
-        .select("_vid", "x", "cnt", "_v", "_nid", "y", "_ncnt", V.squared_distance(F.col("x"), F.col("y")).alias("_d"))
+        .select("_vid", "cnt", "_nid", "y", "_ncnt", V.squared_distance(F.col("x"), F.col("y")).alias("_d"))
     )
     need = F.greatest(F.lit(k) - (F.col("cnt") - 1), F.lit(0))
     running = Window.partitionBy("_vid").orderBy("_d", "_nid").rowsBetween(Window.unboundedPreceding, 0)
@@ -86,28 +122,14 @@ def nearest_instances(points: DataFrame, k: int, seed: int = 42, block: int = BL
     # A point with no bound saw every point in step 2 (its blocks hold them all).
     covered = near.join(bound.where(F.col("_r2").isNull() | (F.col("_need") == 0)).select("_vid"), "_vid", "left_semi")
 
-    # Step 3: the exact band on the projection, as an equi-join on buckets.
+    # Step 3: the exact box around every other point.  Rounding must not push the k-th neighbour out of it.
     to_check = queries.join(bound.where(F.col("_r2").isNotNull() & (F.col("_need") > 0)), "_vid").withColumn(
-        "_r", F.sqrt("_r2")
-    )
-    width = to_check.select(F.percentile_approx("_r", 0.5, 1000).alias("w")).first()["w"]
-    width = float(width) if width and width > 0 else 1.0
-    lo = F.floor((F.col("_v") - F.col("_r")) / width).cast("long")
-    hi = F.floor((F.col("_v") + F.col("_r")) / width).cast("long")
-    banded_queries = to_check.select("_vid", "x", "_v", "_r", F.explode(F.sequence(lo, hi)).alias("_g"))
-    all_points = pts.select(
-        F.col("_vid").alias("_nid"),
-        F.col("x").alias("y"),
-        F.col("cnt").alias("_ncnt"),
-        F.col("_v").alias("_nv"),
-        F.floor(F.col("_v") / width).cast("long").alias("_g"),
+        "_r", F.sqrt("_r2") * (1 + 1e-9) + 1e-12
     )
-    band = (
-        banded_queries.join(all_points, "_g")
-        .where((F.col("_vid") != F.col("_nid")) & (F.abs(F.col("_nv") - F.col("_v")) <= F.col("_r")))
-        .select("_vid", "_nid", "y", "_ncnt", V.squared_distance(F.col("x"), F.col("y")).alias("_d"))
+    boxed = within_box(to_check, ranked, len(directions)).select(
+        "_vid", "_nid", "y", "_ncnt", V.squared_distance(F.col("x"), F.col("y")).alias("_d")
     )
-    candidates = covered.select("_vid", "_nid", "y", "_ncnt", "_d").unionByName(band)
+    candidates = covered.select("_vid", "_nid", "y", "_ncnt", "_d").unionByName(boxed)
 
     # Take instances nearest first until k are found (copies of a vector count one each).
     order = Window.partitionBy("_vid").orderBy("_d", "_nid")

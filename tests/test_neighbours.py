@@ -68,3 +68,27 @@ def test_oversample_is_repeatable(spark):
     first = sorted(map(tuple, (r.features for r in M.oversample(df).collect())))
     second = sorted(map(tuple, (r.features for r in M.oversample(df.repartition(7)).collect())))
     assert first == second
+
+
+def test_only_a_small_share_of_realistic_pairs_is_compared(spark):
+    """Feature rows of mixed scales, made up here: lengths and scores that vary a lot, and many flags and small components."""
+    import numpy as np
+    from pyspark.sql import functions as F
+
+    from engagekit.functions import vectors as V
+    from engagekit.operators.neighbours import leading_directions, within_box
+
+    rng = np.random.default_rng(3)
+    n, k = 600, 5
+    x = np.hstack([rng.normal(0, [60, 400, 25], (n, 3)), rng.integers(0, 2, (n, 15)), rng.normal(0, 0.3, (n, 26))])
+    gaps = np.sqrt(((x[:, None] - x) ** 2).sum(axis=2))
+    radius = np.sort(gaps, axis=1)[:, k]
+    rows = spark.createDataFrame(
+        [(i, [float(v) for v in row], 1, float(r)) for i, (row, r) in enumerate(zip(x, radius))], "_vid long, x array<double>, cnt long, _r double"
+    )
+    directions = leading_directions(rows, x.shape[1])
+    projected = rows.withColumn("_p", F.array(*[V.dot(F.col("x"), F.array(*[F.lit(v) for v in d])) for d in directions]))
+    pairs = {(r["_vid"], r["_nid"]) for r in within_box(projected, projected, len(directions)).select("_vid", "_nid").collect()}
+    assert len(pairs) < 0.1 * n * n
+    near = {(i, j) for i in range(n) for j in np.flatnonzero(gaps[i] < radius[i] * (1 - 1e-9)) if i != j}
+    assert near <= pairs
