@@ -31,7 +31,7 @@ from engagekit.session import materialize
 LABEL = "high_engagement"
 TEXT_FEATURES = [f for f in feat.EDITORIAL_FEATURES if f != "category_enc"] + ["category_code"]
 INTERACTIONS = ["question_x_number", "words_x_abstract", "ease_x_upper", "category_x_pca0", "wordlen_x_number"]
-PCA_COMPONENTS = 16
+PCA_COMPONENTS = 32
 NEIGHBOURS = 5
 # Most synthetic rows one task generates for one minority vector.
 DRAW_CHUNK = 10000
