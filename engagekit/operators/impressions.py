@@ -121,6 +121,30 @@ def validate_impressions(behaviors: DataFrame) -> DataFrame:
     )
 
 
+def engagement_by_hour(behaviors: DataFrame) -> DataFrame:
+    """Page views, impressions, clicks and CTR per labelled split, weekday (Monday 0) and hour.
+
+    Only valid tokens count, and a page view without any counts nowhere.  Page
+    views without a readable time form one row per split with a null weekday
+    and hour.  A list is counted on its own row instead of being exploded, so
+    only a few hundred partial sums per task move after the de-duplication.
+    """
+    rows = distinct_impressions(behaviors.where(_is_labelled(F.col("split"))), "split", "time", "impressions")
+    valid = F.filter(_tokens(F.col("impressions")), lambda t: t.rlike(_LABELLED_TOKEN_RE))
+    ts = parse_log_time(F.col("time"))
+    counted = rows.select(
+        "split",
+        F.weekday(ts).alias("day_of_week"),
+        F.hour(ts).alias("hour"),
+        F.size(valid).alias("shown"),
+        F.size(F.filter(valid, lambda t: t.endswith("-1"))).alias("clicked"),
+    ).where("shown > 0")
+    totals = counted.groupBy("split", "day_of_week", "hour").agg(
+        F.count(F.lit(1)).alias("page_views"), F.sum("shown").alias("impressions"), F.sum("clicked").alias("clicks")
+    )
+    return totals.withColumn("ctr", F.col("clicks") / F.col("impressions"))
+
+
 def _article_totals(shown: DataFrame) -> DataFrame:
     return shown.groupBy("split", "news_id").agg(
         F.coalesce(F.sum("clicked"), F.lit(0)).cast("long").alias("total_clicks"),

@@ -375,6 +375,53 @@ def equal_width_histogram(df: DataFrame, value: str, bins: int = 50) -> DataFram
     )
 
 
+# Bins of the measures compared between splits, and of those compared between engagement classes.
+SPLIT_HISTOGRAMS = {"ctr": 50, "title_length": 30, "title_word_count": 30, "title_reading_ease": 30}
+CLASS_HISTOGRAMS = {"editorial_readability_score": 30, "editorial_total_score": 30}
+
+
+def feature_distributions(rows: DataFrame) -> DataFrame:
+    """Equal-width histograms of CTR and headline measures, each series over its own range.
+
+    ``rows`` are labelled articles with their text features.  Series are the
+    splits train and val, and for the editorial scores the classes high and low
+    of the training articles.  Empty bins are kept; a series with one value has
+    one bin, and one without rows has none.
+    """
+    split = F.when(F.col("split").isin("train", "val"), F.col("split"))
+    engaged = F.when(F.col("high_engagement") == 1, "high").when(F.col("high_engagement") == 0, "low")
+
+    def measures(bins: dict[str, int], series: Column) -> list[Column]:
+        return [
+            F.struct(F.lit(name).alias("feature"), series.alias("series"), F.lit(n).alias("bins"), F.col(name).cast("double").alias("x"))
+            for name, n in bins.items()
+        ]
+
+    of_class = measures(CLASS_HISTOGRAMS, F.when(F.col("split") == "train", engaged))
+    values = rows.select(F.inline(F.array(*measures(SPLIT_HISTOGRAMS, split), *of_class))).where(
+        "series is not null and x is not null"
+    )
+    # Equal values are counted once here, so the range and the bins both read the counts.
+    values = values.groupBy("feature", "series", "bins", "x").agg(F.count(F.lit(1)).alias("n"))
+    ranges = values.groupBy("feature", "series", "bins").agg(F.min("x").alias("low"), F.max("x").alias("high"))
+    ranges = ranges.withColumn("bins", F.when(F.col("low") == F.col("high"), 1).otherwise(F.col("bins")))
+    place = F.floor(F.col("bins") * (F.col("x") - F.col("low")) / (F.col("high") - F.col("low")))
+    binned = F.when(F.col("bins") == 1, 0).otherwise(F.least(place, F.col("bins") - 1)).cast("int")
+    # One row per series, at most twelve.
+    found = values.drop("bins").join(F.broadcast(ranges), ["feature", "series"])
+    counts = found.groupBy("feature", "series", binned.alias("bin")).agg(F.sum("n").alias("count"))
+    every_bin = ranges.withColumn("bin", F.explode(F.sequence(F.lit(0), F.col("bins") - 1)))
+    width = (F.col("high") - F.col("low")) / F.col("bins")
+    return every_bin.join(counts, ["feature", "series", "bin"], "left").select(
+        "feature",
+        "series",
+        "bin",
+        (F.col("low") + F.col("bin") * width).alias("lo"),
+        F.when(F.col("bin") == F.col("bins") - 1, F.col("high")).otherwise(F.col("low") + (F.col("bin") + 1) * width).alias("hi"),
+        F.coalesce("count", F.lit(0)).cast("long").alias("count"),
+    )
+
+
 def ctr_box_stats(train: DataFrame, edges: Sequence[int] = (0, 10, 20, 30, 40, 50)) -> DataFrame:
     """Quartiles, 1.5 IQR whiskers and outliers of CTR per (lo, hi] word-count bin."""
     words = F.col("title_word_count")

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from engagekit.functions import text as X
 from engagekit.functions.scoring import stand_in_ctr
 from engagekit.operators.ordering import running_totals
+from engagekit.session import materialize
 
 # User-facing categories mapped to the model's categories; anything else is news.
 CATEGORY_MAP = {
@@ -47,6 +48,7 @@ PERSONAS = [
 ]
 
 Scorer = Callable[[Column], Column]
+Generator = Callable[[DataFrame], DataFrame]
 
 
 def map_category(col: Column) -> Column:
@@ -71,6 +73,30 @@ def template_candidates(h: Column) -> Column:
     return F.filter(cands, lambda c: (c["pos"] == 0) | (c["text"] != h))
 
 
+def propose_candidates(headlines: DataFrame, generator: Generator | None = None) -> DataFrame:
+    """Alternatives for each headline: news_id, pos, candidate; the headline itself is pos 0.
+
+    ``headlines`` has one row per ``news_id`` with its ``headline``; white space
+    around it goes, and null reads as empty.  Without a ``generator`` the
+    template rewrites are proposed, and none for an empty headline.  A
+    generator takes the table and returns ``news_id`` and raw ``response``
+    texts, which are cleaned as stored responses are; of several responses to
+    one headline the first in text order counts.  Its responses are written
+    before use, so they are generated once.
+    """
+    rows = headlines.select("news_id", X.trim_ws(F.coalesce("headline", F.lit(""))).alias("headline"))
+    if generator is None:
+        proposed = template_candidates(F.col("headline"))
+        kept = F.filter(proposed, lambda c: (c["pos"] == 0) | (F.col("headline") != ""))
+        return rows.select("news_id", F.inline(kept)).withColumnRenamed("text", "candidate")
+    rows = materialize(rows, "headlines")
+    responses = materialize(generator(rows).select("news_id", "response"), "responses")
+    first = responses.groupBy("news_id").agg(F.min("response").alias("response"))
+    others = F.filter(clean_lines(F.col("response")), lambda c: c["candidate"] != F.col("headline"))
+    itself = F.array(F.struct(F.lit(0).alias("pos"), F.col("headline").alias("candidate")))
+    return rows.join(first, "news_id", "left").select("news_id", F.inline(F.concat(itself, others)))
+
+
 def choose_best(cands: Column, scorer: Scorer = stand_in_ctr) -> Column:
     """The best of an array of struct(pos, text): highest score, lowest pos on ties.
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from engagekit.operators import engagement as eng
 from engagekit.operators import features as feat
+from engagekit.operators import headline_tests
 from engagekit.operators import impressions as imp
 from engagekit.plans.common import engagement, table
 from engagekit.session import new_output_path
@@ -68,6 +69,19 @@ def article_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
     return imp.article_exposure(shown)
 
 
+def engagement_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When readers click: page views, impressions, clicks and CTR per weekday and hour."""
+    return imp.engagement_by_hour(table(spark, data_dir, "behaviors"))
+
+
+def ab_winner(spark: SparkSession, data_dir: str, min_impressions: int = 100) -> DataFrame:
+    """The winning headline of every test whose variants all have at least ``min_impressions``."""
+    variants = table(spark, data_dir, "headline_variants")
+    shown = imp.explode_impressions(table(spark, data_dir, "behaviors"))
+    counted = headline_tests.variant_ctr(variants, table(spark, data_dir, "variant_assignments"), shown)
+    return headline_tests.pick_winners(counted, min_impressions)
+
+
 def build_engagement_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """The labelled per-article engagement table, written partitioned by split.
 
@@ -195,6 +209,50 @@ SELECT split, news_id, CAST(sum(clicked) AS BIGINT) AS total_clicks, CAST(count(
 FROM v GROUP BY split, news_id
 """
 
+AB_WINNER_SQL = r"""
+WITH b AS (
+  SELECT impression_id, any_value(split) AS split, any_value(impressions) AS impressions FROM behaviors GROUP BY impression_id
+), t AS (
+  SELECT impression_id, unnest(regexp_extract_all(coalesce(impressions, ''), '\S+')) AS token
+  FROM b WHERE split IN ('train', 'val')
+), v AS (
+  SELECT impression_id, regexp_extract(token, '^(.+)-([01])$', 1) AS news_id, max(token LIKE '%-1') AS clicked
+  FROM t WHERE regexp_full_match(token, '^(.+)-([01])$') GROUP BY ALL
+), c AS (
+  SELECT h.test_id, h.variant_id, any_value(h.news_id) AS news_id, any_value(h.headline) AS headline,
+         count(v.impression_id) AS n, count(*) FILTER (WHERE v.clicked) / nullif(count(v.impression_id), 0) AS ctr
+  FROM headline_variants h
+  LEFT JOIN (SELECT DISTINCT * FROM variant_assignments) a USING (variant_id)
+  LEFT JOIN v ON v.impression_id = a.impression_id AND v.news_id = h.news_id
+  GROUP BY h.test_id, h.variant_id
+), r AS (
+  SELECT *, row_number() OVER (PARTITION BY test_id ORDER BY ctr DESC NULLS LAST, variant_id) AS place,
+         min(n) OVER (PARTITION BY test_id) AS least_n, count(*) OVER (PARTITION BY test_id) AS variants
+  FROM c
+)
+SELECT test_id, news_id, variants AS n_variants, least_n AS least_impressions, least_n >= 100 AS ready,
+       CASE WHEN least_n >= 100 THEN variant_id END AS winner_id, CASE WHEN least_n >= 100 THEN headline END AS winner,
+       CASE WHEN least_n >= 100 THEN ctr END AS winner_ctr
+FROM r WHERE place = 1
+"""
+
+ENGAGEMENT_BY_HOUR_SQL = r"""
+WITH b AS (
+  SELECT impression_id, any_value(split) AS split,
+         try_strptime(any_value(time), '%m/%d/%Y %I:%M:%S %p') AS ts, any_value(impressions) AS impressions
+  FROM behaviors GROUP BY impression_id
+), t AS (
+  SELECT impression_id, split, ts, unnest(regexp_extract_all(coalesce(impressions, ''), '\S+')) AS token
+  FROM b WHERE split IN ('train', 'val')
+)
+SELECT split, CAST(isodow(ts) - 1 AS INTEGER) AS day_of_week, CAST(hour(ts) AS INTEGER) AS hour,
+       count(DISTINCT impression_id) AS page_views, count(*) AS impressions,
+       count(*) FILTER (WHERE token LIKE '%-1') AS clicks,
+       count(*) FILTER (WHERE token LIKE '%-1') / count(*) AS ctr
+FROM t WHERE regexp_full_match(token, '^(.+)-([01])$')
+GROUP BY ALL
+"""
+
 ARTICLE_EXPOSURE_SQL = _LABELLED_TOKENS_SQL + r"""
 SELECT split, token AS news_id, CAST(0 AS BIGINT) AS total_clicks, CAST(count(*) AS BIGINT) AS total_impressions,
        min(ts) AS first_seen, CAST(NULL AS DOUBLE) AS ctr

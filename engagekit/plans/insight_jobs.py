@@ -65,6 +65,12 @@ def ctr_histogram(spark: SparkSession, data_dir: str, bins: int = 50) -> DataFra
     return ins.equal_width_histogram(train_features(spark, data_dir), "ctr", bins)
 
 
+def feature_distributions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Histograms of CTR and headline measures by split, and of editorial scores by engagement class."""
+    rows, _ = article_features(spark, data_dir)
+    return ins.feature_distributions(rows)
+
+
 def ctr_box_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     return ins.ctr_box_stats(train_features(spark, data_dir))
 

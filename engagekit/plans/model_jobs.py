@@ -337,36 +337,6 @@ def permutation_importance(spark: SparkSession, data_dir: str, repeats: int = 10
     ).withColumn("base_r2", F.lit(base_r2)).orderBy(F.col("importance_mean").desc(), F.col("feature"))
 
 
-def ab_winner(spark: SparkSession, data_dir: str, min_impressions: int = 100) -> DataFrame:
-    """Headline tests from articles shown under more than one title: winner by model probability.
-
-    A test is an article whose title differs between splits; each distinct
-    title is a variant with the impressions it got.  The variant with the
-    highest probability wins, but only when every variant has at least
-    ``min_impressions`` impressions.
-    """
-    model, rows = _fit(spark, data_dir)
-    scored = model.score(rows).select("split", "news_id", "title", "p", "total_impressions")
-    variants = scored.groupBy("news_id", F.coalesce(F.col("title"), F.lit("")).alias("title")).agg(
-        F.coalesce(F.sum("total_impressions"), F.lit(0)).cast("long").alias("impressions"), F.max("p").alias("p")
-    )
-    tests = variants.groupBy("news_id").agg(
-        F.count(F.lit(1)).alias("n_variants"),
-        F.min("impressions").alias("min_impressions"),
-        F.max_by("title", F.struct("p", F.col("title"))).alias("leader"),
-        F.max("p").alias("best_p"),
-    ).where(F.col("n_variants") >= 2)
-    ready = F.col("min_impressions") >= min_impressions
-    return tests.select(
-        "news_id",
-        F.col("n_variants").cast("long"),
-        F.col("min_impressions").cast("long"),
-        ready.alias("ready"),
-        F.when(ready, F.col("leader")).alias("winner"),
-        F.when(ready, F.col("best_p")).alias("winner_p"),
-    )
-
-
 # ---------------------------------------------------------------- SQL restatements (DuckDB)
 
 CHRONOLOGICAL_SPLIT_SQL = f"""WITH {ENGAGEMENT_SQL.strip()},

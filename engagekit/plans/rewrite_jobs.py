@@ -14,7 +14,7 @@ from engagekit.operators import insights as ins
 from engagekit.operators import rewrite as rw
 from engagekit.plans.common import engagement, table, train_features
 from engagekit.plans.engagement_jobs import ENGAGEMENT_SQL, ease_sql
-from engagekit.session import new_output_path
+from engagekit.session import materialize, new_output_path
 from engagekit.sources import catalog
 from engagekit.sources.csv_files import read_csv, write_csv
 from engagekit.sources.uploads import read_headline_batch as _read_batch
@@ -102,6 +102,12 @@ def assign_strategies(spark: SparkSession, data_dir: str) -> DataFrame:
     return rw.assign_strategies(_requests(spark, data_dir)).select("request_id", "pos", "candidate", "strategy")
 
 
+def generate_candidates(spark: SparkSession, data_dir: str, generator: rw.Generator | None = None) -> DataFrame:
+    """Alternative headlines for every training article that needs a rewrite, written before they are returned."""
+    weak = engagement(spark, data_dir).table.where("split = 'train' and needs_rewrite = 1")
+    return materialize(rw.propose_candidates(weak.select("news_id", F.col("title").alias("headline")), generator), "candidates")
+
+
 def best_candidate(spark: SparkSession, data_dir: str) -> DataFrame:
     return rw.best_candidate(_requests(spark, data_dir)).select(
         "request_id", "best_pos", "best", "original_ctr", "best_ctr", "gain", "gain_percent"

@@ -62,6 +62,22 @@ TITLE_VECTORS = T.StructType(
     ]
 )
 
+HEADLINE_VARIANTS = T.StructType(
+    [
+        T.StructField("variant_id", T.LongType()),
+        T.StructField("test_id", T.LongType()),
+        T.StructField("news_id", T.StringType()),
+        T.StructField("headline", T.StringType()),
+    ]
+)
+
+VARIANT_ASSIGNMENTS = T.StructType(
+    [
+        T.StructField("impression_id", T.LongType()),
+        T.StructField("variant_id", T.LongType()),
+    ]
+)
+
 # The parsed form of one usage log line.
 USAGE_EVENT = T.StructType(
     [
@@ -78,6 +94,8 @@ TABLES = {
     "usage_log": USAGE_LOG,
     "candidate_responses": CANDIDATE_RESPONSES,
     "title_vectors": TITLE_VECTORS,
+    "headline_variants": HEADLINE_VARIANTS,
+    "variant_assignments": VARIANT_ASSIGNMENTS,
 }
 
 SPLITS = ("train", "val", "test")

@@ -69,4 +69,4 @@ def duck_views(con, data_dir: str, names) -> None:
         con.execute(f"CREATE OR REPLACE VIEW {name} AS SELECT * FROM read_parquet('{data_dir}/{name}.parquet')")
 
 
-TABLES = ["news", "behaviors", "headline_batch", "usage_log", "candidate_responses", "title_vectors"]
+TABLES = ["news", "behaviors", "headline_batch", "usage_log", "candidate_responses", "title_vectors", "headline_variants", "variant_assignments"]
