@@ -13,4 +13,7 @@ Layout:
     streaming  incremental forms of the CTR and usage counters
 """
 
+# Stored results of another version are not opened; raise it when their layout or values change.
+__version__ = "0.2.0"
+
 __all__ = ["session"]

@@ -19,7 +19,7 @@ from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from engagekit.functions.scoring import estimated_ctr
@@ -223,27 +223,22 @@ class EngagementModel:
     def save(self, path: str) -> None:
         """Model with its manifest (feature order, training median, ...) beside it."""
         self.model.write().overwrite().save(f"{path}/model")
-        manifest = dict(self.manifest, features=self.features)
-        _write_text(path, "manifest.json", json.dumps(manifest, sort_keys=True))
+        write_manifest(path, dict(self.manifest, features=self.features))
 
     @staticmethod
     def load(path: str) -> "EngagementModel":
-        manifest = json.loads(_read_text(path, "manifest.json"))
+        manifest = read_manifest(path)
         return EngagementModel(PipelineModel.load(f"{path}/model"), list(manifest["features"]), manifest)
 
 
-def _write_text(path: str, name: str, text: str) -> None:
-    from pyspark.sql import SparkSession
-
+def write_manifest(path: str, manifest: dict) -> None:
     spark = SparkSession.getActiveSession()
-    spark.createDataFrame([(text,)], "value string").coalesce(1).write.mode("overwrite").text(f"{path}/{name}")
-
+    text = spark.createDataFrame([(json.dumps(manifest, sort_keys=True),)], "value string")
+    text.coalesce(1).write.mode("overwrite").text(f"{path}/manifest.json")
 
-def _read_text(path: str, name: str) -> str:
-    from pyspark.sql import SparkSession
 
-    spark = SparkSession.getActiveSession()
-    return "\n".join(r["value"] for r in spark.read.text(f"{path}/{name}").collect())
+def read_manifest(path: str) -> dict:
+    return json.loads(SparkSession.getActiveSession().read.text(f"{path}/manifest.json").first()["value"])
 
 
 def fit_engagement_model(

@@ -10,7 +10,7 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.ml import Pipeline
-from pyspark.ml.feature import PCA, HashingTF, Normalizer, RegexTokenizer, StandardScaler
+from pyspark.ml.feature import PCA, HashingTF, Normalizer, PCAModel, RegexTokenizer, StandardScaler, StandardScalerModel
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -142,24 +142,34 @@ def embed_titles(articles: DataFrame, encoder: Encoder | None = None) -> DataFra
 class ReducedVectors:
     """A fitted reduction: centring mean, sign-fixed components and variance kept."""
 
-    def __init__(self, scaler, pca, signs: list[float], explained: float, k: int):
+    def __init__(self, scaler: StandardScalerModel, pca: PCAModel):
         self.scaler = scaler
         self.pca = pca
-        self.signs = signs
-        self.explained = explained
-        self.k = k
+        components = pca.pc.toArray()
+        self.k = components.shape[1]
+        # The largest loading of each component is made positive.
+        self.signs = [1.0 if max(column, key=abs) >= 0 else -1.0 for column in components.T.tolist()]
+        self.explained = float(sum(pca.explainedVariance.toArray()))
 
     def transform(self, df: DataFrame, vector: str = "vector") -> DataFrame:
-        """Add ``pca`` (array<double> of k); rows without a vector get k zeros."""
-        has = df.where(F.col(vector).isNotNull()).withColumn("_v", array_to_vector(F.col(vector)))
-        centred = self.scaler.transform(has)
-        projected = self.pca.transform(centred).withColumn("_p", vector_to_array("_pc"))
+        """Add ``pca`` (array<double> of k); rows without a vector get k zeros.
+
+        They are given the mean vector, which the centring takes to zero.
+        """
+        mean = F.array(*[F.lit(float(x)) for x in self.scaler.mean])
+        filled = df.withColumn("_v", array_to_vector(F.coalesce(F.col(vector).cast("array<double>"), mean)))
+        projected = self.pca.transform(self.scaler.transform(filled))
         signs = F.array(*[F.lit(s) for s in self.signs])
-        projected = projected.withColumn("pca", F.zip_with(F.col("_p"), signs, lambda x, s: x * s))
-        zeros = F.array_repeat(F.lit(0.0), self.k)
-        missing = df.where(F.col(vector).isNull()).withColumn("pca", zeros)
-        cols = [c for c in df.columns] + ["pca"]
-        return projected.select(*cols).unionByName(missing.select(*cols))
+        pca = F.zip_with(vector_to_array("_pc"), signs, lambda x, s: x * s + F.lit(0.0))
+        return projected.withColumn("pca", pca).drop("_v", "_c", "_pc")
+
+    def save(self, path: str) -> None:
+        self.scaler.write().overwrite().save(f"{path}/mean")
+        self.pca.write().overwrite().save(f"{path}/components")
+
+    @classmethod
+    def load(cls, path: str) -> "ReducedVectors":
+        return cls(StandardScalerModel.load(f"{path}/mean"), PCAModel.load(f"{path}/components"))
 
 
 def fit_reduction(train: DataFrame, k: int, vector: str = "vector") -> ReducedVectors:
@@ -172,11 +182,4 @@ def fit_reduction(train: DataFrame, k: int, vector: str = "vector") -> ReducedVe
     rows = train.where(F.col(vector).isNotNull()).select(array_to_vector(F.col(vector)).alias("_v"))
     scaler = StandardScaler(inputCol="_v", outputCol="_c", withMean=True, withStd=False).fit(rows)
     pca = PCA(k=k, inputCol="_c", outputCol="_pc").fit(scaler.transform(rows))
-    pc = pca.pc.toArray()
-    signs = []
-    for j in range(pc.shape[1]):
-        col = pc[:, j]
-        top = max(range(len(col)), key=lambda i: abs(col[i]))
-        signs.append(1.0 if col[top] >= 0 else -1.0)
-    explained = float(sum(pca.explainedVariance.toArray()[:k]))
-    return ReducedVectors(scaler, pca, signs, explained, k)
+    return ReducedVectors(scaler, pca)

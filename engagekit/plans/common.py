@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from engagekit.operators import engagement as eng
 from engagekit.operators import features as feat
 from engagekit.session import new_output_path, use_utc
+from engagekit.sources.store import input_state
 from engagekit.sources.tables import read_table
 
 
@@ -30,37 +31,11 @@ class Engagement:
 # Written engagement tables of this process by (Spark application, data folder,
 # state of its files), so a table is derived anew once an input has changed.
 # ``forget_derived_tables`` drops the memo (timing runs use it).
-_ENGAGEMENT: dict[tuple[str, str, int], tuple[str, float | None]] = {}
-
-
-_DERIVED: dict[tuple[str, str, str, int], object] = {}
+_ENGAGEMENT: dict[tuple[str, str, str], tuple[str, float | None]] = {}
 
 
 def forget_derived_tables() -> None:
     _ENGAGEMENT.clear()
-    _DERIVED.clear()
-
-
-def input_state(spark: SparkSession, data_dir: str) -> int:
-    """A number that changes when a file below ``data_dir`` is added, removed or replaced."""
-    folder = spark._jvm.org.apache.hadoop.fs.Path(data_dir)
-    files = folder.getFileSystem(spark._jsc.hadoopConfiguration()).listFiles(folder, True)
-    found = []
-    while files.hasNext():
-        file = files.next()
-        found.append((file.getPath().toString(), file.getLen(), file.getModificationTime()))
-    return hash(tuple(sorted(found)))
-
-
-def remembered(kind: str, spark: SparkSession, data_dir: str, build):
-    """``build()`` once per (kind, Spark application, data folder) and state of its files; later calls reuse it.
-
-    Use only for results already written to storage (paths and small facts).
-    """
-    key = (kind, spark.sparkContext.applicationId, data_dir, input_state(spark, data_dir))
-    if key not in _DERIVED:
-        _DERIVED[key] = build()
-    return _DERIVED[key]
 
 
 def engagement(spark: SparkSession, data_dir: str) -> Engagement:

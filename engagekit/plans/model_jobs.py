@@ -3,7 +3,6 @@ evaluation and monitoring."""
 
 from __future__ import annotations
 
-import json
 import random
 
 from pyspark.ml.regression import RandomForestRegressor
@@ -11,82 +10,74 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from engagekit.functions.text import trim_ws
 from engagekit.operators import evaluation as ev
 from engagekit.operators import features as feat
 from engagekit.operators import model as M
-from engagekit.operators import vectors as vec
 from engagekit.operators.ordering import global_row_number, rank_sum_auc
-from engagekit.plans.common import engagement, remembered, table
+from engagekit.operators.preparation import Preparation, fit_preparation
+from engagekit.operators.rewrite import map_category
+from engagekit.plans.common import engagement, table
 from engagekit.plans.engagement_jobs import ENGAGEMENT_SQL
-from engagekit.session import materialize, new_output_path
+from engagekit.session import materialize
 from engagekit.sources import catalog
+from engagekit.sources.store import latest_version, new_version, publish
+from engagekit.sources.uploads import read_headline_batch
 
 SCORE_COLUMNS = ["split", "news_id", "p", "predicted", "confidence", "estimated_ctr"]
 LABEL_COLUMNS = ["ctr", "total_clicks", "total_impressions", "first_seen", "high_engagement", "needs_rewrite"]
 
+def feature_rows(spark: SparkSession, data_dir: str) -> tuple[DataFrame, dict, str]:
+    """The stored feature table, its manifest and the folder of its preparation; built where none is stored."""
+    path = latest_version(spark, data_dir, "feature_store") or _store_features(spark, data_dir)
+    return spark.read.parquet(f"{path}/features"), M.read_manifest(path), f"{path}/preparation"
 
 
-def feature_rows(spark: SparkSession, data_dir: str, k: int = M.PCA_COMPONENTS) -> tuple[DataFrame, dict]:
-    """``build_feature_rows``, written once per data folder and session and then reused."""
+def _store_features(spark: SparkSession, data_dir: str, k: int = M.PCA_COMPONENTS) -> str:
+    """Write every catalogue article with its model features and, where shown, its CTR and labels.
 
-    def build():
-        rows, manifest = build_feature_rows(spark, data_dir, k)
-        path = new_output_path(spark, "feature_rows")
-        rows.write.mode("overwrite").parquet(path)
-        return path, manifest
-
-    path, manifest = remembered(f"feature_rows_{k}", spark, data_dir, build)
-    return spark.read.parquet(path), manifest
-
-
-def build_feature_rows(spark: SparkSession, data_dir: str, k: int = M.PCA_COMPONENTS) -> tuple[DataFrame, dict]:
-    """Every catalogue article with its model features and, where shown, its CTR and labels.
-
-    The category codes and the title reduction are fitted on train only and
-    applied to every split.
+    The category codes and the title reduction are fitted on train only,
+    applied to every split, and stored beside the table.
     """
     news = catalog.ingest_news(table(spark, data_dir, "news"))
-    coded = feat.encode_category(feat.with_text_features(news), feat.training_categories(news))
-    vectors = vec.latest_vectors(table(spark, data_dir, "title_vectors")).select("news_id", "vector")
-    with_vec = coded.join(vectors, "news_id", "left")
-    reduction = vec.fit_reduction(with_vec.where(F.col("split") == "train"), k)
-    rows = M.with_model_features(reduction.transform(with_vec), k)
+    preparation = fit_preparation(news, k)
     e = engagement(spark, data_dir)
-    labels = e.table.select("split", "news_id", *LABEL_COLUMNS)
-    joined = rows.drop("vector").join(labels, ["split", "news_id"], "left")
+    rows = preparation.transform(news).join(e.table.select("split", "news_id", *LABEL_COLUMNS), ["split", "news_id"], "left")
+    path = new_version(spark, data_dir, "feature_store")
+    rows.write.partitionBy("split").parquet(f"{path}/features")
+    preparation.save(f"{path}/preparation")
+    counts = spark.read.parquet(f"{path}/features").groupBy("split").count().collect()
     manifest = {
         "features": M.feature_order(k),
         "train_median_ctr": e.train_median,
         "pca_components": k,
-        "pca_explained": reduction.explained,
+        "pca_explained": preparation.reduction.explained,
         "label": M.LABEL,
+        "rows_per_split": {row["split"]: row["count"] for row in counts},
     }
-    return joined, manifest
+    M.write_manifest(path, manifest)
+    publish(spark, path)
+    return path
 
 
 def build_feature_store(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write the per-article feature table partitioned by split, with a manifest beside it.
+    """Store the per-article feature table partitioned by split, with a manifest beside it.
 
-    Test rows carry no targets.  Returns the written table.
+    Later jobs open the latest one.  Test rows carry no targets.
     """
-    rows, manifest = feature_rows(spark, data_dir)
-    cols = ["split", "news_id", *manifest["features"], *LABEL_COLUMNS]
-    path = new_output_path(spark, "feature_store")
-    rows.select(*cols).write.mode("overwrite").partitionBy("split").parquet(f"{path}/features")
-    stored = spark.read.parquet(f"{path}/features").select(*cols)
-    counts = {r["split"]: r["n"] for r in stored.groupBy("split").agg(F.count(F.lit(1)).alias("n")).collect()}
-    M._write_text(path, "manifest.json", json.dumps(dict(manifest, rows_per_split=counts), sort_keys=True))
-    return stored
+    _store_features(spark, data_dir)
+    rows, manifest, _ = feature_rows(spark, data_dir)
+    return rows.select("split", "news_id", *manifest["features"], *LABEL_COLUMNS)
 
 
 def interaction_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    rows, _ = feature_rows(spark, data_dir)
+    rows = feature_rows(spark, data_dir)[0]
     return rows.select("split", "news_id", *M.INTERACTIONS)
 
 
 def readiness_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Six checks of the training feature table, each with its measured value, and the number passed."""
-    rows, manifest = feature_rows(spark, data_dir)
+    rows, manifest, _ = feature_rows(spark, data_dir)
     features = manifest["features"]
     train = rows.where(F.col("split") == "train")
     stats = train.agg(
@@ -109,19 +100,21 @@ def readiness_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _fit(spark: SparkSession, data_dir: str) -> tuple[M.EngagementModel, DataFrame]:
-    """The default model of a data folder: fitted on train and saved once, then loaded."""
-    rows, manifest = feature_rows(spark, data_dir)
+def _store_model(spark: SparkSession, data_dir: str) -> tuple[M.EngagementModel, str]:
+    """Fit on the stored train features, and save the model with the preparation of its features."""
+    rows, manifest, preparation = feature_rows(spark, data_dir)
+    model = M.fit_engagement_model(rows.where(F.col("split") == "train"), manifest["features"], manifest=manifest)
+    path = new_version(spark, data_dir, "engagement_model")
+    model.save(path)
+    Preparation.load(spark, preparation).save(f"{path}/preparation")
+    publish(spark, path)
+    return model, path
 
-    def build():
-        train = rows.where(F.col("split") == "train")
-        model = M.fit_engagement_model(train, manifest["features"], manifest=manifest)
-        path = new_output_path(spark, "engagement_model")
-        model.save(path)
-        return path
 
-    path = remembered("engagement_model", spark, data_dir, build)
-    return M.EngagementModel.load(path), rows
+def saved_model(spark: SparkSession, data_dir: str) -> tuple[M.EngagementModel, Preparation]:
+    """The latest saved model and its preparation; trained first only where none is saved."""
+    path = latest_version(spark, data_dir, "engagement_model") or _store_model(spark, data_dir)[1]
+    return M.EngagementModel.load(path), Preparation.load(spark, f"{path}/preparation")
 
 
 def train_engagement_model(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -130,13 +123,9 @@ def train_engagement_model(spark: SparkSession, data_dir: str) -> DataFrame:
     The reloaded model must score every validation article exactly as the
     fitted one did; a difference is an error.
     """
-    rows, manifest = feature_rows(spark, data_dir)
-    train = rows.where(F.col("split") == "train")
-    model = M.fit_engagement_model(train, manifest["features"], manifest=manifest)
-    path = new_output_path(spark, "engagement_model")
-    model.save(path)
+    model, path = _store_model(spark, data_dir)
     reloaded = M.EngagementModel.load(path)
-    val = rows.where(F.col("split") == "val")
+    val = feature_rows(spark, data_dir)[0].where(F.col("split") == "val")
     a = model.score(val).select("news_id", F.col("p").alias("p1"))
     b = reloaded.score(val).select("news_id", F.col("p").alias("p2"))
     differ = a.join(b, "news_id", "full").where(~F.col("p1").eqNullSafe(F.col("p2"))).count()
@@ -147,9 +136,27 @@ def train_engagement_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return auc.select(F.lit("val").alias("split"), F.col("n").alias("n_rows"), "positives", "auc")
 
 
+def score_texts(model: M.EngagementModel, preparation: Preparation, rows: DataFrame) -> DataFrame:
+    """Score any rows with ``title``, ``abstract`` and ``category``: adds p, predicted, confidence, estimated_ctr."""
+    return model.score(preparation.transform(rows))
+
+
+def score_headlines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score uploaded headlines, which have no abstract, with the saved model."""
+    batch = read_headline_batch(table(spark, data_dir, "headline_batch")).where("usable")
+    headlines = batch.select(
+        "upload_id",
+        "line_no",
+        trim_ws(F.col("headline")).alias("title"),
+        F.lit("").alias("abstract"),
+        map_category(F.col("category_in")).alias("category"),
+    )
+    scored = score_texts(*saved_model(spark, data_dir), headlines).withColumnRenamed("title", "headline")
+    return scored.select("upload_id", "line_no", "headline", "category", *SCORE_COLUMNS[2:])
+
+
 def _scored(spark: SparkSession, data_dir: str) -> DataFrame:
-    model, rows = _fit(spark, data_dir)
-    return model.score(rows)
+    return saved_model(spark, data_dir)[0].score(feature_rows(spark, data_dir)[0])
 
 
 def score_articles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -200,7 +207,7 @@ def editorial_triage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Importance of each model feature by name, highest first (ties by name)."""
-    model, _ = _fit(spark, data_dir)
+    model, _ = saved_model(spark, data_dir)
     weights = model.model.stages[-1].featureImportances.toArray()
     rows = [(name, float(w)) for name, w in zip(model.features, weights)]
     df = spark.createDataFrame(rows, "feature string, importance double")
@@ -228,7 +235,7 @@ def chronological_split(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def oversample(spark: SparkSession, data_dir: str) -> DataFrame:
     """Training feature rows rebalanced with synthetic minority rows."""
-    rows, manifest = feature_rows(spark, data_dir)
+    rows, manifest, _ = feature_rows(spark, data_dir)
     train = rows.where((F.col("split") == "train") & F.col(M.LABEL).isNotNull())
     arrays = train.select(M._features_array(manifest["features"]).alias("features"), M.LABEL)
     return M.oversample(arrays)
@@ -236,7 +243,7 @@ def oversample(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def time_aware_validation(spark: SparkSession, data_dir: str, folds: int = 3, settings: M.ModelSettings | None = None) -> DataFrame:
     """Expanding-window folds in time order: fold i trains on blocks before i, tests on block i."""
-    rows, manifest = feature_rows(spark, data_dir)
+    rows, manifest, _ = feature_rows(spark, data_dir)
     train = rows.where((F.col("split") == "train") & F.col(M.LABEL).isNotNull() & F.col("first_seen").isNotNull())
     blocked = materialize(ev.time_blocks(train, folds + 1), "time_blocks")
     out = []
@@ -265,7 +272,7 @@ def tune_classifier(spark: SparkSession, data_dir: str, trials: int = 2, folds:
     0.6-1.0 and least rows per node 1-10 from a seeded generator.  Training
     folds are rebalanced inside each fit; held-out folds never are.
     """
-    rows, manifest = feature_rows(spark, data_dir)
+    rows, manifest, _ = feature_rows(spark, data_dir)
     train = rows.where((F.col("split") == "train") & F.col(M.LABEL).isNotNull())
     folded = materialize(stratified_folds(train, folds, seed), "cv_folds")
     rng = random.Random(seed)
@@ -302,7 +309,7 @@ def permutation_importance(spark: SparkSession, data_dir: str, repeats: int = 10
     takes the value of the row at the same place in a seeded hash order, joined
     by place, and one aggregate gives every R-squared.
     """
-    rows, _ = feature_rows(spark, data_dir)
+    rows = feature_rows(spark, data_dir)[0]
     cols = M.INTERACTIONS
     train = rows.where((F.col("split") == "train") & F.col("ctr").isNotNull())
     for c in cols:
