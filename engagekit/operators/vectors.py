@@ -83,16 +83,17 @@ def refresh_status(news: DataFrame, cache: DataFrame, encoder: str = CURRENT_ENC
     return joined.select("news_id", "title", "title_hash", "cached_at", F.col("cached_at").isNull().alias("needs_embedding"))
 
 
-def merge_cache(cache: DataFrame, new_rows: DataFrame) -> DataFrame:
-    """The cache with ``new_rows`` merged in: the latest row per (news_id, encoder).
+def merge_cache(news: DataFrame, cache: DataFrame, new_rows: DataFrame) -> DataFrame:
+    """The cache with ``new_rows`` merged in: per article of ``news`` and encoder the latest row that counts.
 
-    Rows with a later computed_at replace earlier ones (ties: larger
-    title_hash).  Merging nothing new returns the same rows.
+    Rows of an earlier title or without a vector do not count.  Merging nothing
+    new returns the same rows.
     """
     cols = ["news_id", "encoder", "title_hash", "computed_at", "vector"]
-    rows = cache.select(*cols).unionByName(new_rows.select(*cols))
-    pick = F.max_by(F.struct(*cols), F.struct("computed_at", "title_hash"))
-    return rows.groupBy("news_id", "encoder").agg(pick.alias("r")).select(*[F.col(f"r.{c}").alias(c) for c in cols])
+    rows = cache.select(*cols).unionByName(new_rows.select(*cols)).where("vector is not null")
+    counting = rows.join(current_titles(news).select("news_id", "title_hash"), ["news_id", "title_hash"], "left_semi")
+    latest = F.max_by(F.struct(*cols), "computed_at")
+    return counting.groupBy("news_id", "encoder").agg(latest.alias("r")).select("r.*")
 
 
 # ---------------------------------------------------------------- encoders

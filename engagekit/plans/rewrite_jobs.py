@@ -153,19 +153,29 @@ def top_rewrites(spark: SparkSession, data_dir: str, k: int = 2) -> DataFrame:
     )
 
 
-def variant_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Corpus rows for rewrite variants, inheriting abstract, CTR and label from their original."""
+def latest_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The newest rewrite of each article by strategy: original_id, news_id (of the variant), dataset, title."""
     rows = _rewrite_rows(spark, data_dir)
     latest = rows.groupBy("news_id", "strategy").agg(F.max_by("candidate", F.col("request_id")).alias("title"))
+    return latest.select(
+        F.col("news_id").alias("original_id"),
+        F.concat(F.col("news_id"), F.lit("_rewrite_"), F.col("strategy")).alias("news_id"),
+        F.lit("rewrite_variant").alias("dataset"),
+        "title",
+    )
+
+
+def variant_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Corpus rows for rewrite variants, inheriting abstract, CTR and label from their original."""
     e = engagement(spark, data_dir).table
     priority = F.when(F.col("split") == "train", 0).when(F.col("split") == "val", 1).otherwise(2)
-    inherited = e.groupBy("news_id").agg(
+    inherited = e.groupBy(F.col("news_id").alias("original_id")).agg(
         F.min_by(F.struct("abstract", "ctr", "high_engagement"), priority).alias("o")
     )
-    joined = latest.join(inherited, "news_id", "left")
+    joined = latest_variants(spark, data_dir).join(inherited, "original_id", "left")
     return joined.select(
-        F.concat(F.col("news_id"), F.lit("_rewrite_"), F.col("strategy")).alias("news_id"),
-        F.lit("rewrite_variant").alias("dataset"),
+        "news_id",
+        "dataset",
         "title",
         F.col("o.abstract").alias("abstract"),
         F.col("o.ctr").alias("ctr"),

@@ -42,8 +42,8 @@ def test_refresh_then_rerun_changes_nothing(spark):
         [("N1", "lex-64-v2", hashes["New title"], t0 + dt.timedelta(hours=1), [0.5, 0.5])],
         "news_id string, encoder string, title_hash string, computed_at timestamp, vector array<float>",
     )
-    merged = vec.merge_cache(cache, fresh)
+    merged = vec.merge_cache(news, cache, fresh)
     assert merged.count() == 2
     assert not any(r.needs_embedding for r in vec.refresh_status(news, merged).collect())
-    again = vec.merge_cache(merged, fresh.limit(0))
+    again = vec.merge_cache(news, merged, fresh.limit(0))
     assert sorted(map(tuple, again.collect())) == sorted(map(tuple, merged.collect()))
