@@ -26,7 +26,7 @@ from engagekit.functions.scoring import estimated_ctr
 from engagekit.operators import features as feat
 from engagekit.operators.neighbours import nearest_instances
 from engagekit.operators.ordering import global_row_number, running_totals
-from engagekit.session import materialize
+from engagekit.session import discard, materialize
 
 LABEL = "high_engagement"
 TEXT_FEATURES = [f for f in feat.EDITORIAL_FEATURES if f != "category_enc"] + ["category_code"]
@@ -143,15 +143,18 @@ def oversample(rows: DataFrame, label: str = LABEL, seed: int = SEED, k: int = N
     makers = totals.select("_vid", n_draws.alias("_n")).where(F.col("_n") > 0)
     # Draws are cut into chunks of DRAW_CHUNK before they are generated, so a
     # vector shared by a third of the rows is spread over many tasks.
-    chunks = makers.select(
-        "_vid", "_n", F.explode(F.sequence(F.lit(0), F.floor((F.col("_n") - 1) / DRAW_CHUNK))).alias("_c")
+    partners = distinct.select("_vid", F.col("x").alias("features")).join(nbrs, "_vid")
+    chunks = makers.join(partners, "_vid").select(
+        "*", F.explode(F.sequence(F.lit(0), F.floor((F.col("_n") - 1) / DRAW_CHUNK))).alias("_c")
     ).repartition("_vid", "_c")
     draws = chunks.select(
         "_vid",
+        "features",
+        "nbrs",
         F.explode(
             F.sequence(F.col("_c") * DRAW_CHUNK + 1, F.least(F.col("_n"), (F.col("_c") + 1) * DRAW_CHUNK))
         ).alias("_j"),
-    ).join(distinct.select("_vid", F.col("x").alias("features")).join(nbrs, "_vid"), "_vid")
+    )
     size = F.size(F.col("nbrs"))
     pick = F.when(size > 0, F.pmod(F.xxhash64(F.lit(seed), F.col("_vid"), F.col("_j"), F.lit(1)), size).cast("int"))
     u = _uniform(F.lit(seed), F.col("_vid"), F.col("_j"), F.lit(2))
@@ -241,6 +244,27 @@ def read_manifest(path: str) -> dict:
     return json.loads(SparkSession.getActiveSession().read.text(f"{path}/manifest.json").first()["value"])
 
 
+def training_rows(train: DataFrame, features: Sequence[str], rebalance: bool = True, seed: int = SEED) -> DataFrame:
+    """The labelled rows as feature arrays, rebalanced when asked, and written.
+
+    The trees read their input many times, and a lost executor then re-reads
+    files instead of replaying the rebalancing.
+    """
+    labelled = train.where(F.col(LABEL).isNotNull()).withColumn("features", _features_array(features))
+    rows = oversample(labelled, seed=seed) if rebalance else labelled.withColumn("label", F.col(LABEL).cast("int"))
+    return materialize(rows.select("features", "label"), "model_input")
+
+
+def fit_trees(
+    prepared: DataFrame, features: Sequence[str], settings: ModelSettings | None = None, manifest: dict | None = None
+) -> EngagementModel:
+    """Fit boosted trees on the output of ``training_rows``."""
+    assembler = VectorAssembler(inputCols=["features"], outputCol="_fv")
+    pipeline = Pipeline(stages=[assembler, (settings or ModelSettings()).estimator()])
+    model = pipeline.fit(prepared.select(array_to_vector("features").alias("features"), "label"))
+    return EngagementModel(model, list(features), dict(manifest or {}))
+
+
 def fit_engagement_model(
     train: DataFrame,
     features: Sequence[str],
@@ -249,15 +273,7 @@ def fit_engagement_model(
     manifest: dict | None = None,
 ) -> EngagementModel:
     """Fit boosted trees on labelled rows, rebalanced first when asked."""
-    settings = settings or ModelSettings()
-    labelled = train.where(F.col(LABEL).isNotNull()).withColumn("features", _features_array(features))
-    rows = oversample(labelled, seed=settings.seed) if rebalance else labelled.select(
-        "features", F.col(LABEL).cast("int").alias("label")
-    )
-    # Written before fitting: the trees read their input many times, and a
-    # lost executor then re-reads files instead of replaying the rebalancing.
-    prepared = materialize(rows.select("features", "label"), "model_input")
-    prepared = prepared.select(array_to_vector("features").alias("features"), "label")
-    assembler = VectorAssembler(inputCols=["features"], outputCol="_fv")
-    model = Pipeline(stages=[assembler, settings.estimator()]).fit(prepared)
-    return EngagementModel(model, list(features), dict(manifest or {}))
+    prepared = training_rows(train, features, rebalance, (settings or ModelSettings()).seed)
+    model = fit_trees(prepared, features, settings, manifest)
+    discard(prepared)
+    return model

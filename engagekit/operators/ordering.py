@@ -24,8 +24,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-DEFAULT_BUCKETS = 64
-
 
 def _bucket_edges(df: DataFrame, key: str, group_cols: Sequence[str], buckets: int) -> DataFrame | list[float]:
     probs = [i / buckets for i in range(1, buckets)]
@@ -36,8 +34,13 @@ def _bucket_edges(df: DataFrame, key: str, group_cols: Sequence[str], buckets: i
     return list(row["_edges"] or []) if row is not None else []
 
 
-def _with_bucket(df: DataFrame, key: str, group_cols: Sequence[str], buckets: int) -> DataFrame:
-    """Add ``_bucket``: the number of edges strictly below the key value."""
+def _with_bucket(df: DataFrame, key: str, group_cols: Sequence[str], buckets: int | None) -> DataFrame:
+    """Add ``_bucket``: the number of edges strictly below the key value.
+
+    By default there are as many buckets as shuffle partitions, the setting
+    that follows the size of the data.
+    """
+    buckets = buckets or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     if buckets <= 1:
         return df.withColumn("_bucket", F.lit(0))
     edges = _bucket_edges(df, key, group_cols, buckets)
@@ -46,10 +49,7 @@ def _with_bucket(df: DataFrame, key: str, group_cols: Sequence[str], buckets: in
         distinct_edges = sorted(set(edges))
         if not distinct_edges:
             return df.withColumn("_bucket", F.lit(0))
-        bucket = F.lit(0)
-        for edge in distinct_edges:
-            bucket = bucket + F.when(value > F.lit(edge), 1).otherwise(0)
-        return df.withColumn("_bucket", bucket)
+        return df.withColumn("_bucket", F.coalesce(F.size(F.filter(F.lit(distinct_edges), lambda e: e < value)), F.lit(0)))
     with_edges = df.join(edges, list(group_cols), "left")
     bucket = F.size(F.filter(F.coalesce(F.col("_edges"), F.array().cast("array<double>")), lambda e: e < value))
     return with_edges.withColumn("_bucket", bucket).drop("_edges")
@@ -61,7 +61,7 @@ def running_totals(
     weights: Sequence[str],
     group_cols: Sequence[str] = (),
     descending: bool = False,
-    buckets: int = DEFAULT_BUCKETS,
+    buckets: int | None = None,
 ) -> DataFrame:
     """Running sums of ``weights`` in order of ``key`` within each group.
 
@@ -99,7 +99,7 @@ def exact_quantiles(
     value: str,
     probs: Sequence[float],
     group_cols: Sequence[str] = (),
-    buckets: int = DEFAULT_BUCKETS,
+    buckets: int | None = None,
 ) -> DataFrame:
     """Exact quantiles with linear interpolation between order statistics.
 
@@ -179,7 +179,7 @@ def scalar_quantiles(df: DataFrame, value: str, probs: Sequence[float]) -> list[
 def global_row_number(
     df: DataFrame,
     order_cols: Sequence[str],
-    buckets: int = DEFAULT_BUCKETS,
+    buckets: int | None = None,
 ) -> DataFrame:
     """Add ``row_idx``: the 0-based place of each row in the order of ``order_cols``.
 

@@ -270,13 +270,13 @@ def tune_classifier(spark: SparkSession, data_dir: str, trials: int = 2, folds:
 
     Each trial draws depth 3-6, 5-20 trees, step 0.05-0.3, row sampling
     0.6-1.0 and least rows per node 1-10 from a seeded generator.  Training
-    folds are rebalanced inside each fit; held-out folds never are.
+    folds are rebalanced once, before the trials; held-out folds never are.
     """
     rows, manifest, _ = feature_rows(spark, data_dir)
     train = rows.where((F.col("split") == "train") & F.col(M.LABEL).isNotNull())
     folded = materialize(stratified_folds(train, folds, seed), "cv_folds")
+    fit_rows = [M.training_rows(folded.where(F.col("fold") != f), manifest["features"], seed=seed) for f in range(folds)]
     rng = random.Random(seed)
-    # Tree counts stay small: every trial fits one model per fold.
     results = []
     for t in range(trials):
         s = M.ModelSettings(
@@ -289,7 +289,7 @@ def tune_classifier(spark: SparkSession, data_dir: str, trials: int = 2, folds:
         )
         aucs = []
         for f in range(folds):
-            model = M.fit_engagement_model(folded.where(F.col("fold") != f), manifest["features"], s)
+            model = M.fit_trees(fit_rows[f], manifest["features"], s)
             row = rank_sum_auc(model.score(folded.where(F.col("fold") == f)), "p", M.LABEL).first()
             if row and row["auc"] is not None:
                 aucs.append(row["auc"])

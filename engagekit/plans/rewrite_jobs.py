@@ -207,39 +207,34 @@ def optimize_worst(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame
 def refine_in_layers(spark: SparkSession, data_dir: str, min_gain: float = 0.001) -> DataFrame:
     """Up to three gated rounds of candidates per article, returning the best round.
 
-    Round r uses the latest request of layer r for the article and starts from
-    the previous round's winner.  Round 2 runs when round 1 gained more than
-    ``min_gain``; round 3 when round 2 beat round 1.  Everything after the
-    per-(article, layer) pick is row-local.
+    Round r takes the best candidate of all requests of layer r for the article
+    and keeps the previous round's winner unless it is beaten.  Round 2 runs
+    when round 1 gained more than ``min_gain``; round 3 when round 2 beat
+    round 1.  The candidates are reduced to the best per article and layer on
+    the map side.
     """
-    requests = _requests(spark, data_dir)
+    requests = _requests(spark, data_dir).withColumn(
+        "found", rw.choose_best(F.transform("cands", lambda c: F.struct(c["pos"].alias("pos"), c["candidate"].alias("text"))))
+    )
+    # Of equally good candidates the one of the earliest request counts.
+    found = F.struct("found.score", (-F.col("request_id")).alias("order"), "found.text")
     per_layer = requests.groupBy("news_id").agg(
-        F.first("original").alias("original"),
-        *[F.max_by(F.col("cands"), F.when(F.col("layer") == r, F.col("request_id"))).alias(f"c{r}") for r in (1, 2, 3)],
+        F.coalesce(F.first("original"), F.lit("")).alias("original"),
+        *[F.max(F.when((F.col("layer") == r) & F.col("found").isNotNull(), found)).alias(f"c{r}") for r in (1, 2, 3)],
     )
 
-    def best_of(start: str, cands: str):
-        arr = F.concat(
-            F.array(F.struct(F.lit(0).alias("pos"), F.col(start).alias("text"))),
-            F.transform(F.coalesce(F.col(cands), F.array().cast("array<struct<pos:int,candidate:string>>")),
-                        lambda c: F.struct(c["pos"].alias("pos"), c["candidate"].alias("text"))),
-        )
-        return rw.choose_best(arr)
+    def improved(start: str, found: str):
+        better = F.struct(f"{found}.score", f"{found}.text")
+        return F.when(F.col(f"{found}.score") > F.col(f"{start}.score"), better).otherwise(F.col(start))
 
-    base = per_layer.withColumn("original", F.coalesce(F.col("original"), F.lit(""))).withColumn(
-        "original_ctr", stand_in_ctr(F.col("original"))
-    )
-    r1 = base.withColumn("b1", best_of("original", "c1")).withColumn("t1", F.col("b1.text"))
+    base = per_layer.withColumn("original_ctr", stand_in_ctr(F.col("original")))
+    r0 = base.withColumn("b0", F.struct(F.col("original_ctr").alias("score"), F.col("original").alias("text")))
+    r1 = r0.withColumn("b1", improved("b0", "c1"))
     run2 = (F.col("b1.score") - F.col("original_ctr")) > min_gain
-    r2 = r1.withColumn("b2", F.when(run2, best_of("t1", "c2"))).withColumn("t2", F.col("b2.text"))
+    r2 = r1.withColumn("b2", F.when(run2, improved("b1", "c2")))
     run3 = run2 & (F.col("b2.score") > F.col("b1.score"))
-    r3 = r2.withColumn("b3", F.when(run3, best_of("t2", "c3")))
-    rounds = F.array(
-        F.struct(F.col("original_ctr").alias("score"), F.lit(0).alias("neg_round"), F.col("original").alias("text")),
-        F.struct(F.col("b1.score").alias("score"), F.lit(-1).alias("neg_round"), F.col("b1.text").alias("text")),
-        F.struct(F.col("b2.score").alias("score"), F.lit(-2).alias("neg_round"), F.col("b2.text").alias("text")),
-        F.struct(F.col("b3.score").alias("score"), F.lit(-3).alias("neg_round"), F.col("b3.text").alias("text")),
-    )
+    r3 = r2.withColumn("b3", F.when(run3, improved("b2", "c3")))
+    rounds = F.array(*[F.struct(f"b{r}.score", F.lit(-r).alias("neg_round"), f"b{r}.text") for r in range(4)])
     best = F.array_max(F.filter(rounds, lambda r: r["score"].isNotNull()))
     return r3.select(
         "news_id",
