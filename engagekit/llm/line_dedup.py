@@ -1,120 +1,122 @@
-"""Line-level deduplication by pairwise alignment.
+"""Line-level deduplication by runs of lines that an earlier document has.
 
-Documents that share a distinctive line are aligned with a patience diff, and
-the blocks of lines they have in common are deleted from the later one, that
-is the one with the larger id.
+Every block of lines that a document has in common with an earlier one, that is
+one with a smaller id, is deleted from it, wherever the block stands in either.
 
-Each line links a document to one earlier document only, the first that holds
-the line.  So a line in a million documents makes a million links and not a
-million squared, and no line has to be left out for being frequent.
+A block is found by its shortest runs of lines with enough characters: the one
+that starts, and the one that ends, at each line.  The runs inside a common
+block cover all of it.  Each run is looked up once, by hash, for the smallest id
+that holds it.  So a run in a million documents makes a million matches and not
+a million squared, and nothing has to be left out for being frequent or short.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import accumulate
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from engagekit.llm.patience import common_blocks
 from engagekit.session import discard, materialize
 
-#: A line of fewer characters says too little to suggest that two documents overlap.
-LINK_CHARS = 40
 #: Common blocks with fewer characters stay: short phrases and notices recur by themselves.
 BLOCK_CHARS = 100
 
 _KEPT = "array<struct<start:int,length:int>>"
-
-
-def _sequences(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
-    """(id, copy, hashes, chars): the lines of every distinct text; ``copy`` tells texts of one id apart."""
+#: The hash of a run is a polynomial of its lines' hashes, modulo a prime.
+_BASE, _PRIME = 1_469_598_103_934_665_603, (1 << 61) - 1
+
+
+def run_bounds(chars: np.ndarray, block_chars: int) -> tuple[np.ndarray, np.ndarray]:
+    """First and past-the-end line of the shortest runs with ``block_chars`` characters that start or end at each line."""
+    before = np.concatenate([[0], np.cumsum(chars, dtype=np.int64)])
+    ends = np.searchsorted(before, before[:-1] + block_chars)
+    starts = np.searchsorted(before, before[1:] - block_chars, side="right") - 1
+    places = np.arange(len(chars))
+    from_here, to_here = ends <= len(chars), starts >= 0
+    bounds = np.concatenate([
+        np.stack([places[from_here], ends[from_here]], axis=1), np.stack([starts[to_here], places[to_here] + 1], axis=1),
+    ])
+    code = np.unique(bounds[:, 0] * (len(chars) + 1) + bounds[:, 1])
+    return code // (len(chars) + 1), code % (len(chars) + 1)
+
+
+def _runs(docs: DataFrame, id_col: str, text_col: str, block_chars: int) -> DataFrame:
+    """(id, copy, n_lines, start, end, run): the runs of every text by hash; ``copy`` tells texts of one id apart."""
     lines = F.split(text_col, "\n")
-    return docs.where(F.col(id_col).isNotNull() & F.col(text_col).isNotNull()).select(
+    sequences = docs.where(F.col(id_col).isNotNull() & F.col(text_col).isNotNull()).select(
         F.col(id_col).alias("id"),
         F.xxhash64(text_col).alias("copy"),
         F.transform(lines, lambda x: F.xxhash64(F.btrim(x))).alias("hashes"),
         F.transform(lines, lambda x: F.length(F.btrim(x))).alias("chars"),
-    ).dropDuplicates(["id", "copy"])
+    )
 
+    def find(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        powers = [1]
+        for batch in batches:
+            sizes, starts, ends, runs = [], [np.zeros(0, np.int64)], [np.zeros(0, np.int64)], []
+            for hashes, chars in zip(batch["hashes"], batch["chars"]):
+                start, end = run_bounds(chars, block_chars)
+                while len(powers) <= len(hashes):
+                    powers.append(powers[-1] * _BASE % _PRIME)
+                prefix = list(accumulate(hashes.tolist(), lambda p, h: (p * _BASE + h) % _PRIME, initial=0))
+                runs += [(prefix[e] - prefix[s] * powers[e - s]) % _PRIME for s, e in zip(start.tolist(), end.tolist())]
+                sizes.append(len(start))
+                starts.append(start)
+                ends.append(end)
+            of = np.repeat(np.arange(len(batch)), sizes)
+            yield pd.DataFrame({
+                "id": batch["id"].to_numpy()[of], "copy": batch["copy"].to_numpy()[of],
+                "n_lines": batch["chars"].map(len).to_numpy()[of],
+                "start": np.concatenate(starts), "end": np.concatenate(ends), "run": np.array(runs, np.int64),
+            })
 
-def _overlaps(sequences: DataFrame, link_chars: int) -> tuple[DataFrame, DataFrame]:
-    """The written (line, first document holding it) table, and the distinct pairs it leads to."""
-    lines = sequences.select(
-        "id", "copy", F.explode(F.array_distinct(F.arrays_zip("hashes", "chars"))).alias("line")
-    ).where(F.col("line.chars") >= link_chars).select("id", "copy", F.col("line.hashes").alias("line"))
-    first = materialize(
-        lines.groupBy("line").agg(F.min(F.struct("id", "copy")).alias("first"), F.count("*").alias("n"))
-        .where("n > 1").select("line", "first"),
-        "first-holders",
-    )
-    pairs = lines.join(first, "line").where(F.col("first.id") < F.col("id"))
-    return first, pairs.select("id", "copy", "first").distinct()
+    id_type = docs.schema[id_col].dataType.simpleString()
+    return sequences.mapInPandas(find, f"id {id_type}, copy long, n_lines int, start int, end int, run long")
 
 
-def shared_lines(docs: DataFrame, id_col: str, text_col: str, link_chars: int, block_chars: int) -> DataFrame:
+def shared_lines(docs: DataFrame, id_col: str, text_col: str, block_chars: int) -> DataFrame:
     """(id, copy, kept, n_removed): the runs of lines that stay in each document that loses some."""
-    sequences = materialize(_sequences(docs, id_col, text_col), "line-hashes")
-    first, pairs = _overlaps(sequences, link_chars)
-    pairs = materialize(pairs, "overlapping-documents")
-    earlier = sequences.select(F.struct("id", "copy").alias("first"), "hashes")
-    own = sequences.join(pairs.select("id", "copy").distinct(), ["id", "copy"])
-    rows = (
-        pairs.join(earlier, "first").select("id", "copy", F.lit(1).alias("role"), "hashes", F.lit(None).cast("array<int>").alias("chars"))
-        .union(own.select("id", "copy", F.lit(0).alias("role"), "hashes", "chars"))
-        .repartition("id", "copy").sortWithinPartitions("id", "copy", "role")
+    runs = materialize(_runs(docs, id_col, text_col, block_chars), "line-runs")
+    first = materialize(
+        runs.groupBy("run").agg(F.min("id").alias("first"), F.max("id").alias("last"))
+        .where("first < last").select("run", "first"),
+        "first-holders",
+    )
+    found = runs.join(first, "run").where("first < id").groupBy("id", "copy").agg(
+        F.max("n_lines").alias("n_lines"), F.collect_list("start").alias("starts"), F.collect_list("end").alias("ends")
     )
 
-    def align(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        """A document's own lines come first, then those of each earlier partner, one at a time."""
-        done: list[tuple] = []
-        current = None
+    def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            for id_, copy, role, hashes, chars in batch.itertuples(index=False):
-                if role == 0:
-                    done += result(current)
-                    current = (id_, copy, hashes.tolist(), chars, bytearray(len(hashes)))
-                else:
-                    _, _, lines, sizes, gone = current
-                    for start, _, length in common_blocks(lines, hashes.tolist()):
-                        if sizes[start : start + length].sum() >= block_chars:
-                            gone[start : start + length] = b"\1" * length
-            yield pd.DataFrame(done, columns=["id", "copy", "kept", "n_removed"])
             done = []
-        yield pd.DataFrame(result(current), columns=["id", "copy", "kept", "n_removed"])
-
-    def result(current: tuple | None) -> list[tuple]:
-        if current is None or not any(current[4]):
-            return []
-        kept, at = [], 0
-        gone = current[4]
-        while at < len(gone):
-            start = gone.find(0, at)
-            if start < 0:
-                break
-            end = gone.find(1, start)
-            at = len(gone) if end < 0 else end
-            kept.append({"start": start, "length": at - start})
-        return [(current[0], current[1], kept, sum(gone))]
+            for id_, copy, n_lines, starts, ends in batch.itertuples(index=False):
+                depth = np.bincount(starts, minlength=n_lines + 1) - np.bincount(ends, minlength=n_lines + 1)
+                stays = np.cumsum(depth[:-1]) == 0
+                edges = np.flatnonzero(np.diff(stays.astype(np.int8), prepend=0, append=0)).tolist()
+                kept = [{"start": a, "length": b - a} for a, b in zip(edges[::2], edges[1::2])]
+                done.append((id_, copy, kept, n_lines - int(stays.sum())))
+            yield pd.DataFrame(done, columns=["id", "copy", "kept", "n_removed"])
 
     id_type = docs.schema[id_col].dataType.simpleString()
-    out = materialize(rows.mapInPandas(align, f"id {id_type}, copy long, kept {_KEPT}, n_removed int"), "kept-lines")
-    discard(sequences, first, pairs)
+    out = materialize(found.mapInPandas(cut, f"id {id_type}, copy long, kept {_KEPT}, n_removed int"), "kept-lines")
+    discard(runs, first)
     return out
 
 
 def remove_shared_lines(
-    docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-    link_chars: int = LINK_CHARS, block_chars: int = BLOCK_CHARS,
+    docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", block_chars: int = BLOCK_CHARS
 ) -> DataFrame:
     """(document, n_removed_lines): every row of ``docs`` as a struct, with its text's shared blocks deleted.
 
     A null id or text is left as it is and shares nothing.  Rows with the same
-    id are never compared with each other.  A text that occurs before as a
-    whole becomes empty.
+    id are never compared with each other.  A text of ``block_chars`` characters
+    or more that occurs before as a whole becomes empty.
     """
-    edits = shared_lines(docs, id_col, text_col, link_chars, block_chars)
+    edits = shared_lines(docs, id_col, text_col, block_chars)
     # The texts move once, to their edits, at every size; the edits of a partition fit in its hash table.
     edits = edits.hint("shuffle_hash")
     packed = docs.select(F.struct("*").alias("document"))
