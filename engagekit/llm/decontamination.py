@@ -3,7 +3,8 @@
 Texts are reduced to templates: numbers, capitalised words and units of
 measure become typed placeholders.  Windows of template words are joined by
 their hash, so a question copied with other figures or names still meets its
-original.  A match counts only if the slots are filled consistently: where the
+original.  Names are also compared as plain words without regard to case, so a
+copy in capitals or in lower case is found too.  A match counts only if the slots are filled consistently: where the
 benchmark item repeats a number or name, the document repeats its own, and
 where they differ, the document's differ too.
 """
@@ -52,24 +53,50 @@ def template_word(word: Column) -> Column:
     )
 
 
-def _windows(template: Column, size: int) -> Column:
-    """Hash of every window of ``size`` template words; null for a shorter text.
+def folded_word(word: Column) -> Column:
+    """A word without regard to case: '<number>', '<unit>', or its lower-case form."""
+    lower = F.lower(word)
+    return F.when(word.rlike(r"^\p{N}"), "<number>").when(lower.isin(*UNITS), "<unit>").otherwise(lower)
+
+
+#: The forms in which words are compared, as hashes.  Only items that templates cannot tell apart use 'exact'.
+_FORMS = {"template": template_word, "folded": folded_word, "exact": F.lower}
+
+
+def _with_forms(rows: DataFrame, forms: list[str]) -> DataFrame:
+    """``rows`` with a column of word hashes for each form of their ``words``."""
+    return rows.select("*", *[F.transform("words", lambda w: F.xxhash64(_FORMS[form](w))).alias(form) for form in forms])
 
-    ``template`` must be a column of the table: an expression would be worked
-    out again for every window.
+
+def _windows(form: str, size: int) -> Column:
+    """Hash of every window of ``size`` words in a form; empty for a shorter text.
+
+    The form must be a column of the table: an expression would be worked out
+    again for every window.
     """
-    last = F.size(template) - size + 1
-    return F.when(last > 0, F.transform(F.sequence(F.lit(1), last), lambda i: F.xxhash64(F.slice(template, i, size))))
+    last = F.size(form) - size + 1
+    hashes = F.transform(F.sequence(F.lit(1), F.greatest(last, F.lit(1))), lambda i: F.xxhash64(F.slice(form, i, size)))
+    return F.when(last > 0, hashes).otherwise(F.array().cast("array<long>"))
 
 
 def _benchmark_windows(benchmark: DataFrame, id_col: str, text_col: str, size: int, plain_words: int) -> DataFrame:
-    """(window, item, item_at, filled) for the benchmark windows with enough plain words; ``filled`` has the words."""
-    rows = benchmark.select(F.col(id_col).alias("item"), words(F.col(text_col)).alias("words"))
-    templates = rows.select("item", "words", F.transform("words", template_word).alias("template"))
-    found = templates.select("*", F.posexplode(_windows(F.col("template"), size)).alias("item_at", "window"))
-    plain = F.filter(F.slice("template", F.col("item_at") + 1, size), lambda w: ~F.startswith(w, F.lit("<")))
-    return found.where(F.size(plain) >= plain_words).select(
-        "window", "item", "item_at", F.slice("words", F.col("item_at") + 1, size).alias("filled")
+    """(window, item, item_at, form, size, filled) for the windows of all items; ``filled`` has the words.
+
+    Windows with enough plain words stand in both template and folded form.
+    An item without any has windows of exact words, or a single one if it is shorter.
+    """
+    rows = benchmark.select(F.col(id_col).alias("item"), words(F.col(text_col)).alias("words")).where(F.size("words") > 0)
+    rows = _with_forms(rows, list(_FORMS)).withColumn("plain", F.transform("words", lambda w: ~F.startswith(template_word(w), F.lit("<"))))
+    starts = F.sequence(F.lit(0), F.greatest(F.size("words") - size, F.lit(0)))
+    telling = F.filter(starts, lambda i: F.size(F.filter(F.slice("plain", i + 1, size), lambda x: x)) >= plain_words)
+    rows = rows.withColumn("telling", F.when(F.size("words") >= size, telling).otherwise(F.array().cast("array<int>")))
+    is_exact = F.size("telling") == 0
+    places = rows.select("*", is_exact.alias("is_exact"), F.explode(F.when(is_exact, starts).otherwise(F.col("telling"))).alias("item_at"))
+    forms = F.when(F.col("is_exact"), F.array(F.lit("exact"))).otherwise(F.array(F.lit("template"), F.lit("folded")))
+    codes = F.when(F.col("form") == "exact", F.col("exact")).when(F.col("form") == "folded", F.col("folded")).otherwise(F.col("template"))
+    return places.withColumn("form", F.explode(forms)).select(
+        F.xxhash64(F.slice(codes, F.col("item_at") + 1, size)).alias("window"), "item", "item_at", "form",
+        F.least(F.size("words"), F.lit(size)).alias("size"), F.slice("words", F.col("item_at") + 1, size).alias("filled"),
     )
 
 
@@ -89,33 +116,37 @@ def find_leaks(
     """(id, item id, matched_windows, item_windows): the benchmark items that each document holds.
 
     Windows of all documents are compared.  Documents with a null id or text
-    hold nothing, and neither do items with a null id or text or fewer words
-    than a window.  Rows that repeat an id are judged together.
+    hold nothing, and neither do items with a null id or text or without a
+    word.  Items shorter than a window, or with hardly a plain word, must occur in
+    the same words.  Rows that repeat an id are judged together.
     """
     items = materialize(
         _benchmark_windows(benchmark.dropna(subset=[item_id, item_text]), item_id, item_text, window_words, plain_words),
         "benchmark-windows",
     )
-    templates = docs.dropna(subset=[id_col, text_col]).select(
-        F.col(id_col).alias("id"), F.transform(words(F.col(text_col)), template_word).alias("template")
-    )
-    windows = templates.select("id", F.explode(_windows(F.col("template"), window_words)).alias("window"))
+    used = [(r["form"], r["size"]) for r in items.select("form", "size").distinct().collect()]
+    forms = sorted({form for form, _ in used})
+    texts = docs.dropna(subset=[id_col, text_col]).select(F.col(id_col).alias("id"), words(F.col(text_col)).alias("words"))
+    every = F.array_distinct(F.concat(F.array().cast("array<long>"), *[_windows(form, size) for form, size in used]))
+    windows = _with_forms(texts, forms).select("id", F.explode(every).alias("window"))
     suspects = materialize(
         windows.join(items.select("window").distinct(), "window").select("id").distinct(), "documents-with-matches"
     )
 
     # The words behind the windows are only looked at in documents that match somewhere.
-    own = docs.select(F.col(id_col).alias("id"), words(F.col(text_col)).alias("words")).join(suspects, "id")
-    own = own.withColumn("template", F.transform("words", template_word)).withColumn("windows", _windows(F.col("template"), window_words))
-    own_windows = own.select(
-        "id", F.explode(F.transform("windows", lambda w, i: F.struct(
-            w.alias("window"), i.alias("at"), F.slice("words", i + 1, window_words).alias("own"),
-        ))).alias("w"),
-    ).select("id", "w.*")
+    own = _with_forms(texts.join(suspects, "id"), forms)
+    placed = [
+        F.transform(_windows(form, size), lambda w, i: F.struct(
+            w.alias("window"), i.alias("at"), F.slice("words", i + 1, size).alias("own"),
+        )) for form, size in used
+    ]
+    nothing = F.array().cast("array<struct<window:long,at:int,own:array<string>>>")
+    own_windows = own.select("id", F.explode(F.concat(nothing, *placed)).alias("w")).select("id", "w.*")
     slots = F.filter(
         F.zip_with("filled", "own", lambda a, b: F.struct(a.alias("item_word"), b.alias("own_word"))),
         lambda p: template_word(p["item_word"]).isin("<number>", "<name>"),
     )
+    slots = F.transform(slots, lambda p: F.struct(F.lower(p["item_word"]).alias("item_word"), F.lower(p["own_word"]).alias("own_word")))
     matches = own_windows.join(items, "window")
     # Windows at the same distance come from one copy, whose slots must agree over its whole length.
     copies = matches.groupBy("id", "item", (F.col("at") - F.col("item_at")).alias("shift")).agg(

@@ -109,6 +109,14 @@ def test_reparameterised_questions_leak(spark, text, leaks):
     assert [(r.doc_id, r.item_id) for r in decontamination.find_leaks(docs, items).collect()] == [(1, 7)] * leaks
 
 
+@pytest.mark.parametrize("change", [str.upper, str.lower, str.title])
+def test_questions_copied_in_another_case_leak(spark, change):
+    item = "The Museum in Oslo shows old boats and The Guide says that they are from the north where Leif was born"
+    docs = spark.createDataFrame([(1, "so " + change(item), "en", "a", 1, "w")], DOCS)
+    items = spark.createDataFrame([(7, item)], "item_id long, text string")
+    assert [(r.doc_id, r.item_id) for r in decontamination.find_leaks(docs, items).collect()] == [(1, 7)]
+
+
 def test_quality_fences_follow_the_group(spark):
     rng = random.Random(3)
 
