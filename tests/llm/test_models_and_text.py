@@ -117,6 +117,14 @@ def test_questions_copied_in_another_case_leak(spark, change):
     assert [(r.doc_id, r.item_id) for r in decontamination.find_leaks(docs, items).collect()] == [(1, 7)]
 
 
+def test_items_without_a_telling_window_leak_in_the_same_words(spark):
+    items = [(1, "What is the capital of France?"), (2, "1 2 3 4 5 6 7 8 9 10"), (3, QUESTION), (4, "?")]
+    texts = ["Q: what is the capital of France", "What is the capital of Spain?", "0 1 2 3 4 5 6 7 8 9 10", "2 3 4 5 6 7 8 9 11 12 13"]
+    docs = spark.createDataFrame([(i, t, "en", "a", 1, "w") for i, t in enumerate(texts)], DOCS)
+    found = decontamination.find_leaks(docs, spark.createDataFrame(items, "item_id long, text string")).collect()
+    assert {(r.doc_id, r.item_id) for r in found if r.matched_windows == r.item_windows} == {(0, 1), (2, 2)}
+
+
 def test_quality_fences_follow_the_group(spark):
     rng = random.Random(3)
 
