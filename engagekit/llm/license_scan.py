@@ -8,6 +8,9 @@ whole and line by line, which finds both licence files and licence notices.
 
 from __future__ import annotations
 
+import json
+from pathlib import Path
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -19,7 +22,15 @@ SPELLINGS = (
     ("acknowledgement", "acknowledgment"), ("favour", "favor"), ("organisation", "organization"),
     ("merchantibility", "merchantability"), ("per cent", "percent"),
 )
-_COPYRIGHT_LINE = r"(?m)^[^\p{L}\n]*(?:copyright\b|\(c\)|©|all rights reserved).*$"
+#: Words after "copyright" at the start of a line that belong to a licence's own sentences, wherever they wrap.
+_PROSE = (
+    "also|and|are|disclaimer|doctrines|holders?|if|interests?|in|is|laws?|licenses?|like|line|notices?|on|or|owners?|ownership"
+    "|patent|permission|rights?|statement|status|the software|those|to|treaty"
+)
+_COPYRIGHT_LINE = (
+    r"(?m)^[^\p{L}\n]*(?:copyright\b(?![^\p{L}\n(©]*(?:" + _PROSE + r")\b)(?=.*[\p{L}\p{N}©])"
+    r"|\(c\)(?! (?:you|under)\b)|©|all rights reserved).*$"
+)
 
 #: One-line notices by the licence they name.
 NOTICES = (
@@ -59,6 +70,12 @@ hereby granted.
 )
 
 
+def stored_texts() -> list[tuple[str, str]]:
+    """(licence, text) of the data file: whole licences, some in several usual forms."""
+    lines = Path(__file__).with_name("license_texts.jsonl").read_text(encoding="utf-8").splitlines()
+    return [(row["license_id"], row["text"]) for row in map(json.loads, lines)]
+
+
 def canonical_lines(text: Column) -> Column:
     """The lines of a text in canonical form: lower-case words parted by single spaces; lines without a word are left out."""
     plain = F.regexp_replace(F.lower(text), _COPYRIGHT_LINE, "")
@@ -72,9 +89,10 @@ def digest(canonical: Column) -> Column:
     return F.sha2(canonical, 256)
 
 
-def known_licenses(spark, licenses=(*NOTICES, *TEXTS)) -> DataFrame:
-    """(license_id, digest) of the given (licence, text) pairs."""
-    rows = spark.createDataFrame(list(licenses), "license_id string, text string")
+def known_licenses(spark, licenses=None) -> DataFrame:
+    """(license_id, digest) of the given (licence, text) pairs, or of all notices and texts that are known here."""
+    licenses = [*NOTICES, *TEXTS, *stored_texts()] if licenses is None else list(licenses)
+    rows = spark.createDataFrame(licenses, "license_id string, text string")
     return rows.select("license_id", digest(F.array_join(canonical_lines(F.col("text")), " ")).alias("digest")).distinct()
 
 

@@ -7,6 +7,8 @@ from __future__ import annotations
 
 import os
 import random
+import re
+import textwrap
 import zlib
 
 import numpy as np
@@ -168,6 +170,17 @@ def test_licenses_match_in_equivalent_spellings(spark):
     assert sorted((r.doc_id, r.part, r.license_id, r.n) for r in found) == [(0, "document", "MIT", 1), (1, "line", "MIT", 1)]
 
 
+@pytest.mark.parametrize("width", [60, 78, 100])
+def test_whole_licenses_match_however_their_lines_wrap(spark, width):
+    texts = [*license_scan.TEXTS, *license_scan.stored_texts()]
+    assert {"Apache-2.0", "BSD-2-Clause", "BSD-3-Clause", "GPL-2.0", "GPL-3.0", "LGPL-2.1", "LGPL-3.0", "MPL-2.0", "Unlicense"} < {t[0] for t in texts}
+    wrapped = ["\n\n".join(textwrap.fill(part, width) for part in text.split("\n\n")) for _, text in texts]
+    kept = [i for i, (_, text) in enumerate(texts) if not re.search(r"opyright (\([Cc]\)|\[)", text)]
+    docs = spark.createDataFrame([(i, "Copyright 2001 Some Body\n\n" + wrapped[i], "en", "a", 1, None) for i in kept], DOCS)
+    found = license_scan.find_licenses(docs, license_scan.known_licenses(spark)).where("part = 'document'").collect()
+    assert {(r.doc_id, r.license_id) for r in found} == {(i, texts[i][0]) for i in kept}
+
+
 def test_preference_pairs_share_their_prompt_once(spark):
     q, a, b, more = ("user", "Q?"), ("assistant", "A."), ("assistant", "B."), ("user", None)
     pairs = spark.createDataFrame(
