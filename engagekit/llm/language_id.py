@@ -29,8 +29,12 @@ MAX_ORDER = 3
 TRAINING_DOCS_PER_LANGUAGE = 1_500
 #: Contexts seen less often than this in all languages together are left out of the trees.
 MIN_CONTEXT_COUNT = 8
-#: Texts that even their best model needs more bits a byte for are in no known language.
+#: Where no limit was learnt, texts that even their best model needs more bits a byte for are in no known language.
 REJECT_BITS_PER_BYTE = 7.0
+#: A learnt limit is this quantile of the bits a byte of texts in the language, and so many bits more.
+LIMIT_QUANTILE, LIMIT_MARGIN = 0.99, 0.5
+#: Limits are learnt for texts from 2 to the first power to 2 to the last power characters, each from so many texts at least.
+LIMIT_POWERS, LIMIT_TEXTS = range(3, 12), 30
 
 _CHUNK = 1 << 20
 RESULT = "lang_pred string, score double, bits_per_byte double"
@@ -154,6 +158,16 @@ def build_trees(counts: pd.DataFrame, order: int = MAX_ORDER, min_count: int = M
     return ContextTrees(languages, order, classes, nodes.astype(np.int32), bits)
 
 
+def _sample(docs: DataFrame, text: str, lang: str, docs_per_language: int) -> DataFrame:
+    """About ``docs_per_language`` random labelled texts of each language."""
+    known = docs.where(F.col(text).isNotNull() & F.col(lang).isNotNull())
+    sizes = {r[0]: r[1] for r in known.groupBy(lang).count().collect()}
+    share = F.lit(0)
+    for name, size in sizes.items():
+        share = F.when(F.col(lang) == name, int(min(1.0, docs_per_language / size) * 1_000_003)).otherwise(share)
+    return known.where(F.pmod(F.xxhash64(F.length(text), text), F.lit(1_000_003)) < share)
+
+
 def train(
     docs: DataFrame, text: str = "text", lang: str = "lang", docs_per_language: int = TRAINING_DOCS_PER_LANGUAGE
 ) -> ContextTrees:
@@ -164,13 +178,7 @@ def train(
     on Spark; only the counts of distinct byte grams come to the driver, and
     the sample bounds them.
     """
-    known = docs.where(F.col(text).isNotNull() & F.col(lang).isNotNull())
-    sizes = {r[0]: r[1] for r in known.groupBy(lang).count().collect()}
-    share = F.lit(0)
-    for name, size in sizes.items():
-        share = F.when(F.col(lang) == name, int(min(1.0, docs_per_language / size) * 1_000_003)).otherwise(share)
-    sample = known.where(F.pmod(F.xxhash64(F.length(text), text), F.lit(1_000_003)) < share)
-    return build_trees(count_contexts(sample, text, lang).toPandas())
+    return build_trees(count_contexts(_sample(docs, text, lang, docs_per_language), text, lang).toPandas())
 
 
 def identify(model: ContextTrees, text: Column) -> Column:
@@ -205,6 +213,40 @@ def identify(model: ContextTrees, text: Column) -> Column:
     return scored(text)
 
 
-def is_rejected(result: Column, most_bits: float = REJECT_BITS_PER_BYTE) -> Column:
+def learn_limits(
+    model: ContextTrees, docs: DataFrame, text: str = "text", lang: str = "lang", docs_per_language: int = TRAINING_DOCS_PER_LANGUAGE
+) -> dict[str, list[float]]:
+    """The most bits a byte that texts of each language need, by length; ``docs`` must not be those the trees are fitted on.
+
+    Short texts vary more and get wider limits, learnt from the beginnings of the labelled texts.
+    """
+    sizes = docs.sparkSession.createDataFrame([(1 << k,) for k in LIMIT_POWERS], "size int")
+    texts = _sample(docs, text, lang, docs_per_language).select(F.col(lang).alias("lang"), F.col(text).alias("text"))
+    starts = texts.join(F.broadcast(sizes), F.length("text") >= F.col("size"))
+    scored = starts.select("lang", "size", identify(model, F.col("text").substr(F.lit(1), F.col("size"))).alias("r"))
+    rows = scored.where("r.lang_pred = lang").groupBy("lang", "size").agg(
+        F.percentile_approx("r.bits_per_byte", LIMIT_QUANTILE).alias("bits"), F.count("*").alias("n")
+    ).where(F.col("n") >= LIMIT_TEXTS).collect()
+    found = {(r["lang"], r["size"]): r["bits"] + LIMIT_MARGIN for r in rows}
+    limits = {}
+    for name in model.languages:
+        limits[name] = []
+        for k in LIMIT_POWERS:
+            wider = limits[name][-1] if limits[name] else REJECT_BITS_PER_BYTE
+            limits[name].append(min(found.get((name, 1 << k), wider), wider))
+    return limits
+
+
+def limit_of(limits: dict[str, list[float]], result: Column, text: Column) -> Column:
+    """The most bits a byte for a text of its length in the language that ``identify`` found."""
+    power = F.floor(F.log2(F.greatest(F.length(text), F.lit(1)))).cast("int") - LIMIT_POWERS[0]
+    limit = F.lit(REJECT_BITS_PER_BYTE)
+    for name, values in limits.items():
+        at = F.least(power, F.lit(len(values) - 1))
+        limit = F.when((result["lang_pred"] == name) & (at >= 0), F.get(F.array(*map(F.lit, values)), at)).otherwise(limit)
+    return limit
+
+
+def is_rejected(result: Column, most_bits: Column | float = REJECT_BITS_PER_BYTE) -> Column:
     """True for texts in no known language: 'und', or poorly predicted by every tree."""
     return (result["lang_pred"] == UNDETERMINED) | (result["bits_per_byte"] > most_bits)

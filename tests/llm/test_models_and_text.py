@@ -43,6 +43,23 @@ def test_language_of_held_out_texts(spark):
     ).first()[0] == "und"
 
 
+def test_a_language_that_was_not_learnt_is_rejected(spark):
+    rng = random.Random(9)
+    sounds = {"xx": ["ba", "lo", "mi", "ka", "re"], "yy": ["str", "ung", "ich", "o", "ert"], "zz": ["qua", "vex", "joy", "wu", "ph"]}
+
+    def text(lang, n):
+        return " ".join("".join(rng.choices(sounds[lang], k=3)) for _ in range(n))
+
+    def rows(langs, n):
+        return spark.createDataFrame([(i, text(lang, rng.choice([4, 30, 90])), lang, "a", 1, None) for i, lang in enumerate(langs * n)], DOCS)
+
+    model = language_id.train(rows(["xx", "yy"], 60))
+    limits = language_id.learn_limits(model, rows(["xx", "yy"], 60))
+    found = rows(["xx", "yy", "zz"], 40).select("lang", "text", language_id.identify(model, F.col("text")).alias("r"))
+    rejected = found.select("lang", language_id.is_rejected(F.col("r"), language_id.limit_of(limits, F.col("r"), F.col("text"))).alias("rejected"))
+    assert {tuple(r) for r in rejected.distinct().collect()} == {("xx", False), ("yy", False), ("zz", True)}
+
+
 def test_code_lengths_do_not_depend_on_neighbouring_texts(monkeypatch):
     import pandas as pd
 
