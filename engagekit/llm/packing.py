@@ -31,6 +31,8 @@ from pyspark.sql import functions as F
 from engagekit.session import materialize
 
 WINDOW = 2048
+#: The vocabulary's own token for this text, wherever it occurs.
+SPECIAL_TOKENS = {"<|endoftext|>": 50256}
 END_OF_TEXT = 1
 #: A source is served at least so many tokens at a time, so that small sources come in readable pieces.
 LEAST_PIECE = 32
@@ -47,9 +49,9 @@ _PIECE_COLUMNS = "start long, length long, ids_crc32 long, doc_tokens long, sequ
 
 @lru_cache(maxsize=1)
 def load_encoding(rank_lines: bytes) -> tiktoken.Encoding:
-    """The byte-level BPE encoding whose rank file holds ``rank_lines``; it has no special tokens."""
+    """The byte-level BPE encoding whose rank file holds ``rank_lines``, with ``SPECIAL_TOKENS``."""
     ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, rank_lines.splitlines())}
-    return tiktoken.Encoding("byte_bpe", pat_str=_SPLIT, mergeable_ranks=ranks, special_tokens={})
+    return tiktoken.Encoding("byte_bpe", pat_str=_SPLIT, mergeable_ranks=ranks, special_tokens=SPECIAL_TOKENS)
 
 
 def tokenize(docs: DataFrame, ranks: str, id_col: str, text_col: str, source_col: str) -> DataFrame:
@@ -69,7 +71,7 @@ def tokenize(docs: DataFrame, ranks: str, id_col: str, text_col: str, source_col
         for batch in batches:
             places, sizes, ids = [], [], []
             for source, text in zip(batch.column(0).to_pylist(), batch.column(2).to_pylist()):
-                tokens = np.array([*encoding.encode_ordinary(text or ""), END_OF_TEXT], np.uint16)
+                tokens = np.array([*encoding.encode(text or "", allowed_special="all"), END_OF_TEXT], np.uint16)
                 places.append(filled[source])
                 sizes.append(len(tokens))
                 ids.append(tokens.tobytes())

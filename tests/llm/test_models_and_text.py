@@ -78,7 +78,7 @@ def test_packing_is_an_exact_round_trip(spark):
 
     rng = random.Random(2)
     texts = [" ".join(rng.choices(["tree", "Größe", "42", "it's", "\n", "  x"], k=rng.randrange(1, 400))) for _ in range(120)]
-    texts += [None, "", "word " * 5000]
+    texts += [None, "", "word " * 5000, "one<|endoftext|>two <|endoftext|>"]
     rows = [(i, t, "en", rng.choice(["a", "a", "b", "c", None]), 1, None) for i, t in enumerate(texts)]
     folder = os.environ["TOKENIZER_DIR"]
     pieces = packing.pack(
