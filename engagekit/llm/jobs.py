@@ -46,14 +46,14 @@ def remove_shared_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaned.select("document.doc_id", "n_removed_lines", "document.text")
 
 
-def tokenizer_ranks() -> str:
-    """The rank file of the 50k byte-level BPE vocabulary in the folder that TOKENIZER_DIR names."""
-    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
+def tokenizer_vocabulary() -> str:
+    """The 50k byte-level BPE vocabulary in the folder that TOKENIZER_DIR names, without a file ending."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k")
 
 
 def pack_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """All documents packed into 2048-token sequences that mirror the corpus's mix of sources."""
-    return packing.pack(_table(spark, data_dir, "documents"), tokenizer_ranks())
+    return packing.pack(_table(spark, data_dir, "documents"), tokenizer_vocabulary())
 
 
 def find_benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:

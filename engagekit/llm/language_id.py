@@ -224,8 +224,10 @@ def learn_limits(
     texts = _sample(docs, text, lang, docs_per_language).select(F.col(lang).alias("lang"), F.col(text).alias("text"))
     starts = texts.join(F.broadcast(sizes), F.length("text") >= F.col("size"))
     scored = starts.select("lang", "size", identify(model, F.col("text").substr(F.lit(1), F.col("size"))).alias("r"))
-    rows = scored.where("r.lang_pred = lang").groupBy("lang", "size").agg(
-        F.percentile_approx("r.bits_per_byte", LIMIT_QUANTILE).alias("bits"), F.count("*").alias("n")
+    # As a filter the condition would score every text a second time.
+    bits = F.when(F.col("r.lang_pred") == F.col("lang"), F.col("r.bits_per_byte"))
+    rows = scored.select("lang", "size", bits.alias("bits")).groupBy("lang", "size").agg(
+        F.percentile_approx("bits", LIMIT_QUANTILE).alias("bits"), F.count("bits").alias("n")
     ).where(F.col("n") >= LIMIT_TEXTS).collect()
     found = {(r["lang"], r["size"]): r["bits"] + LIMIT_MARGIN for r in rows}
     limits = {}

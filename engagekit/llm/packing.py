@@ -24,6 +24,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import tiktoken
+import tokenizers
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -54,24 +55,42 @@ def load_encoding(rank_lines: bytes) -> tiktoken.Encoding:
     return tiktoken.Encoding("byte_bpe", pat_str=_SPLIT, mergeable_ranks=ranks, special_tokens=SPECIAL_TOKENS)
 
 
-def tokenize(docs: DataFrame, ranks: str, id_col: str, text_col: str, source_col: str) -> DataFrame:
+@lru_cache(maxsize=1)
+def load_tokenizer(definition: str) -> tokenizers.Tokenizer:
+    return tokenizers.Tokenizer.from_str(definition)
+
+
+def token_ids(text: str, rank_lines: bytes, definition: str) -> list[int]:
+    """The ids of a text, the same from either encoder.
+
+    The encoder of the rank file is several times as fast, but gives up on
+    white space of about a million characters; such texts go to the other one.
+    """
+    try:
+        return load_encoding(rank_lines).encode(text, allowed_special="all")
+    except ValueError:
+        return load_tokenizer(definition).encode(text, add_special_tokens=False).ids
+
+
+def tokenize(docs: DataFrame, vocabulary: str, id_col: str, text_col: str, source_col: str) -> DataFrame:
     """(source, id, part, place, n, ids): token ids of every document, closed by ``END_OF_TEXT``.
 
     ``part`` is the task that read the document and ``place`` the number of its
     source's tokens before it in that task.  ``ids`` are unsigned 16-bit numbers.
     """
-    with open(ranks, "rb") as file:
+    with open(f"{vocabulary}.tiktoken", "rb") as file:
         rank_lines = file.read()
+    with open(f"{vocabulary}.json") as file:
+        definition = file.read()
     if rank_lines.count(b"\n") > 1 << 16:
         raise ValueError("the vocabulary has more than 65,536 tokens")
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoding = load_encoding(rank_lines)
         part, filled = TaskContext.get().partitionId(), defaultdict(int)
         for batch in batches:
             places, sizes, ids = [], [], []
             for source, text in zip(batch.column(0).to_pylist(), batch.column(2).to_pylist()):
-                tokens = np.array([*encoding.encode(text or "", allowed_special="all"), END_OF_TEXT], np.uint16)
+                tokens = np.array([*token_ids(text or "", rank_lines, definition), END_OF_TEXT], np.uint16)
                 places.append(filled[source])
                 sizes.append(len(tokens))
                 ids.append(tokens.tobytes())
@@ -173,19 +192,20 @@ class MixedWindows:
 
 
 def pack(
-    docs: DataFrame, ranks: str, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source",
+    docs: DataFrame, vocabulary: str, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source",
     targets: dict[str, float] | None = None, window: int = WINDOW, lane_tokens: int = LANE_TOKENS,
 ) -> DataFrame:
     """Pieces of all documents: which token ids of which document lie where in which sequence.
 
-    ``ranks`` is the path of the tokenizer's rank file.  ``targets`` gives the
-    wanted share of sources in every window; a source without one gets its
+    ``vocabulary`` is the path of the tokenizer's files without their endings:
+    its ranks in ``.tiktoken`` and its definition in ``.json``.  ``targets``
+    gives the wanted share of sources in every window; a source without one gets its
     share of the corpus.  When a source runs out, the others take its part.
     Only the last sequence of a lane can be shorter than ``window``.  A null
     text is empty and has only its closing id; a null source counts as '';
     repeated rows are packed as often as they occur.
     """
-    tokens = materialize(tokenize(docs, ranks, id_col, text_col, source_col), "tokens")
+    tokens = materialize(tokenize(docs, vocabulary, id_col, text_col, source_col), "tokens")
     queued = tokens.join(_queues(tokens, targets), ["source", "part"]).withColumn("first", F.col("before") + F.col("place"))
     rows = _slices(queued, lane_tokens).repartition("lane").sortWithinPartitions("lane", "turn", "source", "first")
 

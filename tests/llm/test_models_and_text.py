@@ -82,7 +82,7 @@ def test_packing_is_an_exact_round_trip(spark):
     rows = [(i, t, "en", rng.choice(["a", "a", "b", "c", None]), 1, None) for i, t in enumerate(texts)]
     folder = os.environ["TOKENIZER_DIR"]
     pieces = packing.pack(
-        spark.createDataFrame(rows, DOCS).repartition(5), os.path.join(folder, "byte_bpe_50k.tiktoken"), window=256, lane_tokens=256 * 100
+        spark.createDataFrame(rows, DOCS).repartition(5), os.path.join(folder, "byte_bpe_50k"), window=256, lane_tokens=256 * 100
     ).collect()
     tokenizer = Tokenizer.from_file(os.path.join(folder, "byte_bpe_50k.json"))
     ids = {i: [*tokenizer.encode(t or "", add_special_tokens=False).ids, 1] for i, t in enumerate(texts)}
@@ -104,6 +104,16 @@ def test_packing_is_an_exact_round_trip(spark):
     assert len(sequences) <= total / 256 + total / (256 * 100) + 2
 
 
+def test_a_million_spaces_get_the_ids_of_the_tokenizer(spark):
+    from tokenizers import Tokenizer
+
+    vocabulary = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k")
+    text = "start" + " " * 1_000_000 + "end"
+    rows = packing.tokenize(spark.createDataFrame([(1, text, "en", "a", 1, None)], DOCS), vocabulary, "doc_id", "text", "source").collect()
+    expected = Tokenizer.from_file(f"{vocabulary}.json").encode(text, add_special_tokens=False).ids
+    assert np.frombuffer(rows[0].ids, np.uint16).tolist() == [*expected, 1]
+
+
 def test_packing_follows_given_targets():
     windows = packing.MixedWindows()
     for source, share in (("a", 0.75), ("b", 0.25)):
