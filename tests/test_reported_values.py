@@ -48,7 +48,7 @@ def test_a_changed_log_changes_the_engagement_table(spark, data_root, tmp_path):
     folder = tmp_path / "data"
     folder.mkdir()
     for name in ("news", "behaviors"):
-        shutil.copy(f"{data_root}/sf0.001/{name}.parquet", folder / f"{name}.parquet")
+        shutil.copyfile(f"{data_root}/sf0.001/{name}.parquet", folder / f"{name}.parquet")
     shown = engagement(spark, str(folder)).table.agg(F.sum("total_impressions")).first()[0]
     part = spark.read.parquet(f"{data_root}/sf0.001/behaviors.parquet").where("impression_id % 5 = 0").toPandas()
     part.to_parquet(folder / "behaviors.parquet", index=False)
