@@ -6,12 +6,15 @@ return one row per document, or per piece of one.
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from engagekit.llm import decontamination, language_id, license_scan, line_dedup, packing, quality, repeated_text, simhash, toxicity
+from engagekit.llm import (
+    centroids, decontamination, language_id, license_scan, line_dedup, packing, quality, repeated_text, simhash, toxicity,
+)
 
 FOLDS = 5
 
@@ -83,3 +86,18 @@ def remove_repeated_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """What every document loses when 100-byte strings that occur earlier go, and a digest of the rest."""
     cut = repeated_text.remove_repeated_text(_table(spark, data_dir, "documents"))
     return cut.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def cluster_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cluster of every embedding with its squared distance, the inertia of the clustering and its centroids' digests."""
+    order = F.sha2(F.concat(F.lit("2:"), F.col("vec_id").cast("string")), 256)
+    found = centroids.cluster_vectors(_table(spark, data_dir, "embeddings"), "vec_id", "embedding", order, dimensions=64)
+    inertia = {r["cluster"]: int(r["total"]) for r in found.assigned.groupBy("cluster").agg(
+        F.sum(F.col("distance").cast("decimal(20,0)")).alias("total")
+    ).collect()}
+    digests = [
+        (c, inertia.get(c, 0), sum(inertia.values()), hashlib.sha256(",".join(map(str, centroid)).encode()).hexdigest())
+        for c, centroid in enumerate(found.centroids)
+    ]
+    clusters = spark.createDataFrame(digests, "cluster int, cluster_inertia long, inertia long, centroid_sha256 string")
+    return found.assigned.join(F.broadcast(clusters), "cluster").select("vec_id", "cluster", "distance", *clusters.columns[1:])
