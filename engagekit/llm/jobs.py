@@ -13,8 +13,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from engagekit.llm import (
-    centroids, decontamination, language_id, license_scan, line_dedup, packing, quality, repeated_text, simhash, toxicity,
+    centroids, decontamination, language_id, license_scan, line_dedup, packing, quality, repeated_text, sharding, simhash,
+    toxicity,
 )
+from engagekit.session import new_output_path
 
 FOLDS = 5
 
@@ -101,3 +103,15 @@ def cluster_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     ]
     clusters = spark.createDataFrame(digests, "cluster int, cluster_inertia long, inertia long, centroid_sha256 string")
     return found.assigned.join(F.broadcast(clusters), "cluster").select("vec_id", "cluster", "distance", *clusters.columns[1:])
+
+
+def shard_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The shard of every document, such that all shards have nearly the same number of bytes, and its place there."""
+    records = sharding.measure(_table(spark, data_dir, "documents"))
+    sizes, counts = sharding.slot_sizes(records)
+    slot_map = sharding.rebalance(sizes, sharding.SHARDS)
+    slot_map.save(spark, new_output_path(spark, "slot-map"))
+    return sharding.place(records, slot_map, counts).select(
+        F.col("id").alias("doc_id"), "size", "text_crc32", F.lit("bytes").alias("law"), "shard",
+        F.col("place").cast("long").alias("slot"), F.lit(None).cast("int").alias("grown_shard"), "virtual_slot",
+    )
