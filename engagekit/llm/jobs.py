@@ -13,8 +13,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from engagekit.llm import (
-    centroids, decontamination, language_id, license_scan, line_dedup, packing, quality, repeated_text, sharding, simhash,
-    toxicity,
+    centroids, decontamination, divergence, language_id, license_scan, line_dedup, packing, quality, repeated_text, sharding,
+    simhash, toxicity,
 )
 from engagekit.session import new_output_path
 
@@ -105,6 +105,11 @@ def cluster_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     return found.assigned.join(F.broadcast(clusters), "cluster").select("vec_id", "cluster", "distance", *clusters.columns[1:])
 
 
+def audit_sources(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much every source differs from the others of its language, and the terms that set it apart."""
+    return divergence.audit_sources(_table(spark, data_dir, "documents"))
+
+
 def shard_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The shard of every document, such that all shards have nearly the same number of bytes, and its place there."""
     records = sharding.measure(_table(spark, data_dir, "documents"))
