@@ -41,8 +41,9 @@ def plain_audit(rows, least_docs, top):
     return sorted(out)
 
 
-@pytest.mark.parametrize("seed", [1, 2])
-def test_audit_equals_a_plain_recount(spark, seed):
+@pytest.mark.parametrize(("seed", "few_sources"), [(1, 1000), (2, 0)])
+def test_audit_equals_a_plain_recount(spark, monkeypatch, seed, few_sources):
+    monkeypatch.setattr(divergence, "_FEW_SOURCES", few_sources)
     rng = random.Random(seed)
     words = [f"{a}{b}" for a in ("Wort", "é", "nu", "日本", "zz", "Ka") for b in "abcdefghijk"] + ["x1y", "don't", "A-B"]
     rows = []
