@@ -140,7 +140,10 @@ def topic_performance(scored: DataFrame, min_rows: int = 20, label: str = "high_
 
 
 def weekly_monitor(scored: DataFrame, retrain_below: float = 0.60, label: str = "high_engagement") -> DataFrame:
-    """Per Monday-start week of first sighting: predicted vs actual CTR and AUC."""
+    """Per Monday-start week of first sighting: predicted vs actual CTR and AUC.
+
+    A week without both classes has no AUC, so whether to retrain is unknown (null).
+    """
     rows = scored.where(F.col(label).isNotNull() & F.col("first_seen").isNotNull()).withColumn(
         "week", F.to_date(F.date_trunc("week", F.col("first_seen")))
     )
@@ -151,7 +154,7 @@ def weekly_monitor(scored: DataFrame, retrain_below: float = 0.60, label: str =
     out = stats.join(aucs, "week", "left")
     return out.select(
         "week", F.col("n").cast("long"), "mean_estimated_ctr", "mean_ctr", "auc",
-        F.coalesce(F.col("auc") < retrain_below, F.lit(False)).alias("retrain"),
+        (F.col("auc") < retrain_below).alias("retrain"),
     )
 
 
@@ -203,7 +206,8 @@ def feature_drift(
     Features are unpivoted to (feature, value); each (feature, value) becomes
     one row with its count in each sample; running totals per feature give both
     empirical CDFs at every distinct value, and the statistic is their largest
-    gap.  p-value: Kolmogorov survival at ``sqrt(n m / (n + m)) * D``.
+    gap.  p-value: Kolmogorov survival at ``sqrt(n m / (n + m)) * D``.  Where one
+    sample has no values, the three results are null.
     """
     long = rows.where(F.col(sample_col).isin(a, b)).select(
         F.col(sample_col).alias("_s"),
@@ -215,7 +219,7 @@ def feature_drift(
     cdf = running_totals(counts, "value", ["ca", "cb"], ["feature"])
     gaps = cdf.select(
         "feature",
-        F.abs(F.col("cum_ca") / F.col("tot_ca") - F.col("cum_cb") / F.col("tot_cb")).alias("gap"),
+        F.abs(F.try_divide("cum_ca", "tot_ca") - F.try_divide("cum_cb", "tot_cb")).alias("gap"),
         F.col("tot_ca").alias("n"),
         F.col("tot_cb").alias("m"),
     )

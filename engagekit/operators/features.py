@@ -139,12 +139,12 @@ def encode_category(df: DataFrame, codes: DataFrame) -> DataFrame:
 
     A value unseen in training takes the code of 'unknown' when that is a
     training category, else 0.  ``codes`` has one row per distinct training
-    category (a small dimension), so the lookup is a broadcast join.
+    category.
     """
     unknown = codes.where(F.col("category") == "unknown").select("category_code").first()
     fallback = F.lit(unknown[0] if unknown is not None else 0)
     cleaned = df.withColumn("category", clean_category(F.col("category")))
-    lookup = F.broadcast(codes.withColumnRenamed("category_code", "_code"))
+    lookup = codes.withColumnRenamed("category_code", "_code")
     joined = cleaned.join(lookup, "category", "left")
     return joined.withColumn("category_code", F.coalesce(F.col("_code"), fallback).cast("int")).drop("_code")
 

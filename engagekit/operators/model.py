@@ -13,10 +13,11 @@ from __future__ import annotations
 
 import json
 from collections.abc import Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
+from pyspark import SparkContext
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import GBTClassifier
+from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -36,6 +37,10 @@ NEIGHBOURS = 5
 # Most synthetic rows one task generates for one minority vector.
 DRAW_CHUNK = 10000
 SEED = 42
+# Longest fit when the data decides the number of trees.
+MOST_TREES = 60
+# Ways to balance the classes: more rows of the rarer one, or a higher weight for each.
+BALANCES = ("synthetic", "weights")
 
 
 def pca_names(k: int) -> list[str]:
@@ -173,7 +178,7 @@ def oversample(rows: DataFrame, label: str = LABEL, seed: int = SEED, k: int = N
 
 @dataclass
 class ModelSettings:
-    """Tree-ensemble settings (boosted trees, logistic loss)."""
+    """Tree-ensemble settings (boosted trees, logistic loss); ``balance`` is one of ``BALANCES``."""
 
     max_iter: int = 20
     max_depth: int = 4
@@ -181,7 +186,10 @@ class ModelSettings:
     subsampling_rate: float = 1.0
     feature_subset: str = "all"
     min_instances: int = 1
+    min_weight: float = 0.0
     min_info_gain: float = 0.0
+    max_bins: int = 32
+    balance: str = "synthetic"
     seed: int = SEED
 
     def estimator(self) -> GBTClassifier:
@@ -194,7 +202,10 @@ class ModelSettings:
             subsamplingRate=self.subsampling_rate,
             featureSubsetStrategy=self.feature_subset,
             minInstancesPerNode=self.min_instances,
+            minWeightFractionPerNode=self.min_weight,
             minInfoGain=self.min_info_gain,
+            maxBins=self.max_bins,
+            weightCol="weight",
             seed=self.seed,
         )
 
@@ -223,6 +234,10 @@ class EngagementModel:
             }
         )
 
+    @property
+    def trees(self) -> int:
+        return self.model.stages[-1].getNumTrees
+
     def save(self, path: str) -> None:
         """Model with its manifest (feature order, training median, ...) beside it."""
         self.model.write().overwrite().save(f"{path}/model")
@@ -244,15 +259,33 @@ def read_manifest(path: str) -> dict:
     return json.loads(SparkSession.getActiveSession().read.text(f"{path}/manifest.json").first()["value"])
 
 
-def training_rows(train: DataFrame, features: Sequence[str], rebalance: bool = True, seed: int = SEED) -> DataFrame:
-    """The labelled rows as feature arrays, rebalanced when asked, and written.
+def _class_weights(rows: DataFrame) -> DataFrame:
+    """Add ``weight``, with which both classes of ``label`` have the same sum."""
+    counts = {r["label"]: r["count"] for r in rows.groupBy("label").count().collect()}
+    weight = F.lit(1.0)
+    for label, n in counts.items():
+        weight = F.when(F.col("label") == label, sum(counts.values()) / len(counts) / n).otherwise(weight)
+    return rows.withColumn("weight", weight)
+
+
+def training_rows(train: DataFrame, features: Sequence[str], balance: str | None = "synthetic", seed: int = SEED) -> DataFrame:
+    """The labelled rows as feature arrays with weights, balanced as asked (None: not at all), and written.
 
     The trees read their input many times, and a lost executor then re-reads
     files instead of replaying the rebalancing.
     """
     labelled = train.where(F.col(LABEL).isNotNull()).withColumn("features", _features_array(features))
-    rows = oversample(labelled, seed=seed) if rebalance else labelled.withColumn("label", F.col(LABEL).cast("int"))
-    return materialize(rows.select("features", "label"), "model_input")
+    if balance == "synthetic":
+        rows = oversample(labelled, seed=seed).withColumn("weight", F.lit(1.0))
+    else:
+        rows = labelled.select("features", F.col(LABEL).cast("int").alias("label"))
+        rows = _class_weights(rows) if balance == "weights" else rows.withColumn("weight", F.lit(1.0))
+    return materialize(rows.select("features", "label", "weight"), "model_input")
+
+
+def as_vectors(prepared: DataFrame) -> DataFrame:
+    """The output of ``training_rows`` as the trees take it."""
+    return prepared.select(array_to_vector("features").alias("features"), "label", "weight")
 
 
 def fit_trees(
@@ -261,19 +294,63 @@ def fit_trees(
     """Fit boosted trees on the output of ``training_rows``."""
     assembler = VectorAssembler(inputCols=["features"], outputCol="_fv")
     pipeline = Pipeline(stages=[assembler, (settings or ModelSettings()).estimator()])
-    model = pipeline.fit(prepared.select(array_to_vector("features").alias("features"), "label"))
-    return EngagementModel(model, list(features), dict(manifest or {}))
+    return EngagementModel(pipeline.fit(as_vectors(prepared)), list(features), dict(manifest or {}))
+
+
+def cut(model: EngagementModel, trees: int) -> EngagementModel:
+    """The model as it was after its first ``trees`` trees."""
+    assembler, boosted = model.model.stages
+    long = boosted._java_obj
+    gateway = SparkContext._active_spark_context._gateway
+    jvm = gateway.jvm
+    first = gateway.new_array(jvm.org.apache.spark.ml.regression.DecisionTreeRegressionModel, trees)
+    weights = gateway.new_array(jvm.double, trees)
+    for i, (tree, weight) in enumerate(zip(long.trees()[:trees], boosted.treeWeights)):
+        first[i], weights[i] = tree, weight
+    short = jvm.org.apache.spark.ml.classification.GBTClassificationModel(long.uid(), first, weights, long.numFeatures(), 2)
+    long.copyValues(short, jvm.org.apache.spark.ml.param.ParamMap.empty())
+    shorter = GBTClassificationModel(short)
+    shorter._transfer_params_from_java()
+    return EngagementModel(PipelineModel([assembler, shorter]), model.features, model.manifest)
+
+
+def cut_at_best(model: EngagementModel, held_out: DataFrame) -> EngagementModel:
+    """The model cut at the tree after which its loss on ``held_out`` is least.
+
+    ``held_out`` is the output of ``training_rows`` with weights: with unequal
+    classes the loss would mostly measure how common the positives are.  All
+    lengths are compared, since a tree without gain is often followed by better ones.
+    """
+    assembler, boosted = model.model.stages
+    losses = boosted.evaluateEachIteration(assembler.transform(as_vectors(held_out)))
+    return cut(model, losses.index(min(losses)) + 1)
 
 
 def fit_engagement_model(
-    train: DataFrame,
-    features: Sequence[str],
-    settings: ModelSettings | None = None,
-    rebalance: bool = True,
-    manifest: dict | None = None,
+    train: DataFrame, features: Sequence[str], settings: ModelSettings | None = None, manifest: dict | None = None
 ) -> EngagementModel:
-    """Fit boosted trees on labelled rows, rebalanced first when asked."""
-    prepared = training_rows(train, features, rebalance, (settings or ModelSettings()).seed)
+    """Fit boosted trees on labelled rows, balanced first as the settings say."""
+    settings = settings or ModelSettings()
+    prepared = training_rows(train, features, settings.balance, settings.seed)
     model = fit_trees(prepared, features, settings, manifest)
     discard(prepared)
     return model
+
+
+def fit_to_best_length(
+    train: DataFrame, features: Sequence[str], settings: ModelSettings | None = None, most_trees: int = MOST_TREES,
+    manifest: dict | None = None,
+) -> EngagementModel:
+    """Fit on all labelled rows with as many trees as served a held-out part of them best.
+
+    A long fit on four fifths of the articles finds the length.
+    """
+    settings = settings or ModelSettings()
+    aside = F.pmod(F.xxhash64(F.lit(settings.seed), "news_id"), F.lit(5)) == 0
+    held_out = training_rows(train.where(aside), features, "weights")
+    if held_out.isEmpty() or train.where(~aside).where(F.col(LABEL).isNotNull()).isEmpty():
+        return fit_engagement_model(train, features, settings, manifest)
+    longest = fit_engagement_model(train.where(~aside), features, replace(settings, max_iter=most_trees))
+    length = cut_at_best(longest, held_out).trees
+    discard(held_out)
+    return fit_engagement_model(train, features, replace(settings, max_iter=length), manifest)

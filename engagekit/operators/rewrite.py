@@ -9,6 +9,7 @@ Python, and a hot headline cannot skew anything.  Only the summaries group.
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -97,6 +98,52 @@ def propose_candidates(headlines: DataFrame, generator: Generator | None = None)
     return rows.join(first, "news_id", "left").select("news_id", F.inline(F.concat(itself, others)))
 
 
+def refine_headlines(
+    articles: DataFrame, score: Callable[[DataFrame], DataFrame], path: str, generator: Generator | None = None,
+    rounds: int = 3, least_gain: float = 0.001,
+) -> DataFrame:
+    """Rewrite headlines in up to ``rounds`` rounds: news_id, round, headline, est_ctr, chosen.
+
+    ``articles`` has one row per news_id with title, abstract and category.
+    ``score`` adds ``estimated_ctr`` to such rows.  Every round asks for alternatives to
+    the headline that won the round before, and keeps the best of them.  The
+    second round takes articles that gained more than ``least_gain`` in the
+    first, and a later one those that gained anything in the one before it.  All alternatives
+    are stored with their estimates in ``<path>/round=<n>``.
+    """
+    spark = articles.sparkSession
+    stay = ["abstract", "category"]
+
+    def store(rows: DataFrame, number: int) -> DataFrame:
+        scored = score(rows.select("news_id", "pos", "title", *stay))
+        scored.select("news_id", "pos", F.col("title").alias("headline"), F.col("estimated_ctr").alias("est_ctr")).write.parquet(
+            f"{path}/round={number}"
+        )
+        written = spark.read.parquet(f"{path}/round={number}")
+        # The earliest of equally good alternatives counts.
+        best = F.max_by(F.struct("headline", "est_ctr"), F.struct("est_ctr", -F.col("pos")))
+        return written.groupBy("news_id").agg(best.alias("best")).select("news_id", "best.*", F.lit(number).alias("round"))
+
+    title = X.trim_ws(F.coalesce("title", F.lit("")))
+    entering = store(articles.withColumns({"title": title, "pos": F.lit(0)}), 0)
+    won = [entering]
+    for number in range(1, rounds + 1):
+        alternatives = propose_candidates(entering.select("news_id", "headline"), generator).where("pos > 0")
+        texts = alternatives.withColumnRenamed("candidate", "title").join(articles.select("news_id", *stay), "news_id")
+        found = store(texts, number)
+        won.append(found)
+        before = entering.select("news_id", F.col("est_ctr").alias("before"))
+        gain = F.col("est_ctr") - F.col("before")
+        entering = materialize(found.join(before, "news_id").where(gain > (least_gain if number == 1 else 0)).drop("before"), "next-round")
+        if entering.isEmpty():
+            break
+    every = reduce(DataFrame.unionByName, won)
+    first_best = every.groupBy("news_id").agg(F.max_by("round", F.struct("est_ctr", -F.col("round"))).alias("chosen"))
+    return every.join(first_best, "news_id").select(
+        "news_id", "round", "headline", "est_ctr", (F.col("round") == F.col("chosen")).alias("chosen")
+    )
+
+
 def choose_best(cands: Column, scorer: Scorer = stand_in_ctr) -> Column:
     """The best of an array of struct(pos, text): highest score, lowest pos on ties.
 

@@ -184,3 +184,10 @@ def fit_reduction(train: DataFrame, k: int, vector: str = "vector") -> ReducedVe
     scaler = StandardScaler(inputCol="_v", outputCol="_c", withMean=True, withStd=False).fit(rows)
     pca = PCA(k=k, inputCol="_c", outputCol="_pc").fit(scaler.transform(rows))
     return ReducedVectors(scaler, pca)
+
+
+def reduce_articles(articles: DataFrame, cache: DataFrame, k: int) -> DataFrame:
+    """(split, news_id, pca, explained) from each article's latest cached vector, fitted on the train split."""
+    rows = articles.select("split", "news_id").join(latest_vectors(cache).select("news_id", "vector"), "news_id", "left")
+    fitted = fit_reduction(rows.where(F.col("split") == "train"), k)
+    return fitted.transform(rows).select("split", "news_id", "pca", F.lit(fitted.explained).alias("explained"))

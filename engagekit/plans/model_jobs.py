@@ -3,7 +3,7 @@ evaluation and monitoring."""
 
 from __future__ import annotations
 
-import random
+from dataclasses import replace
 
 from pyspark.ml.regression import RandomForestRegressor
 from pyspark.ml.feature import VectorAssembler
@@ -14,6 +14,8 @@ from engagekit.functions.text import trim_ws
 from engagekit.operators import evaluation as ev
 from engagekit.operators import features as feat
 from engagekit.operators import model as M
+from engagekit.operators import tuning
+from engagekit.operators import vectors as vec
 from engagekit.operators.ordering import global_row_number, rank_sum_auc
 from engagekit.operators.preparation import Preparation, fit_preparation
 from engagekit.operators.rewrite import map_category
@@ -21,7 +23,7 @@ from engagekit.plans.common import engagement, table
 from engagekit.plans.engagement_jobs import ENGAGEMENT_SQL
 from engagekit.session import materialize
 from engagekit.sources import catalog
-from engagekit.sources.store import latest_version, new_version, publish
+from engagekit.sources.store import growing_table, latest_version, new_version, publish, published_versions
 from engagekit.sources.uploads import read_headline_batch
 
 SCORE_COLUMNS = ["split", "news_id", "p", "predicted", "confidence", "estimated_ctr"]
@@ -71,8 +73,15 @@ def build_feature_store(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def interaction_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    rows = feature_rows(spark, data_dir)[0]
-    return rows.select("split", "news_id", *M.INTERACTIONS)
+    """The five products for every article, with the first component of its cached title vector.
+
+    The model's own products use its title encoder, which also knows new headlines.
+    """
+    news = catalog.ingest_news(table(spark, data_dir, "news"))
+    coded = feat.encode_category(feat.with_text_features(news), feat.training_categories(news))
+    first = vec.reduce_articles(news, table(spark, data_dir, "title_vectors"), M.PCA_COMPONENTS).select("split", "news_id", F.col("pca")[0].alias("first"))
+    joined = coded.join(first, ["split", "news_id"], "left")
+    return joined.withColumns(feat.interaction_columns(F.col("first"))).select("split", "news_id", *M.INTERACTIONS)
 
 
 def readiness_checks(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -100,15 +109,29 @@ def readiness_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _store_model(spark: SparkSession, data_dir: str) -> tuple[M.EngagementModel, str]:
-    """Fit on the stored train features, and save the model with the preparation of its features."""
-    rows, manifest, preparation = feature_rows(spark, data_dir)
-    model = M.fit_engagement_model(rows.where(F.col("split") == "train"), manifest["features"], manifest=manifest)
+def _publish_model(spark: SparkSession, data_dir: str, model: M.EngagementModel, preparation: str) -> str:
+    """Save the model with the preparation of its features, and serve it from now on."""
     path = new_version(spark, data_dir, "engagement_model")
     model.save(path)
     Preparation.load(spark, preparation).save(f"{path}/preparation")
     publish(spark, path)
-    return model, path
+    return path
+
+
+def _store_model(spark: SparkSession, data_dir: str) -> tuple[M.EngagementModel, str]:
+    """Fit on the stored train features, with as many trees as they call for, and save the model."""
+    rows, manifest, preparation = feature_rows(spark, data_dir)
+    model = M.fit_to_best_length(rows.where(F.col("split") == "train"), manifest["features"], manifest=manifest)
+    return model, _publish_model(spark, data_dir, model, preparation)
+
+
+def _trained_model(spark: SparkSession, data_dir: str) -> tuple[M.EngagementModel, str]:
+    """The latest model that knows the train articles only, and its folder."""
+    for path in reversed(published_versions(spark, data_dir, "engagement_model")):
+        model = M.EngagementModel.load(path)
+        if not model.manifest.get("retrained"):
+            return model, path
+    return _store_model(spark, data_dir)
 
 
 def saved_model(spark: SparkSession, data_dir: str) -> tuple[M.EngagementModel, Preparation]:
@@ -256,50 +279,63 @@ def time_aware_validation(spark: SparkSession, data_dir: str, folds: int = 3, se
     return spark.createDataFrame(out, "fold int, n_train bigint, n_test bigint, auc double")
 
 
-def stratified_folds(rows: DataFrame, folds: int, seed: int = M.SEED) -> DataFrame:
-    """Add ``fold``: within each class, rows in hash order dealt round-robin to the folds."""
-    parts = []
-    for label in (0, 1):
-        part = rows.where(F.col(M.LABEL) == label).withColumn("_h", F.xxhash64(F.lit(seed), F.col("news_id")))
-        parts.append(global_row_number(part, ["_h", "news_id"]).withColumn("fold", (F.col("row_idx") % folds).cast("int")).drop("_h", "row_idx"))
-    return parts[0].unionByName(parts[1])
+def tune_classifier(spark: SparkSession, data_dir: str, trials: int = 25, folds: int = 3) -> DataFrame:
+    """Every setting tried on the train articles, with its cross-validated AUC in each round it reached.
+
+    Settings cover both ways to balance the classes.  A later run continues
+    from the stored trials.  ``best`` marks the setting that came first in the last round.
+    """
+    rows, manifest, _ = feature_rows(spark, data_dir)
+    path = growing_table(spark, data_dir, f"trials-{folds}-folds")
+    best = _search(rows.where("split = 'train'"), manifest["features"], path, trials, folds)
+    done = tuning.stored_trials(spark, path)
+    found = [
+        (i, round_, trees, s.balance, s.max_depth, s.step_size, s.subsampling_rate, float(s.feature_subset), s.min_instances, s.min_weight,
+         s.min_info_gain, s.max_bins, *done[tuning.name_of(s), trees], replace(s, max_iter=best.max_iter) == best)
+        for i, s in enumerate(tuning.draw_settings(trials))
+        for round_, trees in enumerate(tuning.ROUNDS, 1)
+        if (tuning.name_of(s), trees) in done
+    ]
+    return spark.createDataFrame(found, """trial int, round int, trees int, balance string, max_depth int, step_size double,
+        subsampling_rate double, feature_share double, min_instances int, min_weight double, min_info_gain double, max_bins int,
+        cv_auc double, best_trees int, best boolean""")
+
 
+def _search(rows: DataFrame, features: list[str], path: str, trials: int, folds: int) -> M.ModelSettings:
+    dealt = tuning.make_folds(rows, features, folds)
+    return tuning.search(tuning.draw_settings(trials), dealt, features, path)
 
-def tune_classifier(spark: SparkSession, data_dir: str, trials: int = 2, folds: int = 3, seed: int = M.SEED) -> DataFrame:
-    """Random search of tree settings by stratified cross-validated AUC on train.
 
-    Each trial draws depth 3-6, 5-20 trees, step 0.05-0.3, row sampling
-    0.6-1.0 and least rows per node 1-10 from a seeded generator.  Training
-    folds are rebalanced once, before the trials; held-out folds never are.
+def retrain_model(spark: SparkSession, data_dir: str, trials: int = 25, folds: int = 3) -> DataFrame:
+    """Fit again with the older half of the validation articles, and serve the new model if it ranks the newer half better.
+
+    One row per model with its AUC on the newer half, which no fit and no trial
+    sees.  The model that was replaced stays stored as an earlier version.
     """
-    rows, manifest, _ = feature_rows(spark, data_dir)
-    train = rows.where((F.col("split") == "train") & F.col(M.LABEL).isNotNull())
-    folded = materialize(stratified_folds(train, folds, seed), "cv_folds")
-    fit_rows = [M.training_rows(folded.where(F.col("fold") != f), manifest["features"], seed=seed) for f in range(folds)]
-    rng = random.Random(seed)
-    results = []
-    for t in range(trials):
-        s = M.ModelSettings(
-            max_depth=rng.randint(3, 6),
-            max_iter=rng.randint(5, 20),
-            step_size=round(rng.uniform(0.05, 0.3), 4),
-            subsampling_rate=round(rng.uniform(0.6, 1.0), 4),
-            min_instances=rng.randint(1, 10),
-            seed=seed,
-        )
-        aucs = []
-        for f in range(folds):
-            model = M.fit_trees(fit_rows[f], manifest["features"], s)
-            row = rank_sum_auc(model.score(folded.where(F.col("fold") == f)), "p", M.LABEL).first()
-            if row and row["auc"] is not None:
-                aucs.append(row["auc"])
-        cv = sum(aucs) / len(aucs) if aucs else None
-        results.append((t, s.max_depth, s.max_iter, s.step_size, s.subsampling_rate, s.min_instances, cv))
-    df = spark.createDataFrame(
-        results, "trial int, max_depth int, max_iter int, step_size double, subsampling_rate double, min_instances int, cv_auc double"
+    current, path = _trained_model(spark, data_dir)
+    rows, manifest, preparation = feature_rows(spark, data_dir)
+    labelled = rows.where(F.col(M.LABEL).isNotNull())
+    train, val = labelled.where("split = 'train'"), labelled.where("split = 'val'")
+    # Articles without a first sighting come first.
+    dated = val.withColumn("seen", F.coalesce(F.unix_micros("first_seen"), F.lit(-(1 << 62))))
+    ordered = materialize(global_row_number(dated, ["seen", "news_id"]).drop("seen"), "newly-labelled")
+    half = ordered.count() // 2
+    known = train.unionByName(ordered.where(F.col("row_idx") < half).drop("row_idx"))
+    newest = ordered.where(F.col("row_idx") >= half)
+    best = _search(known, manifest["features"], growing_table(spark, data_dir, f"retraining-trials-{folds}-folds"), trials, folds)
+    retrained = M.fit_engagement_model(known, manifest["features"], best, dict(manifest, retrained=True))
+
+    n_train, n_test = train.count(), newest.count()
+    areas = [(rank_sum_auc(model.score(newest), "p", M.LABEL).first() or {"auc": None})["auc"] for model in (current, retrained)]
+    better = None not in areas and areas[1] > areas[0]
+    if better:
+        _publish_model(spark, data_dir, retrained, preparation)
+    elif path != latest_version(spark, data_dir, "engagement_model"):
+        _publish_model(spark, data_dir, current, preparation)
+    return spark.createDataFrame(
+        [("current", n_train, n_test, areas[0], not better), ("retrained", n_train + half, n_test, areas[1], better)],
+        "model string, n_train long, n_test long, auc double, serving boolean",
     )
-    best = max((r for r in results if r[-1] is not None), key=lambda r: r[-1], default=None)
-    return df.withColumn("best", F.col("trial") == F.lit(best[0] if best else -1))
 
 
 def permutation_importance(spark: SparkSession, data_dir: str, repeats: int = 10, trees: int = 100, seed: int = M.SEED) -> DataFrame:

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-
-
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -14,8 +12,10 @@ from engagekit.operators import insights as ins
 from engagekit.operators import rewrite as rw
 from engagekit.plans.common import engagement, table, train_features
 from engagekit.plans.engagement_jobs import ENGAGEMENT_SQL, ease_sql
+from engagekit.plans.model_jobs import saved_model, score_texts
 from engagekit.session import materialize, new_output_path
 from engagekit.sources import catalog
+from engagekit.sources.store import new_version, publish
 from engagekit.sources.csv_files import read_csv, write_csv
 from engagekit.sources.uploads import read_headline_batch as _read_batch
 
@@ -108,6 +108,23 @@ def generate_candidates(spark: SparkSession, data_dir: str, generator: rw.Genera
     return materialize(rw.propose_candidates(weak.select("news_id", F.col("title").alias("headline")), generator), "candidates")
 
 
+def improve_weak_headlines(spark: SparkSession, data_dir: str, generator: rw.Generator | None = None) -> DataFrame:
+    """Rewrite every training article that needs it, judged by the saved engagement model.
+
+    One row per article and round that ran; the alternatives of all rounds are
+    stored with their estimates.
+    """
+    weak = engagement(spark, data_dir).table.where("split = 'train' and needs_rewrite = 1")
+    model, preparation = saved_model(spark, data_dir)
+    path = new_version(spark, data_dir, "improved_headlines")
+    improved = rw.refine_headlines(
+        materialize(weak.select("news_id", "title", "abstract", "category"), "weak-articles"),
+        lambda rows: score_texts(model, preparation, rows), path, generator,
+    )
+    publish(spark, path)
+    return improved
+
+
 def best_candidate(spark: SparkSession, data_dir: str) -> DataFrame:
     return rw.best_candidate(_requests(spark, data_dir)).select(
         "request_id", "best_pos", "best", "original_ctr", "best_ctr", "gain", "gain_percent"
@@ -251,17 +268,24 @@ def rewrite_analysis(spark: SparkSession, data_dir: str, n: int | None = None) -
     """Scored rewrite variants of the training articles that need a rewrite.
 
     Articles are the training rows with CTR below the training median (the n
-    lowest of them when n is given).  One row per changed candidate with both
-    estimated CTRs, the model gain and the quality measures; written as
-    Parquet and read back.
+    lowest of them when n is given).  One row per changed candidate with the
+    CTRs that the saved model estimates for both titles, and the quality
+    measures; written as Parquet and read back.
     """
     e = engagement(spark, data_dir)
     train = e.table.where((F.col("split") == "train") & (F.col("needs_rewrite") == 1))
     if n is not None:
         train = train.orderBy(F.asc("ctr"), F.asc("news_id")).limit(n)
-    articles = train.select("news_id", "category", F.col("ctr").alias("article_ctr"))
-    rows = rw.rewrite_rows(_requests(spark, data_dir)).join(articles, "news_id", "left_semi")
-    out = rows.join(articles, "news_id").select(
+    articles = train.select("news_id", "category", "abstract", F.col("ctr").alias("article_ctr"))
+    model, preparation = saved_model(spark, data_dir)
+    rows = rw.rewrite_rows(_requests(spark, data_dir)).drop("original_ctr", "candidate_ctr", "model_gain").join(articles, "news_id")
+    # Both titles of a row are scored with the article's abstract and category.
+    titles = F.array(F.struct(F.lit("original_ctr").alias("kind"), F.col("original").alias("title")), F.struct(F.lit("candidate_ctr"), F.col("candidate")))
+    texts = rows.select("news_id", "request_id", "pos", "abstract", "category", F.inline(titles))
+    estimates = score_texts(model, preparation, texts).groupBy("news_id", "request_id", "pos").pivot("kind", ["original_ctr", "candidate_ctr"])
+    rows = rows.join(estimates.agg(F.first("estimated_ctr")), ["news_id", "request_id", "pos"])
+    rows = rows.withColumn("model_gain", F.col("candidate_ctr") - F.col("original_ctr"))
+    out = rows.select(
         "news_id",
         "request_id",
         F.col("original").alias("original_title"),

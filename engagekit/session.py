@@ -10,7 +10,10 @@ from __future__ import annotations
 
 import os
 import tempfile
+import threading
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -19,6 +22,9 @@ _LOCAL_SCRATCH: dict[int, str] = {}
 #: Lets Spark delete the shuffle files of a query as soon as it ends.
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
+_CLEANING: dict = {}
+_CLEANING_LOCK = threading.Lock()
+
 #: Folders of intermediate tables that this process named and may delete again.
 _INTERMEDIATE: set[str] = set()
 
@@ -84,6 +90,25 @@ def new_output_path(spark: SparkSession, name: str) -> str:
     return f"{shared_dir(spark)}/{name}-{uuid.uuid4().hex[:12]}"
 
 
+@contextmanager
+def _shuffle_cleanup(spark: SparkSession) -> Iterator[None]:
+    """Delete shuffle files after each query; the setting returns once no thread needs it any more."""
+    with _CLEANING_LOCK:
+        if not _CLEANING:
+            _CLEANING["before"] = spark.conf.get(_SHUFFLE_CLEANUP)
+            _CLEANING["threads"] = 0
+            spark.conf.set(_SHUFFLE_CLEANUP, "true")
+        _CLEANING["threads"] += 1
+    try:
+        yield
+    finally:
+        with _CLEANING_LOCK:
+            _CLEANING["threads"] -= 1
+            if not _CLEANING["threads"]:
+                spark.conf.set(_SHUFFLE_CLEANUP, _CLEANING["before"])
+                _CLEANING.clear()
+
+
 def materialize(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` as Parquet to the shared folder and read it back.
 
@@ -95,12 +120,8 @@ def materialize(df: DataFrame, name: str) -> DataFrame:
     """
     spark = df.sparkSession
     path = new_output_path(spark, name)
-    before = spark.conf.get(_SHUFFLE_CLEANUP)
-    spark.conf.set(_SHUFFLE_CLEANUP, "true")
-    try:
+    with _shuffle_cleanup(spark):
         df.write.mode("overwrite").parquet(path)
-    finally:
-        spark.conf.set(_SHUFFLE_CLEANUP, before)
     _INTERMEDIATE.add(path)
     written = spark.read.schema(df.schema).parquet(path)
     written._intermediate_path = path

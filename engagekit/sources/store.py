@@ -58,8 +58,18 @@ def publish(spark: SparkSession, version: str) -> None:
     system.create(marker).close()
 
 
-def latest_version(spark: SparkSession, data_dir: str, name: str) -> str | None:
-    """The folder of the latest published version of ``name`` for the present inputs, if any."""
+def published_versions(spark: SparkSession, data_dir: str, name: str) -> list[str]:
+    """The folders of all published versions of ``name`` for the present inputs, oldest first."""
     folder, system = _file_system(spark, _versions(spark, data_dir, name))
     published = system.globStatus(spark._jvm.org.apache.hadoop.fs.Path(folder, f"*/{_MARKER}"))
-    return max((file.getPath().getParent().toString() for file in published or []), default=None)
+    return sorted(file.getPath().getParent().toString() for file in published or [])
+
+
+def latest_version(spark: SparkSession, data_dir: str, name: str) -> str | None:
+    """The folder of the latest published version of ``name`` for the present inputs, if any."""
+    return max(published_versions(spark, data_dir, name), default=None)
+
+
+def growing_table(spark: SparkSession, data_dir: str, name: str) -> str:
+    """The folder of a table that runs add rows to, as long as the inputs stay the same."""
+    return f"{_versions(spark, data_dir, name)}/all"
