@@ -11,6 +11,7 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
+from pyspark.ml.regression import IsotonicRegression, IsotonicRegressionModel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -166,6 +167,12 @@ def editorial_triage(scored: DataFrame, low: float = 0.4, high: float = 0.6) ->
     )
 
 
+def fit_ctr_curve(scored: DataFrame) -> IsotonicRegressionModel:
+    """The rising curve from ``p`` to ``calibrated_ctr`` closest to the measured ``ctr``, weighted by impressions."""
+    curve = IsotonicRegression(featuresCol="p", labelCol="ctr", weightCol="total_impressions", predictionCol="calibrated_ctr")
+    return curve.fit(scored.withColumn("total_impressions", F.col("total_impressions").cast("double")))
+
+
 def interpret_scores(scored: DataFrame, threshold: float = 0.15) -> DataFrame:
     """Score out of 100, confidence level, suggested action and engagement level."""
     p = F.col("p")

@@ -76,10 +76,17 @@ def engagement_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ab_winner(spark: SparkSession, data_dir: str, min_impressions: int = 100) -> DataFrame:
     """The winning headline of every test whose variants all have at least ``min_impressions``."""
-    variants = table(spark, data_dir, "headline_variants")
+    return headline_tests.pick_winners(_tested_variants(spark, data_dir), min_impressions)
+
+
+def _tested_variants(spark: SparkSession, data_dir: str) -> DataFrame:
     shown = imp.explode_impressions(table(spark, data_dir, "behaviors"))
-    counted = headline_tests.variant_ctr(variants, table(spark, data_dir, "variant_assignments"), shown)
-    return headline_tests.pick_winners(counted, min_impressions)
+    return headline_tests.variant_ctr(table(spark, data_dir, "headline_variants"), table(spark, data_dir, "variant_assignments"), shown)
+
+
+def tested_trait_lift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The CTR lift of nine headline traits, measured between headlines of the same article."""
+    return headline_tests.trait_lift(_tested_variants(spark, data_dir))
 
 
 def build_engagement_table(spark: SparkSession, data_dir: str) -> DataFrame:

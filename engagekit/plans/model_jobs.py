@@ -5,7 +5,7 @@ from __future__ import annotations
 
 from dataclasses import replace
 
-from pyspark.ml.regression import RandomForestRegressor
+from pyspark.ml.regression import IsotonicRegressionModel, RandomForestRegressor
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -178,6 +178,30 @@ def score_headlines(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored.select("upload_id", "line_no", "headline", "category", *SCORE_COLUMNS[2:])
 
 
+def calibrate_ctr(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fit and store the curve from model score to measured CTR, on the validation articles.
+
+    The curve never falls, and an article counts as often as it was shown.
+    """
+    val = _val(spark, data_dir).select("news_id", "total_impressions", "ctr", "p")
+    val = materialize(val, "scored-validation")
+    version = new_version(spark, data_dir, "ctr_curve")
+    ev.fit_ctr_curve(val).save(f"{version}/curve")
+    publish(spark, version)
+    return with_calibrated_ctr(spark, data_dir, val)
+
+
+def with_calibrated_ctr(spark: SparkSession, data_dir: str, scored: DataFrame) -> DataFrame:
+    """Add ``calibrated_ctr`` to rows with a score ``p``, from the stored curve.
+
+    It serves new headlines as well as articles; ``calibrate_ctr`` stores the curve.
+    """
+    version = latest_version(spark, data_dir, "ctr_curve")
+    if version is None:
+        raise ValueError("no curve is stored yet for these tables; run calibrate_ctr first")
+    return IsotonicRegressionModel.load(f"{version}/curve").transform(scored)
+
+
 def _scored(spark: SparkSession, data_dir: str) -> DataFrame:
     return saved_model(spark, data_dir)[0].score(feature_rows(spark, data_dir)[0])
 

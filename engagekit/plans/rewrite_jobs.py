@@ -13,6 +13,7 @@ from engagekit.operators import rewrite as rw
 from engagekit.plans.common import engagement, table, train_features
 from engagekit.plans.engagement_jobs import ENGAGEMENT_SQL, ease_sql
 from engagekit.plans.model_jobs import saved_model, score_texts
+from engagekit.plans.usage_jobs import record_uploads
 from engagekit.session import materialize, new_output_path
 from engagekit.sources import catalog
 from engagekit.sources.store import new_version, publish
@@ -38,22 +39,12 @@ def optimize_headline_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     """Best template rewrite of every usable uploaded headline.
 
     Side outputs, as the application does: the formatted results are written
-    as CSV with a header, and one ``batch_optimization`` usage event per upload
-    is appended to the usage log folder.
+    as CSV with a header, and every upload is recorded once in the stored usage log.
     """
     results = _batch_results(spark, data_dir)
     base = new_output_path(spark, "batch_results")
     write_csv(rw.format_results(results), f"{base}/csv")
-    events = rw.batch_summary(results).select(
-        F.to_json(
-            F.struct(
-                F.date_format(F.current_timestamp(), "yyyy-MM-dd'T'HH:mm:ss.SSSSSS").alias("timestamp"),
-                F.lit("batch_optimization").alias("event"),
-                F.struct(F.col("upload_id").cast("string").alias("upload_id"), F.col("n").alias("count"), F.col("improved")).alias("data"),
-            )
-        ).alias("value")
-    )
-    events.write.mode("append").text(f"{base}/usage_log")
+    record_uploads(spark, data_dir, rw.batch_summary(results).select("upload_id", F.col("n").alias("count"), "improved"))
     return results.select(
         "upload_id", "line_no", "headline", "category", "best_headline", "original_ctr", "best_ctr", "change_percent"
     )
@@ -280,7 +271,7 @@ def rewrite_analysis(spark: SparkSession, data_dir: str, n: int | None = None) -
     model, preparation = saved_model(spark, data_dir)
     rows = rw.rewrite_rows(_requests(spark, data_dir)).drop("original_ctr", "candidate_ctr", "model_gain").join(articles, "news_id")
     # Both titles of a row are scored with the article's abstract and category.
-    titles = F.array(F.struct(F.lit("original_ctr").alias("kind"), F.col("original").alias("title")), F.struct(F.lit("candidate_ctr"), F.col("candidate")))
+    titles = F.array(*[F.struct(F.lit(f"{c}_ctr").alias("kind"), F.col(c).alias("title")) for c in ("original", "candidate")])
     texts = rows.select("news_id", "request_id", "pos", "abstract", "category", F.inline(titles))
     estimates = score_texts(model, preparation, texts).groupBy("news_id", "request_id", "pos").pivot("kind", ["original_ctr", "candidate_ctr"])
     rows = rows.join(estimates.agg(F.first("estimated_ctr")), ["news_id", "request_id", "pos"])

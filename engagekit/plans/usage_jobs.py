@@ -9,6 +9,7 @@ from engagekit.operators import usage
 from engagekit.plans.common import table
 from engagekit.session import new_output_path
 from engagekit.sources import usage_log
+from engagekit.sources.store import growing_table, latest_version, new_version, publish
 
 
 def parse_usage_log(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -31,6 +32,39 @@ def usage_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return usage.usage_counts(usage_log.stored_events(spark, path))
 
 
+def usage_log_with_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored log: line_no, line, and the upload_id of lines that an upload added.
+
+    It begins with the lines of the ``usage_log`` table as they are.
+    """
+    version = latest_version(spark, data_dir, "usage_log")
+    if version is None:
+        version = new_version(spark, data_dir, "usage_log")
+        table(spark, data_dir, "usage_log").select("line_no", "line").write.parquet(f"{version}/lines")
+        publish(spark, version)
+    added = growing_table(spark, data_dir, "upload_events")
+    # An empty write makes the folder readable before the first upload.
+    spark.createDataFrame([], usage_log.ADDED_LINES).write.mode("append").parquet(added)
+    return usage_log.grown_log(spark.read.parquet(f"{version}/lines"), spark.read.schema(usage_log.ADDED_LINES).parquet(added))
+
+
+def record_uploads(spark: SparkSession, data_dir: str, uploads: DataFrame) -> None:
+    """Add one ``batch_optimization`` line for each upload that has none yet.
+
+    ``uploads`` has an ``upload_id`` and further columns, which go into the event's data.
+    """
+    log = usage_log_with_uploads(spark, data_dir)
+    new = usage_log.upload_events(log, uploads)
+    new.write.mode("append").parquet(growing_table(spark, data_dir, "upload_events"))
+
+
+def log_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Record every uploaded headline list once in the stored usage log, and count the log's events as read back."""
+    record_uploads(spark, data_dir, table(spark, data_dir, "headline_batch").select("upload_id").distinct())
+    events = usage_log.with_parsed_line(usage_log_with_uploads(spark, data_dir)).where("good")
+    return usage.usage_counts(events, added=F.col("upload_id").isNotNull())
+
+
 def malformed_line_count(spark: SparkSession, data_dir: str) -> int:
     """How many log lines are set aside as malformed."""
     return usage_log.malformed_lines(table(spark, data_dir, "usage_log")).count()
