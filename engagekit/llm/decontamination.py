@@ -5,7 +5,7 @@ measure become typed placeholders.  Windows of template words are joined by
 their hash, so a question copied with other figures or names still meets its
 original.  Names are also compared as plain words without regard to case, so a
 copy in capitals or in lower case is found too.  A match counts only if the slots are filled consistently: where the
-benchmark item repeats a number or name, the document repeats its own, and
+benchmark item repeats a number, name or unit, the document repeats its own, and
 where they differ, the document's differ too.
 """
 
@@ -144,7 +144,7 @@ def find_leaks(
     own_windows = own.select("id", F.explode(F.concat(nothing, *placed)).alias("w")).select("id", "w.*")
     slots = F.filter(
         F.zip_with("filled", "own", lambda a, b: F.struct(a.alias("item_word"), b.alias("own_word"))),
-        lambda p: template_word(p["item_word"]).isin("<number>", "<name>"),
+        lambda p: template_word(p["item_word"]).startswith("<"),
     )
     slots = F.transform(slots, lambda p: F.struct(F.lower(p["item_word"]).alias("item_word"), F.lower(p["own_word"]).alias("own_word")))
     matches = own_windows.join(items, "window")

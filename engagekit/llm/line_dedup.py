@@ -20,13 +20,15 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from engagekit.llm.repeated_text import RollingHash
 from engagekit.session import discard, materialize
 
 #: Common blocks with fewer characters stay: short phrases and notices recur by themselves.
 BLOCK_CHARS = 100
 
 _KEPT = "array<struct<start:int,length:int>>"
-#: The hash of a run is a polynomial of its lines' hashes, modulo a prime.
+#: The first hash of a run is a polynomial of its lines' hashes, modulo a prime, and the second one modulo 2 ** 64.
+_SECOND_BASE = 0xD6E8FEB86659FD93
 _BASE, _PRIME = 1_469_598_103_934_665_603, (1 << 61) - 1
 
 
@@ -45,7 +47,7 @@ def run_bounds(chars: np.ndarray, block_chars: int) -> tuple[np.ndarray, np.ndar
 
 
 def _runs(docs: DataFrame, id_col: str, text_col: str, block_chars: int) -> DataFrame:
-    """(id, copy, n_lines, start, end, run): the runs of every text by hash; ``copy`` tells texts of one id apart."""
+    """(id, copy, n_lines, start, end, run, check): the runs of every text by two hashes; ``copy`` tells texts of one id apart."""
     lines = F.split(text_col, "\n")
     sequences = docs.where(F.col(id_col).isNotNull() & F.col(text_col).isNotNull()).select(
         F.col(id_col).alias("id"),
@@ -57,13 +59,15 @@ def _runs(docs: DataFrame, id_col: str, text_col: str, block_chars: int) -> Data
     def find(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         powers = [1]
         for batch in batches:
-            sizes, starts, ends, runs = [], [np.zeros(0, np.int64)], [np.zeros(0, np.int64)], []
+            sizes, runs = [], []
+            starts, ends, checks = ([np.zeros(0, np.int64)] for _ in range(3))
             for hashes, chars in zip(batch["hashes"], batch["chars"]):
                 start, end = run_bounds(chars, block_chars)
                 while len(powers) <= len(hashes):
                     powers.append(powers[-1] * _BASE % _PRIME)
                 prefix = list(accumulate(hashes.tolist(), lambda p, h: (p * _BASE + h) % _PRIME, initial=0))
                 runs += [(prefix[e] - prefix[s] * powers[e - s]) % _PRIME for s, e in zip(start.tolist(), end.tolist())]
+                checks.append(RollingHash(hashes, _SECOND_BASE).of(start, end).view(np.int64))
                 sizes.append(len(start))
                 starts.append(start)
                 ends.append(end)
@@ -72,21 +76,22 @@ def _runs(docs: DataFrame, id_col: str, text_col: str, block_chars: int) -> Data
                 "id": batch["id"].to_numpy()[of], "copy": batch["copy"].to_numpy()[of],
                 "n_lines": batch["chars"].map(len).to_numpy()[of],
                 "start": np.concatenate(starts), "end": np.concatenate(ends), "run": np.array(runs, np.int64),
+                "check": np.concatenate(checks),
             })
 
     id_type = docs.schema[id_col].dataType.simpleString()
-    return sequences.mapInPandas(find, f"id {id_type}, copy long, n_lines int, start int, end int, run long")
+    return sequences.mapInPandas(find, f"id {id_type}, copy long, n_lines int, start int, end int, run long, check long")
 
 
 def shared_lines(docs: DataFrame, id_col: str, text_col: str, block_chars: int) -> DataFrame:
     """(id, copy, kept, n_removed): the runs of lines that stay in each document that loses some."""
     runs = materialize(_runs(docs, id_col, text_col, block_chars), "line-runs")
     first = materialize(
-        runs.groupBy("run").agg(F.min("id").alias("first"), F.max("id").alias("last"))
-        .where("first < last").select("run", "first"),
+        runs.groupBy("run", "check").agg(F.min("id").alias("first"), F.max("id").alias("last"))
+        .where("first < last").select("run", "check", "first"),
         "first-holders",
     )
-    found = runs.join(first, "run").where("first < id").groupBy("id", "copy").agg(
+    found = runs.join(first, ["run", "check"]).where("first < id").groupBy("id", "copy").agg(
         F.max("n_lines").alias("n_lines"), F.collect_list("start").alias("starts"), F.collect_list("end").alias("ends")
     )
 

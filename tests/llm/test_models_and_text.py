@@ -138,6 +138,14 @@ def test_reparameterised_questions_leak(spark, text, leaks):
     assert [(r.doc_id, r.item_id) for r in decontamination.find_leaks(docs, items).collect()] == [(1, 7)] * leaks
 
 
+@pytest.mark.parametrize(("unit", "leaks"), [("km", True), ("miles", False)])
+def test_units_must_be_exchanged_consistently(spark, unit, leaks):
+    item = "the old road is 3 km long and the new road which goes over the hill is 4 km long"
+    docs = spark.createDataFrame([(1, f"the old road is 3 km long and the new road which goes over the hill is 4 {unit} long", "en", "a", 1, "w")], DOCS)
+    items = spark.createDataFrame([(7, item)], "item_id long, text string")
+    assert decontamination.find_leaks(docs, items).count() == leaks
+
+
 @pytest.mark.parametrize("change", [str.upper, str.lower, str.title])
 def test_questions_copied_in_another_case_leak(spark, change):
     item = "The Museum in Oslo shows old boats and The Guide says that they are from the north where Leif was born"
