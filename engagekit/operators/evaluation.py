@@ -232,7 +232,7 @@ def feature_drift(
     )
     ks = gaps.groupBy("feature").agg(F.max("gap").alias("ks"), F.first("n").alias("n"), F.first("m").alias("m"))
     en = F.col("n") * F.col("m") / (F.col("n") + F.col("m"))
-    p = kolmogorov_sf(F.sqrt(en) * F.col("ks"))
+    p = F.when(F.col("ks").isNotNull(), kolmogorov_sf(F.sqrt(en) * F.col("ks")))
     return ks.select("feature", "ks", p.alias("p_value"), (p < alpha).alias("drifted"))
 
 
