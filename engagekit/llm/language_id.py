@@ -17,6 +17,7 @@ from dataclasses import dataclass
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.functions import arrow_udf
@@ -202,7 +203,7 @@ def identify(model: ContextTrees, text: Column) -> Column:
             ranked = np.sort(bits, axis=1)
             lead = ranked[:, 1] - ranked[:, 0] if len(model.languages) > 1 else 8.0 * sizes - ranked[:, 0]
             score = 1 / (1 + np.exp2(-np.clip(lead, -60, 60)))
-            has_letter = np.fromiter((v is not None and any(map(str.isalpha, v)) for v in texts.to_pylist()), bool, len(texts))
+            has_letter = pc.match_substring_regex(texts, r"\pL").fill_null(False).to_numpy(zero_copy_only=False)
             names = np.where(has_letter, np.array(model.languages, object)[best], UNDETERMINED)
             density = pa.array(ranked[:, 0] / np.maximum(sizes, 1), mask=~has_letter)
             yield pa.StructArray.from_arrays(
