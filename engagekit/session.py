@@ -19,11 +19,15 @@ from pyspark.sql import DataFrame, SparkSession
 
 _LOCAL_SCRATCH: dict[int, str] = {}
 
-#: Lets Spark delete the shuffle files of a query as soon as it ends.
-_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+#: Spark deletes the shuffle files of a query as soon as it ends, and hands rows to
+#: Python in batches of few bytes, since 10,000 long texts at once need much memory.
+_WHILE_WRITING = {
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    "spark.sql.execution.arrow.maxBytesPerBatch": str(8 << 20),
+}
 
-_CLEANING: dict = {}
-_CLEANING_LOCK = threading.Lock()
+_HELD: dict = {}
+_HELD_LOCK = threading.Lock()
 
 #: Folders of intermediate tables that this process named and may delete again.
 _INTERMEDIATE: set[str] = set()
@@ -91,22 +95,23 @@ def new_output_path(spark: SparkSession, name: str) -> str:
 
 
 @contextmanager
-def _shuffle_cleanup(spark: SparkSession) -> Iterator[None]:
-    """Delete shuffle files after each query; the setting returns once no thread needs it any more."""
-    with _CLEANING_LOCK:
-        if not _CLEANING:
-            _CLEANING["before"] = spark.conf.get(_SHUFFLE_CLEANUP)
-            _CLEANING["threads"] = 0
-            spark.conf.set(_SHUFFLE_CLEANUP, "true")
-        _CLEANING["threads"] += 1
+def _settings_for_writing(spark: SparkSession) -> Iterator[None]:
+    """Hold ``_WHILE_WRITING``; the settings return once no thread needs them any more."""
+    with _HELD_LOCK:
+        if not _HELD:
+            _HELD.update(threads=0, before={key: spark.conf.get(key, None) for key in _WHILE_WRITING})
+            for key, value in _WHILE_WRITING.items():
+                spark.conf.set(key, value)
+        _HELD["threads"] += 1
     try:
         yield
     finally:
-        with _CLEANING_LOCK:
-            _CLEANING["threads"] -= 1
-            if not _CLEANING["threads"]:
-                spark.conf.set(_SHUFFLE_CLEANUP, _CLEANING["before"])
-                _CLEANING.clear()
+        with _HELD_LOCK:
+            _HELD["threads"] -= 1
+            if not _HELD["threads"]:
+                for key, value in _HELD["before"].items():
+                    spark.conf.unset(key) if value is None else spark.conf.set(key, value)
+                _HELD.clear()
 
 
 def materialize(df: DataFrame, name: str) -> DataFrame:
@@ -120,7 +125,7 @@ def materialize(df: DataFrame, name: str) -> DataFrame:
     """
     spark = df.sparkSession
     path = new_output_path(spark, name)
-    with _shuffle_cleanup(spark):
+    with _settings_for_writing(spark):
         df.write.mode("overwrite").parquet(path)
     _INTERMEDIATE.add(path)
     written = spark.read.schema(df.schema).parquet(path)
