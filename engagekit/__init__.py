@@ -14,6 +14,6 @@ Layout:
 """
 
 # Stored results of another version are not opened; raise it when their layout or values change.
-__version__ = "0.2.0"
+__version__ = "0.3.0"
 
 __all__ = ["session"]
