@@ -17,13 +17,13 @@ HIGH_ENGAGEMENT_CTR = 0.05
 TARGET_CTR_GAIN = 0.05
 
 
-def engagement_base(behaviors: DataFrame, news: DataFrame) -> DataFrame:
+def engagement_base(shown: DataFrame, news: DataFrame) -> DataFrame:
     """Per (split, news_id): clicks, impressions, first sighting and CTR joined to the article text.
 
-    Articles never shown and shown ids missing from the catalogue drop out
+    ``shown`` has a row per valid shown article.  Articles never shown and shown ids missing from the catalogue drop out
     (inner join).  Category is cleaned ('unknown' for null or 'nan').
     """
-    totals = imp.article_engagement(imp.explode_impressions(behaviors))
+    totals = imp.article_engagement(shown)
     catalogue = ingest_news(news).select(
         "split", "news_id", clean_category(F.col("category")).alias("category"), "title", "abstract"
     )

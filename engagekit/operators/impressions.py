@@ -47,15 +47,24 @@ def _is_labelled(split: Column) -> Column:
     return split.isin(*LABELLED_SPLITS)
 
 
+def packed_lists(behaviors: DataFrame) -> DataFrame:
+    """One row per impression with all that its tokens need: impression_id, split, time, impressions."""
+    return distinct_impressions(behaviors, "split", "time", "impressions")
+
+
 def all_tokens(behaviors: DataFrame) -> DataFrame:
-    """Every token of every distinct impression with its validity.
+    """Every token of every distinct impression with its validity, as ``split_tokens`` returns them."""
+    return split_tokens(packed_lists(behaviors))
+
+
+def split_tokens(lists: DataFrame) -> DataFrame:
+    """Every token of ``packed_lists`` with its validity; a narrow step.
 
     Columns: impression_id, pos, split, token, news_id, clicked, ts, valid.
     In train and val a token is valid when it is ``X-0`` or ``X-1`` with X
     non-empty (X may hold hyphens); in test every token is a bare id.
     """
-    rows = distinct_impressions(behaviors, "split", "time", "impressions")
-    exploded = rows.select(
+    exploded = lists.select(
         "impression_id",
         "split",
         parse_log_time(F.col("time")).alias("ts"),
@@ -82,23 +91,30 @@ def explode_impressions(behaviors: DataFrame) -> DataFrame:
     ``pos`` is the 0-based place among all tokens of the list, bad ones
     included; a token repeated in one list gives one row per occurrence.
     """
-    return (
-        all_tokens(behaviors)
-        .where(F.col("valid"))
-        .select("impression_id", "pos", "split", "news_id", "clicked", "ts")
-    )
+    return shown_articles(all_tokens(behaviors))
+
+
+def shown_articles(tokens: DataFrame) -> DataFrame:
+    """The valid ones of ``tokens``: impression_id, pos, split, news_id, clicked, ts."""
+    return tokens.where(F.col("valid")).select("impression_id", "pos", "split", "news_id", "clicked", "ts")
 
 
 def bad_tokens(behaviors: DataFrame) -> DataFrame:
     """The tokens set aside as invalid: impression_id, pos, split, token."""
-    return all_tokens(behaviors).where(~F.col("valid")).select("impression_id", "pos", "split", "token")
+    return set_aside_tokens(all_tokens(behaviors))
+
+
+def set_aside_tokens(tokens: DataFrame) -> DataFrame:
+    """The invalid ones of ``tokens``: impression_id, pos, split, token."""
+    return tokens.where(~F.col("valid")).select("impression_id", "pos", "split", "token")
 
 
 def validate_impressions(behaviors: DataFrame) -> DataFrame:
     """One validated row per impression: parsed time, token and bad-token counts.
 
     Columns: impression_id, user_id, ts, split, history, n_tokens, n_bad,
-    time_unparsable (a raw time that is present but does not parse).
+    time_unparsable (a raw time that is present but does not parse), and the raw
+    time and impressions.
     The counts come from array expressions on the row itself, so this is one
     shuffle (the de-duplication) and no join.
     """
@@ -118,6 +134,8 @@ def validate_impressions(behaviors: DataFrame) -> DataFrame:
         F.size(tokens).cast("int").alias("n_tokens"),
         n_bad.cast("int").alias("n_bad"),
         (F.col("time").isNotNull() & ts.isNull()).alias("time_unparsable"),
+        "time",
+        "impressions",
     )
 
 
@@ -178,7 +196,19 @@ def article_exposure(shown: DataFrame) -> DataFrame:
 
 def article_engagement(shown: DataFrame) -> DataFrame:
     """``article_ctr`` and ``article_exposure`` in one aggregate over all splits."""
-    totals = _article_totals(shown)
+    return _with_ctr(_article_totals(shown))
+
+
+def add_up_engagement(parts: DataFrame) -> DataFrame:
+    """``article_engagement`` of a whole log from those of its parts."""
+    return _with_ctr(parts.groupBy("split", "news_id").agg(
+        F.sum("total_clicks").alias("total_clicks"),
+        F.sum("total_impressions").alias("total_impressions"),
+        F.min("first_seen").alias("first_seen"),
+    ))
+
+
+def _with_ctr(totals: DataFrame) -> DataFrame:
     labelled = _is_labelled(F.col("split"))
     return totals.select(
         "split",

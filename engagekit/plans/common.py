@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 
 from engagekit.operators import engagement as eng
 from engagekit.operators import features as feat
-from engagekit.session import new_output_path, use_utc
+from engagekit.operators import impressions as imp
+from engagekit.session import materialize, new_output_path, use_utc
 from engagekit.sources.store import input_state
 from engagekit.sources.tables import read_table
 
@@ -32,10 +33,29 @@ class Engagement:
 # state of its files), so a table is derived anew once an input has changed.
 # ``forget_derived_tables`` drops the memo (timing runs use it).
 _ENGAGEMENT: dict[tuple[str, str, str], tuple[str, float | None]] = {}
+# The impression lists that ``stored_tokens`` wrote, by the same keys.
+_LISTS: dict[tuple[str, str, str], DataFrame] = {}
 
 
 def forget_derived_tables() -> None:
     _ENGAGEMENT.clear()
+    _LISTS.clear()
+
+
+def _inputs(spark: SparkSession, data_dir: str) -> tuple[str, str, str]:
+    return spark.sparkContext.applicationId, data_dir, input_state(spark, data_dir)
+
+
+def stored_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every token of the impression log with its validity, for jobs that read them more than once.
+
+    The log without its repeated rows is written first, still packed, so they are
+    removed once and each reader splits the lists without a shuffle.
+    """
+    key = _inputs(spark, data_dir)
+    if key not in _LISTS:
+        _LISTS[key] = materialize(imp.packed_lists(table(spark, data_dir, "behaviors")), "impression-lists")
+    return imp.split_tokens(_LISTS[key])
 
 
 def engagement(spark: SparkSession, data_dir: str) -> Engagement:
@@ -45,12 +65,13 @@ def engagement(spark: SparkSession, data_dir: str) -> Engagement:
     is taken, so the impression log is scanned and shuffled once, and later
     stages and jobs read article-grain rows instead of replaying the log.
     """
-    key = (spark.sparkContext.applicationId, data_dir, input_state(spark, data_dir))
+    key = _inputs(spark, data_dir)
     if key in _ENGAGEMENT:
         path, median = _ENGAGEMENT[key]
         base = spark.read.parquet(path)
     else:
-        base = eng.engagement_base(table(spark, data_dir, "behaviors"), table(spark, data_dir, "news"))
+        tokens = stored_tokens(spark, data_dir) if key in _LISTS else imp.all_tokens(table(spark, data_dir, "behaviors"))
+        base = eng.engagement_base(imp.shown_articles(tokens), table(spark, data_dir, "news"))
         path = new_output_path(spark, "engagement")
         base.write.mode("overwrite").parquet(path)
         base = spark.read.parquet(path)

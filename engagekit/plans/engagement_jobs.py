@@ -10,7 +10,7 @@ from engagekit.operators import engagement as eng
 from engagekit.operators import features as feat
 from engagekit.operators import headline_tests
 from engagekit.operators import impressions as imp
-from engagekit.plans.common import engagement, table
+from engagekit.plans.common import engagement, stored_tokens, table
 from engagekit.session import new_output_path
 from engagekit.functions.text import WS
 from engagekit.sources import catalog
@@ -42,8 +42,9 @@ def ingest_behaviors(spark: SparkSession, data_dir: str) -> DataFrame:
     validated = imp.validate_impressions(behaviors)
     base = new_output_path(spark, "behaviors")
     validated.write.mode("overwrite").partitionBy("split").parquet(f"{base}/log")
-    imp.bad_tokens(behaviors).write.mode("overwrite").parquet(f"{base}/bad_tokens")
     stored = spark.read.parquet(f"{base}/log")
+    bad = imp.set_aside_tokens(imp.split_tokens(stored.where("n_bad > 0")))
+    bad.write.mode("overwrite").parquet(f"{base}/bad_tokens")
     return stored.select("impression_id", "user_id", "ts", "split", "history", "n_tokens", "n_bad")
 
 
@@ -52,9 +53,9 @@ def explode_impressions(spark: SparkSession, data_dir: str) -> DataFrame:
 
     The invalid tokens are stored aside with their impression_id and pos.
     """
-    behaviors = table(spark, data_dir, "behaviors")
-    imp.bad_tokens(behaviors).write.mode("overwrite").parquet(new_output_path(spark, "bad_tokens"))
-    return imp.explode_impressions(behaviors)
+    tokens = stored_tokens(spark, data_dir)
+    imp.set_aside_tokens(tokens).write.mode("overwrite").parquet(new_output_path(spark, "bad_tokens"))
+    return imp.shown_articles(tokens)
 
 
 def article_ctr(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -95,6 +96,7 @@ def build_engagement_table(spark: SparkSession, data_dir: str) -> DataFrame:
     Each run writes a fresh table (a rerun replaces, never appends), with the
     set-aside bad tokens and their counts beside it.
     """
+    tokens = stored_tokens(spark, data_dir)
     e = engagement(spark, data_dir)
     cols = [
         "split", "news_id", "category", "title", "abstract", "total_clicks",
@@ -103,8 +105,7 @@ def build_engagement_table(spark: SparkSession, data_dir: str) -> DataFrame:
     path = new_output_path(spark, "engagement_table")
     e.table.select(*cols).write.mode("overwrite").partitionBy("split").parquet(f"{path}/table")
     # Tokens that could not be read are stored aside with their counts per kind.
-    behaviors = table(spark, data_dir, "behaviors")
-    imp.bad_tokens(behaviors).write.mode("overwrite").parquet(f"{path}/bad_tokens")
+    imp.set_aside_tokens(tokens).write.mode("overwrite").parquet(f"{path}/bad_tokens")
     spark.read.parquet(f"{path}/bad_tokens").withColumn("kind", imp.bad_token_kind(F.col("token"))).groupBy(
         "split", "kind"
     ).agg(F.count(F.lit(1)).alias("tokens")).write.mode("overwrite").json(f"{path}/bad_token_counts")

@@ -1,61 +1,46 @@
 """Per-article clicks, impressions and CTR kept current over a stream of impression logs.
 
-The stream reads Parquet files of the behaviors layout from a folder.  Each
-micro-batch is:
-
-1. de-duplicated on ``impression_id`` against every id seen before (state
-   store; no watermark, because re-delivered copies may come at any delay and
-   late rows are never dropped);
-2. split into one row per valid token, as in the batch job;
-3. merged into running per-(split, news_id) totals in the state store, with
-   ``first_seen`` the minimum over all rows seen.
-
-Only the articles a batch touches are written (update mode), so a batch costs
-work in proportion to its own size, not to the size of the table.  Bad tokens
-go to a second, stateless query with an exactly-once file sink.
-
-The state holds one row per impression id and one per article.  On a cluster,
-set ``spark.sql.streaming.stateStore.providerClass`` to the RocksDB provider so
-the id state lives on local disk instead of the executor heap.
+The stream reads Parquet files of the behaviors layout from a folder.  One
+query removes the impressions seen before, and each micro-batch of new ones is
+
+1. split into its tokens, as in the batch job;
+2. summed per (split, news_id) and written as the batch's part of the totals;
+3. searched for bad tokens, which are written beside it.
+
+The totals are the sum of these parts, so the only state is one row per
+impression id.  It has no watermark, because re-delivered copies may come at any
+delay and late rows are never dropped.  On a cluster, set
+``spark.sql.streaming.stateStore.providerClass`` to the RocksDB provider so the
+ids live on local disk instead of the executor heap.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from engagekit.operators import impressions as imp
-from engagekit.schemas import BEHAVIORS, LABELLED_SPLITS
-from engagekit.streaming.sink import batch_writer, current_state
-
-RESULT_SCHEMA = (
-    "split STRING, news_id STRING, total_clicks BIGINT, total_impressions BIGINT, first_seen TIMESTAMP, ctr DOUBLE"
-)
-KEYS = ["split", "news_id"]
-
-
-def _source(spark: SparkSession, source_dir: str, files_per_batch: int) -> DataFrame:
-    return spark.readStream.schema(BEHAVIORS).option("maxFilesPerTrigger", files_per_batch).parquet(source_dir)
-
-
-def running_article_ctr(behaviors: DataFrame) -> DataFrame:
-    """The streaming aggregate: one state row per (split, news_id)."""
-    shown = imp.explode_impressions(behaviors)
-    totals = shown.groupBy("split", "news_id").agg(
-        F.coalesce(F.sum("clicked"), F.lit(0)).cast("long").alias("total_clicks"),
-        F.count(F.lit(1)).cast("long").alias("total_impressions"),
-        F.min("ts").alias("first_seen"),
-    )
-    labelled = F.col("split").isin(*LABELLED_SPLITS)
-    return totals.select(
-        "split",
-        "news_id",
-        F.when(labelled, F.col("total_clicks")).otherwise(F.lit(0)).cast("long").alias("total_clicks"),
-        "total_impressions",
-        "first_seen",
-        F.when(labelled, F.col("total_clicks") / F.col("total_impressions")).alias("ctr"),
-    )
+from engagekit.schemas import BEHAVIORS
+from engagekit.streaming.sink import batch_writer
+
+PART_SCHEMA = "split STRING, news_id STRING, total_clicks BIGINT, total_impressions BIGINT, first_seen TIMESTAMP"
+
+
+def _batch_writer(sink: str):
+    """``foreachBatch`` function writing the totals and the bad tokens of each batch; a replay overwrites both."""
+    write_totals, write_bad_tokens = batch_writer(f"{sink}/totals"), batch_writer(f"{sink}/bad_tokens")
+
+    def write(lists: DataFrame, batch_id: int) -> None:
+        # Kept for both writes, so the state is read and updated once.
+        lists.persist()
+        try:
+            tokens = imp.split_tokens(lists)
+            write_totals(imp.article_engagement(imp.shown_articles(tokens)).drop("ctr"), batch_id)
+            write_bad_tokens(imp.set_aside_tokens(tokens), batch_id)
+        finally:
+            lists.unpersist()
+
+    return write
 
 
 def start_stream_article_ctr(
@@ -65,32 +50,25 @@ def start_stream_article_ctr(
     checkpoint: str,
     files_per_batch: int = 1,
     available_now: bool = True,
-) -> list[StreamingQuery]:
-    """Start the CTR stream and its bad-token stream; returns both queries.
+) -> StreamingQuery:
+    """Start the stream.
 
-    ``sink`` receives ``<sink>/totals/batch=<id>`` and ``<sink>/bad_tokens``;
-    ``checkpoint`` holds the offsets and state of both queries.  With
-    ``available_now`` the queries process what is in ``source_dir`` and stop.
+    ``sink`` receives ``<sink>/totals/batch=<id>`` and ``<sink>/bad_tokens/batch=<id>``;
+    ``checkpoint`` holds the offsets and the ids seen.  With ``available_now``
+    the query processes what is in ``source_dir`` and stops.
     """
-    totals = running_article_ctr(_source(spark, source_dir, files_per_batch))
-    writer = totals.writeStream.outputMode("update").foreachBatch(batch_writer(f"{sink}/totals"))
-    writer = writer.option("checkpointLocation", f"{checkpoint}/totals")
-    bad = imp.bad_tokens(_source(spark, source_dir, files_per_batch))
-    bad_writer = bad.writeStream.format("parquet").outputMode("append")
-    bad_writer = bad_writer.option("path", f"{sink}/bad_tokens").option("checkpointLocation", f"{checkpoint}/bad_tokens")
-    if available_now:
-        writer = writer.trigger(availableNow=True)
-        bad_writer = bad_writer.trigger(availableNow=True)
-    return [writer.start(), bad_writer.start()]
+    source = spark.readStream.schema(BEHAVIORS).option("maxFilesPerTrigger", files_per_batch).parquet(source_dir)
+    writer = imp.packed_lists(source).writeStream.outputMode("append").foreachBatch(_batch_writer(sink))
+    writer = writer.option("checkpointLocation", checkpoint)
+    return (writer.trigger(availableNow=True) if available_now else writer).start()
 
 
 def article_ctr_state(spark: SparkSession, sink: str) -> DataFrame:
-    """The current per-article totals written by the stream."""
-    return current_state(spark, f"{sink}/totals", KEYS, RESULT_SCHEMA)
+    """The current per-article totals: the sum of what the batches wrote."""
+    return imp.add_up_engagement(spark.read.schema(PART_SCHEMA).parquet(f"{sink}/totals"))
 
 
 def run_article_ctr_stream(spark: SparkSession, source_dir: str, sink: str, checkpoint: str, files_per_batch: int = 1) -> DataFrame:
     """Process everything in ``source_dir`` (resuming from ``checkpoint``) and return the totals."""
-    for q in start_stream_article_ctr(spark, source_dir, sink, checkpoint, files_per_batch):
-        q.awaitTermination()
+    start_stream_article_ctr(spark, source_dir, sink, checkpoint, files_per_batch).awaitTermination()
     return article_ctr_state(spark, sink)

@@ -48,6 +48,31 @@ def test_impressions_are_conserved_and_partition_independent(spark, sf001):
     assert a == b
 
 
+def test_parts_of_a_log_add_up_to_the_whole(spark, sf001):
+    from engagekit.plans.common import table
+
+    shown = imp.explode_impressions(table(spark, sf001, "behaviors"))
+    parts = [imp.article_engagement(shown.where(f"impression_id % 3 = {part}")) for part in range(3)]
+    whole = imp.add_up_engagement(parts[0].unionByName(parts[1]).unionByName(parts[2]))
+    assert sorted(whole.collect()) == sorted(imp.article_engagement(shown).collect())
+
+
+def test_jobs_remove_repeated_rows_once(spark, tmp_path):
+    from engagekit.plans import engagement_jobs
+
+    # Made-up shown-lists, one delivered twice.
+    rows = [(1, "U1", "3/2/2026 9:05:00 AM", "N9", "N1-1 N2- N3-0", "train")] * 2
+    rows.append((2, "U2", "never", None, "N1 N5", "test"))
+    _log(spark, rows).write.parquet(str(tmp_path / "behaviors.parquet"))
+    exploded = engagement_jobs.explode_impressions(spark, str(tmp_path))
+    assert "Exchange" not in exploded._jdf.queryExecution().executedPlan().toString()
+    assert sorted((r.impression_id, r.pos, r.news_id) for r in exploded.collect()) == [(1, 0, "N1"), (1, 2, "N3"), (2, 0, "N1"), (2, 1, "N5")]
+    log = engagement_jobs.ingest_behaviors(spark, str(tmp_path)).orderBy("impression_id").collect()
+    assert [(r.impression_id, r.ts, r.history, r.n_tokens, r.n_bad) for r in log] == [
+        (1, datetime(2026, 3, 2, 9, 5), "N9", 3, 1), (2, None, None, 2, 0)
+    ]
+
+
 def test_bad_token_counts_by_kind(spark):
     from engagekit.operators.impressions import bad_token_counts
     from engagekit.schemas import BEHAVIORS

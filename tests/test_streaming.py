@@ -69,5 +69,7 @@ def test_article_ctr_stream_restart_counts_nothing_twice(spark, tmp_path):
     cols = ["split", "news_id", "total_clicks", "total_impressions", "first_seen", "ctr"]
     ok, diff = same_rows(got.select(*cols).collect(), want.select(*cols).collect())
     assert ok, diff
+    bad = spark.read.parquet(f"{sink}/bad_tokens")
+    assert [(r.impression_id, r.pos, r.token) for r in bad.collect()] == [(5, 1, "N5-")]
     n2 = [r for r in got.collect() if r.split == "train" and r.news_id == "N2"][0]
     assert n2.total_impressions == 2 and n2.total_clicks == 1
