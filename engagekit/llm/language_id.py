@@ -37,7 +37,7 @@ LIMIT_QUANTILE, LIMIT_MARGIN = 0.99, 0.5
 #: Limits are learnt for texts from 2 to the first power to 2 to the last power characters, each from so many texts at least.
 LIMIT_POWERS, LIMIT_TEXTS = range(3, 12), 30
 
-_CHUNK = 1 << 20
+_CHUNK = 1 << 18
 RESULT = "lang_pred string, score double, bits_per_byte double"
 
 
@@ -92,22 +92,37 @@ class ContextTrees:
         return total, sizes
 
 
+def gram_codes(text: str, order: int) -> Iterator[np.ndarray]:
+    """Each byte of ``text`` with the ``order`` bytes before it as one number, in pieces of ``_CHUNK`` bytes."""
+    padded = np.concatenate([np.full(order, 256, np.int16), np.frombuffer(text.encode(), np.uint8)])
+    for low in range(0, len(padded) - order, _CHUNK):
+        part = padded[low : low + _CHUNK + order].astype(np.int64)
+        code = np.zeros(len(part) - order, np.int64)
+        for k in range(order + 1):
+            code = code * 512 + part[k : k + len(code)]
+        yield code
+
+
+def _counted(language: str, codes: list[np.ndarray]) -> pd.DataFrame:
+    gram, n = np.unique(np.concatenate(codes), return_counts=True)
+    return pd.DataFrame({"lang": language, "gram": gram, "n": n})
+
+
 def count_contexts(docs: DataFrame, text: str, lang: str, order: int = MAX_ORDER) -> DataFrame:
     """(lang, gram, n): how often each byte follows each full context, start of text as byte 256."""
 
     def grams(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for language, group in batch.groupby("lang"):
-                found = []
-                for value in group["text"]:
-                    data = np.frombuffer(value.encode(), np.uint8).astype(np.int64)
-                    padded = np.concatenate([np.full(order, 256), data])
-                    code = np.zeros(len(data), np.int64)
-                    for k in range(order + 1):
-                        code = code * 512 + padded[k : k + len(data)]
+                found, size = [], 0
+                for code in (code for value in group["text"] for code in gram_codes(value, order)):
                     found.append(code)
-                gram, n = np.unique(np.concatenate(found), return_counts=True)
-                yield pd.DataFrame({"lang": language, "gram": gram, "n": n})
+                    size += len(code)
+                    if size >= _CHUNK:
+                        yield _counted(language, found)
+                        found, size = [], 0
+                if found:
+                    yield _counted(language, found)
 
     rows = docs.select(F.col(lang).alias("lang"), F.col(text).alias("text")).dropna()
     return rows.mapInPandas(grams, "lang string, gram long, n long").groupBy("lang", "gram").agg(F.sum("n").alias("n"))

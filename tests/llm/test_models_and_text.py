@@ -60,6 +60,16 @@ def test_a_language_that_was_not_learnt_is_rejected(spark):
     assert {tuple(r) for r in rejected.distinct().collect()} == {("xx", False), ("yy", False), ("zz", True)}
 
 
+@pytest.mark.parametrize("chunk", [1, 4, 1000])
+def test_contexts_are_whole_at_the_edges_of_pieces(monkeypatch, chunk):
+    monkeypatch.setattr(language_id, "_CHUNK", chunk)
+    text = "aé b" * 3
+    padded = [256, 256, *text.encode()]
+    expected = [(a * 512 + b) * 512 + c for a, b, c in zip(padded, padded[1:], padded[2:])]
+    assert [int(code) for codes in language_id.gram_codes(text, 2) for code in codes] == expected
+    assert list(language_id.gram_codes("", 2)) == []
+
+
 def test_code_lengths_do_not_depend_on_neighbouring_texts(monkeypatch):
     import pandas as pd
 
