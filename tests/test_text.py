@@ -1,6 +1,7 @@
 import pytest
 from pyspark.sql import functions as F
 
+from engagekit.functions import text as X
 from engagekit.operators import features as feat
 
 
@@ -58,3 +59,11 @@ def test_no_python_in_feature_plan(spark):
     df = spark.createDataFrame([("t", "a")], "title string, abstract string")
     plan = feat.with_text_features(df)._jdf.queryExecution().executedPlan().toString()
     assert "PythonUDF" not in plan and "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
+
+
+def test_a_very_long_word_is_measured_in_linear_time(spark):
+    """A made-up text of one word with 100,000 syllables, and one that ends in a silent e."""
+    rows = spark.createDataFrame([("ba" * 100_000,), ("ba" * 100_000 + "te",)], "t string")
+    got = sorted(r[0] for r in rows.select(X.reading_ease(F.col("t"))).collect())
+    # The second text has as many syllables, since its last e is silent.
+    assert got == pytest.approx([206.835 - 1.015 - 84.6 * 100_000] * 2)
