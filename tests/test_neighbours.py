@@ -92,3 +92,22 @@ def test_only_a_small_share_of_realistic_pairs_is_compared(spark):
     assert len(pairs) < 0.1 * n * n
     near = {(i, j) for i in range(n) for j in np.flatnonzero(gaps[i] < radius[i] * (1 - 1e-9)) if i != j}
     assert near <= pairs
+
+
+def test_points_visit_few_tiles_and_pairs_are_found_within_them(spark):
+    """Made-up points of mixed scales: each visits a small share of the tiles, also with many tiles, and the search stays exact."""
+    from pyspark.sql import functions as F
+
+    from engagekit.operators.neighbours import in_tiles, visits
+
+    rng = np.random.default_rng(5)
+    x = np.hstack([rng.normal(0, [400, 30, 10], (2000, 3)), rng.normal(0, 0.2, (2000, 5))])
+    points = spark.createDataFrame([(i, [float(v) for v in row], 1) for i, row in enumerate(x)], "_vid long, x array<double>, cnt long")
+    tiled = in_tiles(points.withColumn("_p", F.slice("x", 1, 3)), 3, block=20).cache()
+    assert tiled.groupBy("_tile").count().agg(F.max("count")).first()[0] == 20
+    gaps = np.sqrt(((x[:, None] - x) ** 2).sum(axis=2))
+    radius = float(np.median(np.sort(gaps, axis=1)[:, 5]))
+    assert visits(tiled.withColumn("_r", F.lit(radius)), tiled, 3).count() < 0.1 * 2000 * 100
+    got = {r["_vid"]: r["nbrs"] for r in nearest_instances(points, 5, block=20).collect()}
+    for i in range(0, 2000, 97):
+        assert [list(map(float, x[j])) for j in np.argsort(gaps[i])[1:6]] == got[i]
