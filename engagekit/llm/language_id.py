@@ -229,15 +229,13 @@ def identify(model: ContextTrees, text: Column) -> Column:
     return scored(text)
 
 
-def learn_limits(
-    model: ContextTrees, docs: DataFrame, text: str = "text", lang: str = "lang", docs_per_language: int = TRAINING_DOCS_PER_LANGUAGE
-) -> dict[str, list[float]]:
+def learn_limits(model: ContextTrees, docs: DataFrame, text: str = "text", lang: str = "lang") -> dict[str, list[float]]:
     """The most bits a byte that texts of each language need, by length; ``docs`` must not be those the trees are fitted on.
 
-    Short texts vary more and get wider limits, learnt from the beginnings of the labelled texts.
+    Short texts vary more and get wider limits, learnt from the beginnings of all labelled texts.
     """
     sizes = docs.sparkSession.createDataFrame([(1 << k,) for k in LIMIT_POWERS], "size int")
-    texts = _sample(docs, text, lang, docs_per_language).select(F.col(lang).alias("lang"), F.col(text).alias("text"))
+    texts = docs.select(F.col(lang).alias("lang"), F.col(text).alias("text")).dropna()
     starts = texts.join(F.broadcast(sizes), F.length("text") >= F.col("size"))
     scored = starts.select("lang", "size", identify(model, F.col("text").substr(F.lit(1), F.col("size"))).alias("r"))
     # As a filter the condition would score every text a second time.

@@ -60,6 +60,16 @@ def test_a_language_that_was_not_learnt_is_rejected(spark):
     assert {tuple(r) for r in rejected.distinct().collect()} == {("xx", False), ("yy", False), ("zz", True)}
 
 
+def test_limits_are_learnt_from_all_texts(spark):
+    """Made-up texts, of which only 40 are long: too few for a limit of their own once some of them are left out."""
+    rng = random.Random(4)
+    texts = [" ".join("".join(rng.choices(["ba", "lo", "mi"], k=3)) for _ in range(n)) for n in [3] * 5000 + [150] * 40]
+    docs = spark.createDataFrame([(text, "xx") for text in texts], "text string, lang string")
+    limits = language_id.learn_limits(language_id.train(docs), docs)["xx"]
+    # 16 characters: short texts have a limit; from 64 on only the long ones count.
+    assert limits[3] < limits[1] < language_id.REJECT_BITS_PER_BYTE
+
+
 @pytest.mark.parametrize("chunk", [1, 4, 1000])
 def test_contexts_are_whole_at_the_edges_of_pieces(monkeypatch, chunk):
     monkeypatch.setattr(language_id, "_CHUNK", chunk)
