@@ -34,6 +34,13 @@ def test_tokens_clicks_and_bad_tokens(spark):
     assert exposure["N7"].total_clicks == 0 and exposure["N7"].ctr is None
 
 
+def test_times_are_parsed_once_per_list(spark):
+    log = _log(spark, [(1, "U1", "3/2/2026 9:05:00 AM", None, "N1-1 N2-0", "train")])
+    plan = imp.explode_impressions(log)._jdf.queryExecution().optimizedPlan().toString().lower()
+    # The plan reads from the last step to the first.
+    assert plan.index("posexplode") < plan.index("gettimestamp")
+
+
 def test_impressions_are_conserved_and_partition_independent(spark, sf001):
     from engagekit.plans.common import table
 
