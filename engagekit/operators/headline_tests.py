@@ -10,17 +10,22 @@ from engagekit.operators import features as feat
 TRAITS = feat.HEADLINE_FLAGS + feat.EDITORIAL_FLAGS
 
 
+def assigned_articles(variants: DataFrame, assignments: DataFrame) -> DataFrame:
+    """The variant of each assigned page view with its article: variant_id, impression_id, news_id."""
+    return assignments.distinct().join(variants.select("variant_id", "news_id"), "variant_id")
+
+
 def variant_ctr(variants: DataFrame, assignments: DataFrame, shown: DataFrame) -> DataFrame:
     """Page views, clicked page views and CTR of every variant; zero and null where it was never shown.
 
-    ``shown`` has one row per shown article (``explode_impressions``).  A page
+    ``shown`` has a row per shown article (``explode_impressions``, or
+    ``shown_among`` for the assigned ones, which are all that count).  A page
     view counts once for a variant, also when it lists the article twice or its
     assignment was delivered twice.  Assignments to unknown variants, and those
     whose page view does not show the article, count nowhere.
     """
     views = shown.groupBy("impression_id", "news_id").agg(F.max("clicked").alias("clicked"))
-    assigned = assignments.distinct().join(variants.select("variant_id", "news_id"), "variant_id")
-    totals = assigned.join(views, ["impression_id", "news_id"]).groupBy("variant_id").agg(
+    totals = assigned_articles(variants, assignments).join(views, ["impression_id", "news_id"]).groupBy("variant_id").agg(
         F.count(F.lit(1)).alias("impressions"), F.sum("clicked").alias("clicks")
     )
     counted = variants.join(totals, "variant_id", "left").fillna(0, ["impressions", "clicks"])

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
-from engagekit.operators import headline_tests, insights, rewrite
+from engagekit.operators import headline_tests, impressions, insights, rewrite
 
 
 def test_winner_needs_enough_views_of_every_variant(spark):
@@ -26,6 +26,20 @@ def test_winner_needs_enough_views_of_every_variant(spark):
     assert winners == {1: (True, 2, "y"), 2: (False, None, None)}
 
 
+def test_only_the_articles_of_a_test_become_rows(spark):
+    log = [
+        (1, "train", "N1-0 N2-1  N1-1 N3-0"), (1, "train", "N1-0 N2-1  N1-1 N3-0"), (2, "test", "N1 N2-1 N4"), (3, "val", "N1 -1 N1-2 N5-0"),
+    ]
+    behaviors = spark.createDataFrame([(*row, "3/2/2026 12:30:00 PM") for row in log], "impression_id long, split string, impressions string, time string")
+    wanted = spark.createDataFrame(
+        [(1, "N1"), (1, "N9"), (2, "N1"), (2, "N2-1"), (2, "N4-"), (3, "N1"), (3, ""), (3, "N5"), (4, "N1")], "impression_id long, news_id string"
+    )
+    among = impressions.shown_among(behaviors, wanted)
+    assert among.count() == 7
+    every = impressions.explode_impressions(behaviors).join(wanted, ["impression_id", "news_id"]).select("impression_id", "news_id", "clicked")
+    assert {tuple(r) for r in among.collect()} == {tuple(r) for r in every.collect()} == {(1, "N1", 0), (1, "N1", 1), (2, "N1", None), (2, "N2-1", None), (3, "N5", 0)}
+
+
 def test_each_series_has_its_own_range_and_keeps_empty_bins(spark):
     rows = spark.createDataFrame(
         [("train", 1, 0.0, 10), ("train", 0, 1.0, 10), ("train", 0, 0.021, 10), ("val", 1, 0.3, 40), ("test", None, None, 7)],
