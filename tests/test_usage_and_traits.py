@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from engagekit.operators.headline_tests import trait_lift
-from engagekit.plans import model_jobs, usage_jobs, vector_jobs
+from engagekit.plans import engagement_jobs, model_jobs, usage_jobs, vector_jobs
 from engagekit.sources import store
 
 
@@ -50,6 +50,22 @@ def test_traits_are_compared_within_tests_only(spark):
     assert len(got) == 9 and (got["has_colon"].tests, got["has_colon"].impressions_with, got["has_colon"].lift_percent) == (0, 0, None)
 
 
+def test_the_lift_of_traits_reads_lists_without_taking_all_of_them_apart(spark, tmp_path):
+    log = [(i, "u", "3/2/2026 12:30:00 PM", "", f"N7-0 N1-{int(i < 3)} N8-1", "train") for i in range(8)]
+    tables = {
+        "behaviors": (log, "impression_id long, user_id string, time string, history string, impressions string, split string"),
+        "headline_variants": ([(1, 1, "N1", "Who won?"), (2, 1, "N1", "The winner")], "variant_id long, test_id long, news_id string, headline string"),
+        "variant_assignments": ([(i, 1 + i % 2) for i in range(8)], "impression_id long, variant_id long"),
+    }
+    for name, (rows, schema) in tables.items():
+        spark.createDataFrame(rows, schema).write.parquet(f"{tmp_path}/{name}.parquet")
+    lift = engagement_jobs.tested_trait_lift(spark, str(tmp_path))
+    assert "posexplode(" not in lift._jdf.queryExecution().optimizedPlan().toString()
+    question = next(r for r in lift.collect() if r.feature == "has_question")
+    # Views 0 and 2 clicked the question, view 1 the other headline.
+    assert (question.tests, question.impressions_with, question.impressions_without, question.lift_percent) == (1, 4, 4, pytest.approx(100))
+
+
 def test_interactions_use_the_first_reduced_component(spark, data_root):
     data = f"{data_root}/sf0.001"
     first = vector_jobs.reduce_embeddings(spark, data).select("split", "news_id", F.col("pca")[0].alias("first"))
