@@ -109,3 +109,18 @@ def test_ctr_curve_is_the_closest_rising_one(spark):
     low, high = (0.5 + 0.3 + 0.3 + 1.0) / 100, (0.4 + 0.9) / 20
     got = [r.calibrated_ctr for r in curve.transform(new).orderBy("p").collect()]
     assert got == pytest.approx([low] * 4 + [(low + high) / 2] + [high] * 3)
+
+
+def test_a_repeat_shuffles_every_column_after_one_join(spark):
+    rows = spark.createDataFrame([(f"n{i}", i / 10, i, -i, i) for i in range(30)], "news_id string, ctr double, a int, b int, row_idx long")
+    got = ev.shuffled_copies(rows, ["a", "b"], 2, seed=7)
+    # One join gives the places, the other one the pairs.
+    assert got._jdf.queryExecution().optimizedPlan().toString().count("Join ") == 2 * 2
+    found = {(r, f): [] for r in range(2) for f in ("a", "b")}
+    for row in got.collect():
+        found[row.repeat, row.feature].append(row)
+    for (_, feature), part in found.items():
+        other, sign = ("b", -1) if feature == "a" else ("a", 1)
+        assert sorted(abs(r[feature]) for r in part) == list(range(30))
+        assert all(r[other] == sign * round(r.ctr * 10) for r in part)
+        assert any(abs(r[feature]) != round(r.ctr * 10) for r in part)
