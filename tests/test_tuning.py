@@ -45,6 +45,16 @@ def test_the_data_decides_the_length(rows, tmp_path):
     assert again.trees == model.trees and again.score(rows).select("p").exceptAll(model.score(rows).select("p")).count() == 0
 
 
+def test_trees_read_their_rows_in_few_tasks(spark, rows, monkeypatch):
+    """Every level of a tree starts all tasks anew, and rows that say how wide they are need no look at them first."""
+    scattered = rows.repartition(6)
+    assert M.training_rows(scattered, FEATURES, "weights").rdd.getNumPartitions() == 1
+    monkeypatch.setattr(M, "TASK_ROWS", 450)
+    prepared = M.training_rows(scattered, FEATURES, "weights")
+    assert prepared.rdd.getNumPartitions() == 2 and prepared.count() == 900
+    assert M.as_vectors(prepared, FEATURES).schema["features"].metadata == {"ml_attr": {"num_attrs": 3}}
+
+
 def test_class_weights_even_out_the_classes(rows):
     sums = M.training_rows(rows, FEATURES, "weights").groupBy("label").agg(F.sum("weight").alias("w"), F.count("*").alias("n")).collect()
     assert sums[0].w == pytest.approx(sums[1].w) and sum(r.n for r in sums) == 900
